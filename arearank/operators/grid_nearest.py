@@ -1,0 +1,84 @@
+"""Exact nearest-centroid search over a grid, for centroid sets too large to inline.
+
+Centroids are bucketed into square cells. Each point first compares itself with the
+centroids in the block of cells within ``r`` cells of its own. A best match closer than
+``r`` cell widths is exact, because any centroid outside the block is at least that far
+away; so is any match once the block covers every centroid cell. Points not settled are
+retried with a doubled radius. Every step is an equi-join on cell keys, so no centroid
+list is collected and only centroids in the searched blocks are paired with a point.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arearank.functions.geo import squared_distance
+
+
+def _cell_range(center: str, radius: int, low: int, high: int):
+    start = F.greatest(F.col(center) - radius, F.lit(low))
+    stop = F.least(F.col(center) + radius, F.lit(high))
+    return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<bigint>"))
+
+
+def grid_nearest(
+    points: DataFrame, cents: DataFrame, lon: str, lat: str, cell: float
+) -> DataFrame:
+    """``cents`` has columns _cn (name), _cx (longitude), _cy (latitude), none null."""
+    grid = cents.withColumns(
+        {"_gx": F.floor(F.col("_cx") / cell), "_gy": F.floor(F.col("_cy") / cell)}
+    )
+    bounds = grid.agg(
+        F.min("_gx").alias("x0"), F.max("_gx").alias("x1"),
+        F.min("_gy").alias("y0"), F.max("_gy").alias("y1"),
+    ).first()
+    x0, x1, y0, y1 = (int(bounds[k]) for k in ("x0", "x1", "y0", "y1"))
+    cells = grid.select(F.col("_gx").alias("_qx"), F.col("_gy").alias("_qy"), "_cn", "_cx", "_cy")
+
+    # A row id fixed by a reliable checkpoint, so recomputation cannot renumber points.
+    keyed = points.withColumn("_point_id", F.monotonically_increasing_id()).checkpoint()
+    pending = keyed.select(
+        "_point_id",
+        F.col(lon).cast("double").alias("_px"),
+        F.col(lat).cast("double").alias("_py"),
+    ).where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+    pending = pending.withColumns(
+        {"_gx": F.floor(F.col("_px") / cell), "_gy": F.floor(F.col("_py") / cell)}
+    )
+
+    settled: DataFrame | None = None
+    radius = 1
+    while True:
+        probe = pending.select(
+            "*", F.explode(_cell_range("_gx", radius, x0, x1)).alias("_qx")
+        ).select("*", F.explode(_cell_range("_gy", radius, y0, y1)).alias("_qy"))
+        best = (
+            probe.join(cells, ["_qx", "_qy"])
+            .groupBy("_point_id", "_gx", "_gy")
+            .agg(
+                F.min(
+                    F.struct(
+                        squared_distance(F.col("_px"), F.col("_py"), F.col("_cx"), F.col("_cy")).alias("d2"),
+                        F.col("_cn").alias("name"),
+                    )
+                ).alias("_best")
+            )
+        )
+        covers_all = (
+            (F.col("_gx") - radius <= x0) & (F.col("_gx") + radius >= x1)
+            & (F.col("_gy") - radius <= y0) & (F.col("_gy") + radius >= y1)
+        )
+        safe = (radius * cell * (1 - 1e-9)) ** 2
+        done = best.where(covers_all | (F.col("_best.d2") < F.lit(safe))).select("_point_id", "_best")
+        done = done.checkpoint()
+        settled = done if settled is None else settled.unionByName(done)
+        pending = pending.join(done, "_point_id", "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+        radius *= 2
+
+    result = keyed.join(settled, "_point_id", "left")
+    return result.withColumns(
+        {"name": F.col("_best.name"), "distance": F.sqrt("_best.d2")}
+    ).drop("_best", "_point_id")
