@@ -45,7 +45,7 @@ def _tc(y: int) -> str:
     return f"(CASE WHEN y{y} IS NULL OR {t} = '' THEN -1.0 ELSE TRY_CAST({t} AS DOUBLE) END)"
 
 
-CRIME_TREND_SQL = f"""WITH {_FILLED},
+CRIME_TREND_CTE = f"""{_FILLED},
 totals AS (
   SELECT CAST(pct AS INTEGER) AS precinct,
     sum({_tc(2015)} * w) AS c2015, sum({_tc(2016)} * w) AS c2016, sum({_tc(2017)} * w) AS c2017
@@ -56,12 +56,16 @@ totals AS (
       WHEN 'violation-offenses-by-precinct-2000-2017.csv' THEN 0.7 END AS w
     FROM filled WHERE contains(crime, 'TOTAL') AND regexp_matches(pct, '^[0-9]+$'))
   GROUP BY ALL
-)
-SELECT l.name, l.borough, l.precinct, c2015, c2016, c2017,
-  (c2015 + c2016) / 2 AS avg, c2017 - (c2015 + c2016) / 2 AS diff,
-  (c2017 - (c2015 + c2016) / 2) / NULLIF(c2017, 0) AS momentum,
-  (c2016 - c2015) / NULLIF(c2016, 0) AS prior_change
-FROM area_lookup l JOIN totals t ON t.precinct = l.precinct"""
+),
+crime_trend AS (
+  SELECT l.name, l.borough, l.precinct, c2015, c2016, c2017,
+    (c2015 + c2016) / 2 AS avg, c2017 - (c2015 + c2016) / 2 AS diff,
+    (c2017 - (c2015 + c2016) / 2) / NULLIF(c2017, 0) AS momentum,
+    (c2016 - c2015) / NULLIF(c2016, 0) AS prior_change
+  FROM area_lookup l JOIN totals t ON t.precinct = l.precinct
+)"""
+
+CRIME_TREND_SQL = f"WITH {CRIME_TREND_CTE} SELECT * FROM crime_trend"
 
 OFFENSE_TOTAL_CHECK_SQL = f"""WITH {_INTAKE},
 g AS (

@@ -138,7 +138,7 @@ PRICE_HISTORY_SQL = f"""WITH {_HISTORY}
 SELECT name, borough, year, avg(price) AS level, count(*) AS row_count, sum(sales) AS sales
 FROM history WHERE known GROUP BY ALL"""
 
-HOUSING_TREND_SQL = f"""WITH {_HISTORY},
+HOUSING_TREND_CTE = f"""{_HISTORY},
 trend AS (
   SELECT name, borough, p2015, p2016, p2017,
     (p2015 + p2016) / 2 AS avg,
@@ -147,13 +147,17 @@ trend AS (
     (p2016 - p2015) / NULLIF(p2016, 0) AS prior_change,
     (p2017 - p2016) / NULLIF(p2017, 0) AS latest_change
   FROM yearly
-)
-SELECT name, borough, home_type,
-  coalesce(p2015, 0) AS p2015, coalesce(p2016, 0) AS p2016, coalesce(p2017, 0) AS p2017,
-  coalesce(avg, 0) AS avg, coalesce(diff, 0) AS diff, coalesce(momentum, 0) AS momentum,
-  coalesce(prior_change, 0) AS prior_change, coalesce(latest_change, 0) AS latest_change
-FROM trend, (VALUES ('One_Family'), ('Two_Family'), ('Three_Family'), ('Coop_Walkup'),
-  ('Coop_Elevator'), ('Condo_Walkup'), ('Condo_Elevator')) t(home_type)"""
+),
+housing_trend AS (
+  SELECT name, borough, home_type,
+    coalesce(p2015, 0) AS p2015, coalesce(p2016, 0) AS p2016, coalesce(p2017, 0) AS p2017,
+    coalesce(avg, 0) AS avg, coalesce(diff, 0) AS diff, coalesce(momentum, 0) AS momentum,
+    coalesce(prior_change, 0) AS prior_change, coalesce(latest_change, 0) AS latest_change
+  FROM trend, (VALUES ('One_Family'), ('Two_Family'), ('Three_Family'), ('Coop_Walkup'),
+    ('Coop_Elevator'), ('Condo_Walkup'), ('Condo_Elevator')) t(home_type)
+)"""
+
+HOUSING_TREND_SQL = f"WITH {HOUSING_TREND_CTE} SELECT * FROM housing_trend"
 
 YEAR_MAXIMA_SQL = f"""WITH {_HISTORY}
 SELECT name, borough, max(p2015) AS max_p2015, max(p2016) AS max_p2016, max(p2017) AS max_p2017

@@ -92,14 +92,19 @@ NEAREST_AREA_SQL = f"""WITH {_LOCATIONS},
 pts AS (SELECT row_number() OVER () AS rid, * FROM locations WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 SELECT year, dbn, latitude, longitude, name, distance FROM ({_nearest("pts")})"""
 
-SCHOOL_TREND_SQL = f"""WITH {_PANEL},
-pts AS (SELECT * FROM panel WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
-near AS ({_nearest("pts")}),
-g AS (SELECT name, avg(s2015) AS s2015, avg(s2016) AS s2016, avg(s2017) AS s2017 FROM near GROUP BY name)
-SELECT name, s2015, s2016, s2017,
-  (s2017 - (s2015 + s2016) / 2) / NULLIF(s2017, 0) AS momentum,
-  (s2016 - s2015) / NULLIF(s2016, 0) AS prior_change
-FROM g"""
+SCHOOL_TREND_CTE = f"""{_PANEL},
+school_pts AS (SELECT * FROM panel WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+school_near AS ({_nearest("school_pts")}),
+school_g AS (SELECT name, avg(s2015) AS s2015, avg(s2016) AS s2016, avg(s2017) AS s2017
+             FROM school_near GROUP BY name),
+school_trend AS (
+  SELECT name, s2015, s2016, s2017,
+    (s2017 - (s2015 + s2016) / 2) / NULLIF(s2017, 0) AS momentum,
+    (s2016 - s2015) / NULLIF(s2016, 0) AS prior_change
+  FROM school_g
+)"""
+
+SCHOOL_TREND_SQL = f"WITH {SCHOOL_TREND_CTE} SELECT * FROM school_trend"
 
 SCHOOL_POINTS_SQL = f"""WITH {_PANEL},
 pts AS (SELECT * FROM panel WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
