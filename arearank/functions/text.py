@@ -16,9 +16,14 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space characters trimmed from text fields: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c: ColumnOrName) -> Column:
     """Trim leading and trailing white space of every kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: ColumnOrName) -> Column:

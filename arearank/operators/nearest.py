@@ -2,16 +2,43 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arearank.functions.geo import squared_distance
-
-# Centroid sets up to this size travel inside the plan as one array value; each point
-# scans it in a native higher-order function, with no shuffle of the points.
+# Centroid sets up to this size are shipped to every task (like a broadcast join's
+# build side) and searched with vectorised numpy over Arrow batches of points.
 MAX_INLINE_CENTROIDS = 20000
 
 
+def _nearest_udf(names: np.ndarray, xs: np.ndarray, ys: np.ndarray, chunk: int = 2048):
+    """Pandas UDF mapping (lon, lat) batches to (name, d2). ``names`` are sorted, so
+    ``argmin`` (which keeps the first minimum) breaks distance ties by smaller name."""
+
+    @F.pandas_udf("struct<name:string,d2:double>")
+    def nearest(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
+        px = lon.to_numpy(dtype="float64", na_value=np.nan)
+        py = lat.to_numpy(dtype="float64", na_value=np.nan)
+        best_name = np.empty(len(px), dtype=object)
+        best_d2 = np.full(len(px), np.nan)
+        for start in range(0, len(px), chunk):
+            sx = px[start : start + chunk, None]
+            sy = py[start : start + chunk, None]
+            dx = sx - xs[None, :]
+            dy = sy - ys[None, :]
+            d2 = dx * dx + dy * dy
+            idx = np.argmin(d2, axis=1)
+            best_name[start : start + chunk] = names[idx]
+            best_d2[start : start + chunk] = d2[np.arange(len(idx)), idx]
+        missing = np.isnan(px) | np.isnan(py)
+        best_name[missing] = None
+        best_d2[missing] = np.nan
+        return pd.DataFrame({"name": best_name, "d2": best_d2})
+
+    return nearest
+
+
 def nearest_centroid(
     points: DataFrame,
     centroids: DataFrame,
@@ -24,28 +51,32 @@ def nearest_centroid(
     to (``lon``, ``lat``); ties go to the smaller name. Points with a null coordinate
     get nulls. ``centroids`` needs name, longitude and latitude.
 
-    Small centroid sets (checked by counting them) are attached as a scalar subquery
-    holding one array, so the point table is never shuffled. Larger sets use an exact
-    grid search that only compares a point with centroids in nearby cells."""
+    Up to ``max_inline`` centroids (checked with a bounded fetch) travel to every task,
+    and each Arrow batch of points is compared with all of them in numpy; the point
+    table is never shuffled. Larger sets use an exact grid search that compares a point
+    only with centroids in nearby cells."""
     cents = centroids.select(
         F.col("name").alias("_cn"), F.col("longitude").alias("_cx"), F.col("latitude").alias("_cy")
-    ).where(F.col("_cx").isNotNull() & F.col("_cy").isNotNull())
-    if cents.count() > max_inline:
+    ).where(F.col("_cx").isNotNull() & F.col("_cy").isNotNull() & F.col("_cn").isNotNull())
+    fetched = cents.orderBy("_cn", "_cx", "_cy").limit(max_inline + 1).collect()
+    if len(fetched) > max_inline:
         from arearank.operators.grid_nearest import grid_nearest
 
         return grid_nearest(points, cents, lon, lat, cell_degrees)
-    packed = cents.select(F.collect_list(F.struct("_cn", "_cx", "_cy")).alias("_all")).scalar()
-    px, py = F.col(lon).cast("double"), F.col(lat).cast("double")
-    best = F.array_min(
-        F.transform(
-            "_all",
-            lambda c: F.struct(
-                squared_distance(px, py, c["_cx"], c["_cy"]).alias("d2"), c["_cn"].alias("name")
-            ),
+    names = np.array([r["_cn"] for r in fetched], dtype=object)
+    xs = np.array([r["_cx"] for r in fetched], dtype="float64")
+    ys = np.array([r["_cy"] for r in fetched], dtype="float64")
+    if len(fetched) == 0:
+        return points.withColumns({"name": F.lit(None).cast("string"), "distance": F.lit(None).cast("double")})
+    best = _nearest_udf(names, xs, ys)(F.col(lon).cast("double"), F.col(lat).cast("double"))
+    located = F.col(lon).isNotNull() & F.col(lat).isNotNull()
+    return (
+        points.withColumn("_best", best)
+        .withColumns(
+            {
+                "name": F.when(located, F.col("_best.name")),
+                "distance": F.when(located, F.sqrt("_best.d2")),
+            }
         )
+        .drop("_best")
     )
-    located = px.isNotNull() & py.isNotNull()
-    with_all = points.withColumn("_all", packed)
-    return with_all.withColumn("_best", F.when(located, best)).withColumns(
-        {"name": F.col("_best.name"), "distance": F.sqrt("_best.d2")}
-    ).drop("_best", "_all")

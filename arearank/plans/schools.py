@@ -72,13 +72,20 @@ def build_school_scores(reports: DataFrame) -> DataFrame:
         + [percent_band(parse_number(c)) for c in BANDED_COLUMNS]
         + [tenure_band(parse_number("principal_years"))]
     )
-    return reports.select(
+    names = [f"_term{i}" for i in range(len(terms))]
+    # Terms are projected first so that the mean reads each one as a column instead of
+    # re-evaluating (and re-compiling) every term expression twice.
+    encoded = reports.select(
         nth_four_digit_number("report_file", 2).alias("year"),
         "dbn",
         report_kind().alias("report_kind"),
         "school_name",
         "school_type",
-        row_mean(*terms).alias("score"),
+        *[t.alias(n) for t, n in zip(terms, names)],
+    )
+    return encoded.select(
+        "year", "dbn", "report_kind", "school_name", "school_type",
+        row_mean(*[F.col(n) for n in names]).alias("score"),
     )
 
 
