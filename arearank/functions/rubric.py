@@ -1,50 +1,82 @@
-"""School rubric: encode ratings, rates and tenure into small integer terms."""
+"""School rubric: encode ratings, rates and tenure into small integer terms.
+
+Each rule is written once as SQL expression text over a column name and wrapped as a
+Column, so a twenty-term score is one parsed expression rather than hundreds of
+separately built Column objects.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arearank.functions.text import ColumnOrName, _col, lookup_value, strip_space
 from arearank.settings import REVIEW_RATINGS, TARGET_RATINGS
 
 
-def target_rating(c: ColumnOrName) -> Column:
+def _quote(name: str) -> str:
+    return f"`{name}`" if name.isidentifier() else name
+
+
+def _case(column: str, pairs) -> str:
+    whens = " ".join(f"WHEN '{label}' THEN {value}" for label, value in pairs)
+    return f"CAST(CASE {_quote(column)} {whens} END AS INT)"
+
+
+def target_rating_sql(column: str) -> str:
     """'Not Meeting Target' 1 ... 'Exceeding Target' 4; any other text (even padded) null."""
-    return lookup_value(c, TARGET_RATINGS).cast("int")
+    return _case(column, TARGET_RATINGS)
 
 
-def review_rating(c: ColumnOrName) -> Column:
+def review_rating_sql(column: str) -> str:
     """'Under Developed' 1 ... 'Well Developed' 4; any other text null."""
-    return lookup_value(c, REVIEW_RATINGS).cast("int")
+    return _case(column, REVIEW_RATINGS)
 
 
-def parse_number(c: ColumnOrName) -> Column:
+def parse_number_sql(column: str) -> str:
     """Numeric text as a double; empty, 'N/A' and other unreadable text give null."""
-    t = strip_space(c)
-    return F.when(t != "", t).try_cast("double")
+    t = f"trim(BOTH ' \\t\\n\\u000b\\f\\r' FROM {_quote(column)})"
+    return f"try_cast(nullif({t}, '') AS DOUBLE)"
 
 
-def percent_band(x: ColumnOrName) -> Column:
+def percent_band_sql(expr: str) -> str:
     """ceil(x * 100 / 25) of a fraction, unclamped: 0 -> 0, 0.25 -> 1, 1.1 -> 5."""
-    return F.ceil(_col(x) * 100 / 25).cast("int")
+    return f"CAST(ceil(({expr}) * 100 / 25) AS INT)"
 
 
-def tenure_band(years: ColumnOrName) -> Column:
+def tenure_band_sql(expr: str) -> str:
     """Under 5 years 1, under 10 2, under 15 3, otherwise 4; null stays null."""
-    y = _col(years)
     return (
-        F.when(y < 5, 1).when(y < 10, 2).when(y < 15, 3).when(y.isNotNull(), 4).cast("int")
+        f"CAST(CASE WHEN ({expr}) < 5 THEN 1 WHEN ({expr}) < 10 THEN 2 "
+        f"WHEN ({expr}) < 15 THEN 3 WHEN ({expr}) IS NOT NULL THEN 4 END AS INT)"
     )
 
 
-def row_mean(*terms: Column) -> Column:
-    """Mean of the non-null terms of a row; null when every term is null."""
-    total = None
-    count = None
-    for t in terms:
-        value = F.coalesce(t.cast("double"), F.lit(0.0))
-        present = F.when(t.isNotNull(), 1).otherwise(0)
-        total = value if total is None else total + value
-        count = present if count is None else count + present
-    return F.when(count > 0, total / count)
+def row_mean_sql(columns: list[str]) -> str:
+    """Mean of the non-null columns of a row; null when every one is null."""
+    total = " + ".join(f"coalesce(CAST({_quote(c)} AS DOUBLE), 0D)" for c in columns)
+    count = " + ".join(f"CASE WHEN {_quote(c)} IS NULL THEN 0 ELSE 1 END" for c in columns)
+    return f"CASE WHEN ({count}) > 0 THEN ({total}) / ({count}) END"
+
+
+def target_rating(column: str) -> Column:
+    return F.expr(target_rating_sql(column))
+
+
+def review_rating(column: str) -> Column:
+    return F.expr(review_rating_sql(column))
+
+
+def parse_number(column: str) -> Column:
+    return F.expr(parse_number_sql(column))
+
+
+def percent_band(column: str) -> Column:
+    return F.expr(percent_band_sql(_quote(column)))
+
+
+def tenure_band(column: str) -> Column:
+    return F.expr(tenure_band_sql(_quote(column)))
+
+
+def row_mean(*columns: str) -> Column:
+    return F.expr(row_mean_sql(list(columns)))

@@ -19,10 +19,17 @@ LINE_KEY = ["source_file", "line_no"]
 
 
 def once_per_line(df: DataFrame) -> DataFrame:
-    """Keep each delivered line once. Re-delivered lines are identical copies, so any copy
-    is the line. The shuffle is keyed by file and line number, which spreads evenly even
-    when one area holds a large share of the lines."""
-    return df.dropDuplicates(LINE_KEY)
+    """Keep each delivered line once.
+
+    Re-delivered lines are identical copies, and every column here is derived from the
+    line alone, so whole-row ``distinct`` keeps exactly one row per (source_file,
+    line_no). It runs as a code-generated hash aggregate with map-side de-duplication,
+    and its shuffle is keyed by the line itself, which spreads evenly even when one area
+    holds a large share of the lines. A stream keeps state per line key instead, so a
+    copy arriving in a later batch is recognised by its key alone."""
+    if df.isStreaming:
+        return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
 
 
 def market_sales_rows(

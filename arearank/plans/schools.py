@@ -9,11 +9,12 @@ from arearank.functions.geo import coordinate_pair
 from arearank.functions.ratios import momentum, period_change
 from arearank.functions.rubric import (
     parse_number,
-    percent_band,
-    review_rating,
-    row_mean,
-    target_rating,
-    tenure_band,
+    parse_number_sql,
+    percent_band_sql,
+    review_rating_sql,
+    row_mean_sql,
+    target_rating_sql,
+    tenure_band_sql,
 )
 from arearank.functions.text import nth_four_digit_number, strip_space
 from arearank.operators.nearest import nearest_centroid
@@ -67,25 +68,25 @@ def report_kind(c: str = "report_file"):
 def build_school_scores(reports: DataFrame) -> DataFrame:
     """One score per report row: the mean of up to twenty encoded terms."""
     terms = (
-        [target_rating(c) for c in TARGET_COLUMNS]
-        + [review_rating(c) for c in REVIEW_COLUMNS]
-        + [percent_band(parse_number(c)) for c in BANDED_COLUMNS]
-        + [tenure_band(parse_number("principal_years"))]
+        [target_rating_sql(c) for c in TARGET_COLUMNS]
+        + [review_rating_sql(c) for c in REVIEW_COLUMNS]
+        + [percent_band_sql(parse_number_sql(c)) for c in BANDED_COLUMNS]
+        + [tenure_band_sql(parse_number_sql("principal_years"))]
     )
     names = [f"_term{i}" for i in range(len(terms))]
     # Terms are projected first so that the mean reads each one as a column instead of
-    # re-evaluating (and re-compiling) every term expression twice.
+    # re-evaluating every term expression twice.
     encoded = reports.select(
         nth_four_digit_number("report_file", 2).alias("year"),
         "dbn",
         report_kind().alias("report_kind"),
         "school_name",
         "school_type",
-        *[t.alias(n) for t, n in zip(terms, names)],
+        *[F.expr(t).alias(n) for t, n in zip(terms, names)],
     )
     return encoded.select(
         "year", "dbn", "report_kind", "school_name", "school_type",
-        row_mean(*[F.col(n) for n in names]).alias("score"),
+        F.expr(row_mean_sql(names)).alias("score"),
     )
 
 
@@ -98,9 +99,9 @@ def build_school_detail(reports: DataFrame) -> DataFrame:
         "school_name",
         "school_type",
         strip_space("enrollment").try_cast("int").alias("enrollment"),
-        *[target_rating(c).alias(c) for c in TARGET_COLUMNS],
-        *[review_rating(c).alias(c) for c in REVIEW_COLUMNS],
-        *[parse_number(c).alias(c) for c in RATE_COLUMNS],
+        *[F.expr(target_rating_sql(c)).alias(c) for c in TARGET_COLUMNS],
+        *[F.expr(review_rating_sql(c)).alias(c) for c in REVIEW_COLUMNS],
+        *[F.expr(parse_number_sql(c)).alias(c) for c in RATE_COLUMNS],
     )
 
 

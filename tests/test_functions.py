@@ -64,7 +64,7 @@ def test_tenure_and_percent_bands(spark):
 
 def test_row_mean_ignores_nulls(spark):
     df = spark.createDataFrame([(4, None, 1), (None, None, None)], "a int, b int, c int")
-    assert values(df, row_mean(F.col("a"), F.col("b"), F.col("c"))) == [2.5, None]
+    assert values(df, row_mean("a", "b", "c")) == [2.5, None]
 
 
 def test_momentum_and_changes(spark):
