@@ -65,12 +65,13 @@ class Signals:
 
 
 def build_signals(t: Tables) -> Signals:
-    """Recent prices and the three trends, each materialised once. The recent summary
-    feeds both the housing history and the price attachment, so it is computed once."""
+    """Recent prices and the three trends. The recent summary feeds both the housing
+    history and the price attachment, so it is materialised once; each trend is read
+    once, by the joined signal table that the model materialises."""
     recent = materialize(build_recent_prices(t))
-    housing = materialize(build_housing_trend(t, recent))
-    crime = materialize(build_crime_trend(t.offense_lines, t.area_lookup))
-    school = materialize(build_school_trend(t))
+    housing = build_housing_trend(t, recent)
+    crime = build_crime_trend(t.offense_lines, t.area_lookup)
+    school = build_school_trend(t)
     return Signals(recent, housing, crime, school)
 
 

@@ -105,3 +105,76 @@ def write_comma_lines(df: DataFrame, path: str) -> str:
 def write_parquet(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """Read a CSV file or a folder of part files with a header and quoted fields."""
+    return spark.read.schema(schema).option("header", header).option("multiLine", False).csv(path)
+
+
+def read_csv_with_source(spark: SparkSession, pattern: str, schema: T.StructType, header: bool = True) -> DataFrame:
+    """Read many CSV files and record, for each row, its file path, file name and the
+    start of the file block it came from (file metadata costs no extra scan)."""
+    df = spark.read.schema(schema).option("header", header).csv(pattern)
+    return df.select(
+        "*",
+        _decoded(F.col("_metadata.file_path")).alias("source_path"),
+        _decoded(F.col("_metadata.file_name")).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def _decoded(uri_text):
+    """File metadata is URI-encoded ('%20' for a space); '+' is literal in a URI path, so
+    it is protected before decoding."""
+    return F.try_url_decode(F.regexp_replace(uri_text, r"\+", "%2B"))
+
+
+def read_row_arrays(spark: SparkSession, path: str, field: str = "data") -> DataFrame:
+    """Turn whole-file JSON documents ``{"data": [[...], ...]}`` into one row per inner
+    array, with ``doc_path``, ``row_no`` (position in its document) and ``cells``. Each
+    document is one task; parallelism comes from having many documents."""
+    docs = spark.read.schema(T.StructType([T.StructField(field, T.ArrayType(T.ArrayType(T.StringType())))])).option(
+        "multiLine", True
+    ).json(path)
+    return docs.select(
+        F.col("_metadata.file_path").alias("doc_path"),
+        F.posexplode(field).alias("row_no", "cells"),
+    )
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """One row per GeoJSON feature of FeatureCollection documents: ``feature_no`` (its
+    position), ``neighborhood`` and ``properties``/``geometry`` kept as JSON text."""
+    schema = T.StructType(
+        [T.StructField("features", T.ArrayType(T.StructType([
+            T.StructField("properties", T.StringType()), T.StructField("geometry", T.StringType())
+        ])))]
+    )
+    docs = spark.read.schema(schema).option("multiLine", True).json(path)
+    rows = docs.select(F.posexplode("features").alias("feature_no", "f"))
+    return rows.select(
+        F.col("feature_no").cast("bigint"),
+        F.get_json_object("f.properties", "$.neighborhood").alias("neighborhood"),
+        F.col("f.properties").alias("properties"),
+        F.col("f.geometry").alias("geometry"),
+    )
+
+
+def write_feature_collection(features: DataFrame, path: str, order_by: str = "feature_no") -> str:
+    """Write one FeatureCollection document from rows holding a ``feature`` JSON text.
+
+    A single document is a single file, so the features are gathered into one task;
+    use this only for map layers bounded by the number of areas, and write one feature
+    per line otherwise."""
+    doc = features.groupBy().agg(
+        F.sort_array(F.collect_list(F.struct(F.col(order_by), F.col("feature")))).alias("_fs")
+    ).select(
+        F.concat(
+            F.lit('{"type":"FeatureCollection","features":['),
+            F.array_join(F.transform("_fs", lambda s: s["feature"]), ","),
+            F.lit("]}"),
+        ).alias("value")
+    )
+    doc.write.mode("errorifexists").text(path)
+    return path
