@@ -3,7 +3,6 @@ and backtest the ranking."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from arearank.plans.housing import build_housing_trend, build_price_history, bui
 from arearank.plans.schools import build_school_trend
 from arearank.settings import BACKTEST_KS, DEFAULT_WEIGHTS, TRIED_WEIGHTS, Weights
 from arearank.sources.files import (
-    checkpoint_dir,
+    materialize,
     new_run_dir,
     next_run_number,
     output_root,
@@ -43,17 +42,6 @@ DETAIL_COLUMNS = [
 PICK_COLUMNS = ["budget", "home_type", "place", "name", "rank", "price", "score"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the session's shared checkpoint folder and
-    continue from the written table, cutting lineage so later steps never recompute the
-    raw scans. One job writes it (an RDD checkpoint would compute it twice), and the
-    read-back gets column pruning and file statistics."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/arearank-stages/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 @dataclass
 class Signals:
     """The stage outputs the model reads."""

@@ -26,7 +26,7 @@ from arearank.settings import (
     TARGET_COLUMNS,
     TREND_YEARS,
 )
-from arearank.sources.files import new_run_dir, write_comma_lines, write_lines
+from arearank.sources.files import materialize, new_run_dir, write_comma_lines, write_lines
 from arearank.sources.tables import Tables
 
 ADDRESS_SCHEMA = "struct<address:string,city:string,state:string,zip:string>"
@@ -109,20 +109,21 @@ def build_school_panel(t: Tables, years=TREND_YEARS) -> DataFrame:
     """Balanced panel: every combination of one joined (score, location) row per year
     for schools present in all three years, with the last year's coordinates.
 
-    After the score-location join the rows are hash-partitioned by school id once;
-    the per-year de-duplication and both panel joins then reuse that partitioning."""
+    The score-location join runs once; its distinct rows (one per school, year, score
+    and place, far fewer than the raw rows) are written once and the three year slices
+    read that table, instead of re-scanning both raw tables per year."""
     y1, y2, y3 = years
     scores = build_school_scores(t.school_reports).select("year", "dbn", "score")
     locations = build_school_locations(t.school_location_rows).select(
         "year", "dbn", "latitude", "longitude"
     )
-    joined = scores.join(locations, ["year", "dbn"]).where(F.col("year").isin(*years))
-    by_school = joined.repartition("dbn")
-    first = by_school.where(F.col("year") == y1).select("dbn", F.col("score").alias(f"s{y1}")).distinct()
-    second = by_school.where(F.col("year") == y2).select("dbn", F.col("score").alias(f"s{y2}")).distinct()
-    last = by_school.where(F.col("year") == y3).select(
+    joined = scores.join(locations, ["year", "dbn"]).where(F.col("year").isin(*years)).distinct()
+    rows = materialize(joined)
+    first = rows.where(F.col("year") == y1).select("dbn", F.col("score").alias(f"s{y1}")).distinct()
+    second = rows.where(F.col("year") == y2).select("dbn", F.col("score").alias(f"s{y2}")).distinct()
+    last = rows.where(F.col("year") == y3).select(
         "dbn", F.col("score").alias(f"s{y3}"), "latitude", "longitude"
-    ).distinct()
+    )
     return first.join(second, "dbn").join(last, "dbn").select(
         "dbn", f"s{y1}", f"s{y2}", f"s{y3}", "latitude", "longitude"
     )
