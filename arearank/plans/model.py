@@ -25,7 +25,6 @@ from arearank.plans.schools import build_school_trend
 from arearank.settings import BACKTEST_KS, DEFAULT_WEIGHTS, TRIED_WEIGHTS, Weights
 from arearank.sources.files import (
     materialize,
-    new_run_dir,
     next_run_number,
     output_root,
     write_headed_csv,

@@ -1,4 +1,4 @@
-"""Shared helpers for the test-suite: DuckDB reference runs and result comparison."""
+"""Shared helpers for the test-suite: DuckDB runs and result comparison."""
 
 from __future__ import annotations
 
