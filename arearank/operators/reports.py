@@ -12,17 +12,50 @@ def forward_fill(df: DataFrame, column: str, partition_by: str, order_by: str) -
     """Replace null or blank ``column`` values with the last non-blank value above them
     within ``partition_by``, in ``order_by`` order.
 
-    The window is partitioned by report file, so each file is filled by one task and
-    files are filled in parallel. Report files are small fixed-size exports; a file
-    large enough to matter would be split by line ranges and stitched with the last
-    key of each range."""
-    present = F.when(strip_space(column) != "", F.col(column))
-    w = (
+    A single report may be large, so one report is not one task. Rows are
+    range-partitioned on (report, position) into contiguous slices. Each slice is
+    filled locally; the value carried into a slice is the last non-blank value of the
+    slices before it in the same report, taken from a summary with one row per slice.
+    Both windows are bounded: one by the slice, the other by the number of slices.
+    Reports that arrive as a single input split are small enough for one task, and are
+    filled with one window per report instead."""
+    spark = df.sparkSession
+    value = F.when(strip_space(column) != "", F.col(column))
+    if df.rdd.getNumPartitions() <= 1:
+        per_report = (
+            Window.partitionBy(partition_by)
+            .orderBy(order_by)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return df.withColumn(column, F.last(value, ignorenulls=True).over(per_report))
+    slices = max(spark.sparkContext.defaultParallelism, 1)
+    ranged = (
+        df.withColumn("_value", value)
+        .repartitionByRange(slices, F.col(partition_by), F.col(order_by))
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    tails = ranged.groupBy(partition_by, "_slice").agg(
+        F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(order_by))).alias("_tail")
+    )
+    earlier = (
         Window.partitionBy(partition_by)
+        .orderBy("_slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carry = tails.select(
+        partition_by, "_slice", F.last("_tail", ignorenulls=True).over(earlier).alias("_carry")
+    )
+    local = (
+        Window.partitionBy(partition_by, "_slice")
         .orderBy(order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return df.withColumn(column, F.last(present, ignorenulls=True).over(w))
+    filled = ranged.withColumn("_local", F.last("_value", ignorenulls=True).over(local))
+    return (
+        filled.join(carry, [partition_by, "_slice"], "left")
+        .withColumn(column, F.coalesce("_local", "_carry"))
+        .drop("_value", "_slice", "_local", "_carry")
+    )
 
 
 def is_integer_text(c: Column) -> Column:

@@ -159,3 +159,21 @@ def test_weight_sweep_contains_default_overlap(spark):
     best = model.best_weight_triple(spark, folder).first()
     top10 = max(r.overlap for r in sweep.where("k = 10").collect())
     assert best.overlap_10 == top10
+
+
+def test_forward_fill_across_slices_matches_brute_force(spark):
+    from arearank.operators.reports import forward_fill
+
+    rng = random.Random(11)
+    rows = []
+    for f in ("a", "b", "c"):
+        n = 3000 if f == "a" else 40
+        for i in range(n):
+            rows.append((f, i, rng.choice([None, "", " ", str(rng.randint(1, 99))]) if i % 97 else None))
+    df = spark.createDataFrame(rows, "f string, n int, k string").repartition(5)
+    got = {(r.f, r.n): r.k for r in forward_fill(df, "k", "f", "n").collect()}
+    last = {}
+    for f, n, k in sorted(rows):
+        if k is not None and k.strip() != "":
+            last[f] = k
+        assert got[(f, n)] == last.get(f), (f, n)
