@@ -134,9 +134,13 @@ WHERE home_type IN ('One_Family', 'Two_Family', 'Three_Family')"""
 
 HOUSING_ANNUAL_INTAKE_SQL = f"WITH {_ANNUAL} SELECT * FROM annual"
 
-PRICE_HISTORY_SQL = f"""WITH {_HISTORY}
-SELECT name, borough, year, avg(price) AS level, count(*) AS row_count, sum(sales) AS sales
-FROM history WHERE known GROUP BY ALL"""
+PRICE_HISTORY_CTE = f"""{_HISTORY},
+price_history AS (
+  SELECT name, borough, year, avg(price) AS level, count(*) AS row_count, sum(sales) AS sales
+  FROM history WHERE known GROUP BY ALL
+)"""
+
+PRICE_HISTORY_SQL = f"WITH {PRICE_HISTORY_CTE} SELECT * FROM price_history"
 
 HOUSING_TREND_CTE = f"""{_HISTORY},
 trend AS (

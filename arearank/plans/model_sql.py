@@ -1,7 +1,8 @@
 """DuckDB SQL stating what the model jobs return, over the raw tables as views."""
 
 from arearank.plans.crime_sql import CRIME_TREND_CTE
-from arearank.plans.housing_sql import HOUSING_TREND_CTE
+from arearank.plans.housing_sql import HOUSING_TREND_CTE, PRICE_HISTORY_CTE
+from arearank.settings import TRIED_WEIGHTS
 from arearank.plans.schools_sql import SCHOOL_TREND_CTE
 
 
@@ -126,3 +127,89 @@ SELECT l.name,
   l.name IN (SELECT name FROM housing_trend) AND l.name IN (SELECT name FROM crime_trend)
     AND l.name IN (SELECT name FROM school_trend) AS in_model
 FROM (SELECT DISTINCT name FROM area_lookup) l"""
+
+
+
+WALK_FORWARD_BACKTEST_SQL = f"""WITH {PRICE_HISTORY_CTE},
+ends AS (SELECT CAST(range AS INTEGER) AS end_year FROM range(2007, 2018)),
+w AS (
+  SELECT e.end_year, c.name, c.borough,
+    (b.level - a.level) / b.level AS predicted, (c.level - b.level) / c.level AS realised
+  FROM ends e
+  JOIN price_history c ON c.year = e.end_year
+  JOIN price_history b ON b.name = c.name AND b.borough = c.borough AND b.year = e.end_year - 1
+  JOIN price_history a ON a.name = c.name AND a.borough = c.borough AND a.year = e.end_year - 2
+  WHERE a.level <> 0 AND b.level <> 0 AND c.level <> 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY end_year ORDER BY predicted DESC, name, borough) AS rp,
+            row_number() OVER (PARTITION BY end_year ORDER BY realised DESC, name, borough) AS rr
+  FROM w
+)
+SELECT e.end_year, CAST(k.k AS INTEGER) AS k,
+  (SELECT count(*) FROM w WHERE w.end_year = e.end_year) AS areas,
+  (SELECT count(*) FROM ranked r WHERE r.end_year = e.end_year AND r.rp <= k.k AND r.rr <= k.k) AS overlap
+FROM ends e, (VALUES (10), (20)) k(k)"""
+
+_TRIPLES = ", ".join(
+    f"({i}, {h}::DOUBLE, {c}::DOUBLE, {sc}::DOUBLE)" for i, (h, c, sc) in enumerate(TRIED_WEIGHTS)
+)
+
+_SWEEP = f"""{_BASE},
+sig AS (
+  SELECT h.name, h.borough, h.home_type,
+    h.momentum AS hm, c.momentum AS cm, s.momentum AS sm,
+    h.prior_change AS hp, c.prior_change AS cp, s.prior_change AS sp, h.latest_change AS hl
+  FROM housing_trend h JOIN crime_trend c ON c.name = h.name JOIN school_trend s ON s.name = h.name
+),
+triples AS (SELECT * FROM (VALUES {_TRIPLES}) t(triple_no, w_housing, w_crime, w_school)),
+scored AS (
+  SELECT sig.*, t.*,
+    t.w_housing * hm - t.w_crime * cm + t.w_school * sm AS score,
+    t.w_housing * hp - t.w_crime * cp + t.w_school * sp AS score_prediction
+  FROM sig, triples t
+),
+b AS (
+  SELECT triple_no, min(score) AS s0, max(score) AS s1, min(score_prediction) AS p0,
+         max(score_prediction) AS p1, min(hl) AS t0, max(hl) AS t1
+  FROM scored GROUP BY triple_no
+),
+ranked AS (
+  SELECT x.*,
+    coalesce(99.0::DOUBLE * (score - s0) / NULLIF(s1 - s0, 0) + 0.0, -1) AS rank,
+    coalesce(99.0::DOUBLE * (score_prediction - p0) / NULLIF(p1 - p0, 0) + 0.0, -1) AS rank_predicted,
+    coalesce(99.0::DOUBLE * (hl - t0) / NULLIF(t1 - t0, 0) + 0.0, -1) AS rank_testing
+  FROM scored x JOIN b USING (triple_no)
+),
+masked AS (
+  SELECT x.triple_no, x.w_housing, x.w_crime, x.w_school, x.name, x.borough,
+    CASE WHEN r.mean_price IS NULL THEN -1 ELSE x.rank END AS rank,
+    CASE WHEN r.mean_price IS NULL THEN -1 ELSE x.rank_predicted END AS rank_predicted,
+    CASE WHEN r.mean_price IS NULL THEN -1 ELSE x.rank_testing END AS rank_testing
+  FROM ranked x LEFT JOIN recent r ON r.name = x.name AND r.home_type = x.home_type
+),
+bt AS (
+  SELECT DISTINCT triple_no, w_housing, w_crime, w_school, name, borough, rank_predicted, rank_testing
+  FROM masked WHERE rank <> -1
+),
+tops AS (
+  SELECT *, row_number() OVER (PARTITION BY triple_no ORDER BY rank_predicted DESC, name, borough) AS rp,
+            row_number() OVER (PARTITION BY triple_no ORDER BY rank_testing DESC, name, borough) AS rr
+  FROM bt
+),
+sweep AS (
+  SELECT t.triple_no, t.w_housing, t.w_crime, t.w_school, CAST(k.k AS INTEGER) AS k,
+    (SELECT count(*) FROM tops x WHERE x.triple_no = t.triple_no AND x.rp <= k.k AND x.rr <= k.k) AS overlap
+  FROM triples t, (VALUES (10), (20)) k(k)
+)"""
+
+WEIGHT_SWEEP_SQL = f"WITH {_SWEEP} SELECT w_housing, w_crime, w_school, k, overlap FROM sweep"
+
+BEST_WEIGHT_TRIPLE_SQL = f"""WITH {_SWEEP},
+wide AS (
+  SELECT triple_no, w_housing, w_crime, w_school,
+    max(overlap) FILTER (WHERE k = 10) AS overlap_10, max(overlap) FILTER (WHERE k = 20) AS overlap_20
+  FROM sweep GROUP BY ALL
+)
+SELECT w_housing, w_crime, w_school, overlap_10, overlap_20 FROM wide
+ORDER BY overlap_10 DESC, overlap_20 DESC, triple_no LIMIT 1"""
