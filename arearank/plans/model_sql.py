@@ -213,3 +213,42 @@ wide AS (
 )
 SELECT w_housing, w_crime, w_school, overlap_10, overlap_20 FROM wide
 ORDER BY overlap_10 DESC, overlap_20 DESC, triple_no LIMIT 1"""
+
+
+def _det3(r1, r2, r3) -> str:
+    return (
+        f"({r1[0]} * ({r2[1]} * {r3[2]} - {r2[2]} * {r3[1]})"
+        f" - {r1[1]} * ({r2[0]} * {r3[2]} - {r2[2]} * {r3[0]})"
+        f" + {r1[2]} * ({r2[0]} * {r3[1]} - {r2[1]} * {r3[0]}))"
+    )
+
+
+_M1, _M2, _M3, _RHS = ("hh", "hc", "hs"), ("hc", "cc", "cs"), ("hs", "cs", "ss"), ("hy", "cy", "sy")
+_DET = _det3(_M1, _M2, _M3)
+_DET_H = _det3((_RHS[0], _M1[1], _M1[2]), (_RHS[1], _M2[1], _M2[2]), (_RHS[2], _M3[1], _M3[2]))
+_DET_C = _det3((_M1[0], _RHS[0], _M1[2]), (_M2[0], _RHS[1], _M2[2]), (_M3[0], _RHS[2], _M3[2]))
+_DET_S = _det3((_M1[0], _M1[1], _RHS[0]), (_M2[0], _M2[1], _RHS[1]), (_M3[0], _M3[1], _RHS[2]))
+
+FIT_SCORE_WEIGHTS_SQL = f"""WITH {_BASE},
+{_detail(False)},
+pts AS (
+  SELECT DISTINCT name, borough, housing_prior_change AS h, crime_prior_change AS c,
+    school_prior_change AS s, housing_latest_change AS y
+  FROM detail
+  WHERE housing_prior_change IS NOT NULL AND crime_prior_change IS NOT NULL
+    AND school_prior_change IS NOT NULL AND housing_latest_change IS NOT NULL
+),
+m AS (
+  SELECT count(*) AS n, sum(h * h) AS hh, sum(h * c) AS hc, sum(h * s) AS hs, sum(c * c) AS cc,
+    sum(c * s) AS cs, sum(s * s) AS ss, sum(h * y) AS hy, sum(c * y) AS cy, sum(s * y) AS sy
+  FROM pts
+),
+d AS (
+  SELECT *, {_DET} AS det, {_DET_H} AS det_h, {_DET_C} AS det_c, {_DET_S} AS det_s FROM m
+),
+ok AS (SELECT *, n >= 3 AND abs(det) > 1e-12 * hh * cc * ss AND det <> 0 AS solvable FROM d)
+SELECT CASE WHEN solvable THEN det_h / det END AS w_housing,
+       CASE WHEN solvable THEN -(det_c / det) END AS w_crime,
+       CASE WHEN solvable THEN det_s / det END AS w_school,
+       n AS rows_used
+FROM ok"""
