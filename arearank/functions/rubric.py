@@ -40,7 +40,7 @@ def parse_number_sql(column: str) -> str:
 
 def percent_band_sql(expr: str) -> str:
     """ceil(x * 100 / 25) of a fraction, unclamped: 0 -> 0, 0.25 -> 1, 1.1 -> 5."""
-    return f"CAST(ceil(({expr}) * 100 / 25) AS INT)"
+    return f"try_cast(ceil(({expr}) * 100 / 25) AS INT)"
 
 
 def tenure_band_sql(expr: str) -> str:

@@ -49,7 +49,7 @@ def build_precinct_totals(offenses: DataFrame) -> DataFrame:
     intake = build_offense_intake(offenses).where(F.col("is_total") & is_integer_text(F.col("pct")))
     weight = lookup_value("severity", SEVERITY_WEIGHTS)
     count = F.coalesce(F.col("offense_count"), F.lit(-1))
-    return intake.groupBy(F.col("pct").cast("int").alias("precinct"), "year").agg(
+    return intake.groupBy(F.col("pct").try_cast("int").alias("precinct"), "year").agg(
         F.sum(count * weight).alias("weighted_total"),
         F.count(F.lit(1)).alias("total_lines"),
     )
@@ -70,7 +70,7 @@ def build_crime_trend(offenses: DataFrame, lookup: DataFrame, years=TREND_YEARS)
         F.col("crime").contains("TOTAL") & is_integer_text(F.col("pct"))
     )
     weight = lookup_value(base_name("source_file"), FILE_WEIGHTS)
-    per_precinct = totals.groupBy(F.col("pct").cast("int").alias("precinct")).agg(
+    per_precinct = totals.groupBy(F.col("pct").try_cast("int").alias("precinct")).agg(
         *[F.sum(total_count_value(f"y{y}") * weight).alias(f"c{y}") for y in years]
     )
     trend = per_precinct.withColumns(

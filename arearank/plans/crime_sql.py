@@ -32,7 +32,7 @@ intake AS (
 OFFENSE_REPORT_INTAKE_SQL = f"WITH {_INTAKE} SELECT * FROM intake"
 
 PRECINCT_SEVERITY_TOTALS_SQL = f"""WITH {_INTAKE}
-SELECT CAST(pct AS INTEGER) AS precinct, year,
+SELECT TRY_CAST(pct AS INTEGER) AS precinct, year,
   sum(coalesce(offense_count, -1) * CASE severity WHEN 'seven-major-felony' THEN 1.0
     WHEN 'non-seven-major-felony' THEN 0.9 WHEN 'misdemeanor' THEN 0.8 WHEN 'violation' THEN 0.7 END
   )::DOUBLE AS weighted_total,
@@ -47,7 +47,7 @@ def _tc(y: int) -> str:
 
 CRIME_TREND_CTE = f"""{_FILLED},
 totals AS (
-  SELECT CAST(pct AS INTEGER) AS precinct,
+  SELECT TRY_CAST(pct AS INTEGER) AS precinct,
     sum({_tc(2015)} * w) AS c2015, sum({_tc(2016)} * w) AS c2016, sum({_tc(2017)} * w) AS c2017
   FROM (SELECT *, CASE regexp_extract(source_file, '([^/]*)$', 1)
       WHEN 'seven-major-felony-offenses-by-precinct-2000-2017.csv' THEN 1.0

@@ -16,7 +16,7 @@ def _review(x: str) -> str:
 
 
 def _band(x: str) -> str:
-    return f"CAST(ceil({_num(x)} * 100 / 25) AS INTEGER)"
+    return f"TRY_CAST(ceil({_num(x)} * 100 / 25) AS INTEGER)"
 
 
 def _tenure(x: str) -> str:

@@ -127,3 +127,12 @@ def test_price_floor_and_classes(spark):
     assert [(r.line_no, r.home_type, r.price, r.borough, r.sale_year) for r in rows] == [
         (2, "One_Family", 100001.0, "Southbank", 2017)
     ]
+
+
+def test_bands_and_numbers_do_not_overflow(spark):
+    from arearank.functions.rubric import parse_number
+
+    # Made-up out-of-range rates, as a broken export might deliver them.
+    df = spark.createDataFrame([("1e20",), ("N/A",), (" 0.5 ",)], "x string")
+    parsed = df.select(parse_number("x").alias("v"))
+    assert values(parsed, percent_band("v")) == [None, None, 2]
