@@ -189,3 +189,18 @@ def write_feature_collection(features: DataFrame, path: str, order_by: str = "fe
     )
     doc.write.mode("errorifexists").text(path)
     return path
+
+
+def scan_text_property(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Every value of a quoted JSON-style property ``"key": "value"`` found in the text
+    files at ``path``, one row per occurrence with ``source_file`` and ``value``. Values
+    keep inner commas and escaped quotes, so a name with a comma stays whole."""
+    pattern = '"' + key + r'"\s*:\s*"((?:[^"\\]|\\.)*)"'
+    lines = spark.read.text(path)
+    found = lines.select(
+        _decoded(F.col("_metadata.file_name")).alias("source_file"),
+        F.explode(F.regexp_extract_all("value", F.lit(pattern), 1)).alias("raw"),
+    )
+    return found.select(
+        "source_file", F.regexp_replace("raw", r'\\(["\\/])', "$1").alias("value")
+    )

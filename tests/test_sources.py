@@ -101,3 +101,16 @@ def test_column_helpers(spark):
     assert (b.p_min, b.p_max) == (2.5, 3.0)
     prof = profile_table(df, ["name"]).first()
     assert (prof.row_count, prof.column_count, prof.max_name_length) == (2, 3, 1)
+
+
+def test_scan_text_property_keeps_commas(spark, tmp_path):
+    from arearank.sources.files import scan_text_property
+
+    # Made-up map text with two features on one line and an escaped quote.
+    (tmp_path / "map.json").write_text(
+        '{"features": [{"properties": {"neighborhood": "Alder, West", "boroughCode": "1"}}, '
+        '{"properties": {"neighborhood": "Birch \\"B\\" Park"}}]}\n'
+        '{"properties": {"borough": "X"}}\n'
+    )
+    got = sorted(r.value for r in scan_text_property(spark, str(tmp_path / "map.json"), "neighborhood").collect())
+    assert got == ["Alder, West", 'Birch "B" Park']
