@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arearank.functions.geo import squared_distance
+from arearank.sources.files import materialize
 
 
 def _cell_range(center: str, radius: int, low: int, high: int):
@@ -36,8 +37,9 @@ def grid_nearest(
     x0, x1, y0, y1 = (int(bounds[k]) for k in ("x0", "x1", "y0", "y1"))
     cells = grid.select(F.col("_gx").alias("_qx"), F.col("_gy").alias("_qy"), "_cn", "_cx", "_cy")
 
-    # A row id fixed by a reliable checkpoint, so recomputation cannot renumber points.
-    keyed = points.withColumn("_point_id", F.monotonically_increasing_id()).checkpoint()
+    # A row id fixed by writing the numbered points once, so recomputation after a lost
+    # executor cannot renumber them.
+    keyed = materialize(points.withColumn("_point_id", F.monotonically_increasing_id()))
     pending = keyed.select(
         "_point_id",
         F.col(lon).cast("double").alias("_px"),
@@ -71,9 +73,9 @@ def grid_nearest(
         )
         safe = (radius * cell * (1 - 1e-9)) ** 2
         done = best.where(covers_all | (F.col("_best.d2") < F.lit(safe))).select("_point_id", "_best")
-        done = done.checkpoint()
+        done = materialize(done)
         settled = done if settled is None else settled.unionByName(done)
-        pending = pending.join(done, "_point_id", "left_anti").checkpoint()
+        pending = materialize(pending.join(done, "_point_id", "left_anti"))
         if pending.isEmpty():
             break
         radius *= 2

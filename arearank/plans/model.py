@@ -3,6 +3,7 @@ and backtest the ranking."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +119,7 @@ def write_model(spark: SparkSession, detail: DataFrame, w: Weights) -> str:
     a run number, with the model detail beside it; rows sorted by rank descending."""
     base = f"{output_root(spark)}/model_output"
     tag = f"h{w.housing}_c{w.crime}_s{w.school}"
-    folder = f"{base}/run{next_run_number(spark, base)}_{tag}"
+    folder = f"{base}/run{next_run_number(spark, base)}_{tag}_{uuid.uuid4().hex[:8]}"
     write_headed_csv(model_rows(detail).orderBy(F.col("rank").desc()), f"{folder}/output")
     write_headed_csv(detail.orderBy(F.col("rank").desc()), f"{folder}/detail")
     return folder
