@@ -26,6 +26,7 @@ from arearank.plans.schools import build_school_trend
 from arearank.settings import BACKTEST_KS, DEFAULT_WEIGHTS, TRIED_WEIGHTS, Weights
 from arearank.sources.files import (
     materialize,
+    new_run_dir,
     next_run_number,
     output_root,
     write_headed_csv,
@@ -157,12 +158,13 @@ def model_output(spark: SparkSession, data_dir: str, w: Weights = DEFAULT_WEIGHT
 
 
 def best_areas_in_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw tables: the five best-ranked areas per home type and budget."""
-    detail = materialize(build_rank_areas(build_signals(Tables(spark, data_dir))))
-    folder = write_model(spark, detail, DEFAULT_WEIGHTS)
+    """From the raw tables: the five best-ranked areas per home type and budget, written
+    as a table of picks."""
+    detail = build_rank_areas(build_signals(Tables(spark, data_dir)))
     picks = pick_within_budget(model_rows(detail), spark)
-    picks.write.mode("errorifexists").parquet(f"{folder}/picks")
-    return spark.read.parquet(f"{folder}/picks")
+    folder = new_run_dir(spark, "best_areas_in_budget")
+    picks.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def budget_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

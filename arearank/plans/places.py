@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 
 from arearank.functions.geo import mentions_precinct, point_latitude, point_longitude, precinct_number
 from arearank.operators.sequence import sequence_ids
-from arearank.plans.model import build_rank_areas, build_signals, materialize, model_rows
+from arearank.plans.model import build_rank_areas, build_signals, model_rows
 from arearank.settings import HOME_TYPES
-from arearank.sources.files import new_run_dir, write_lines
+from arearank.sources.files import materialize, new_run_dir, write_lines
 from arearank.sources.tables import Tables
 
 
