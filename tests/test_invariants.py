@@ -64,3 +64,42 @@ def test_budget_window_is_partitioned(spark):
     text = plan_text(pick_within_budget(rows, spark))
     windows = [line for line in text.splitlines() if "Window" in line]
     assert windows and all("budget" in line for line in windows)
+
+
+def test_hot_area_is_summarised_exactly(spark, tmp_path):
+    # Made-up sale lines: one area holds a third of them, and some lines arrive twice.
+    import random
+
+    from arearank.operators.summaries import price_summary
+    from arearank.sources.tables import SCHEMAS
+
+    rng = random.Random(5)
+    base = dict.fromkeys(SCHEMAS["property_sales"].fieldNames())
+    rows = []
+    for i in range(3000):
+        hood = "ALDER PARK" if i % 3 == 0 else rng.choice(["BIRCH ROW", "CEDAR END/ALDER PARK", "ELM"])
+        row = dict(base, source_file="f.csv", line_no=i, borough="1", neighborhood=hood,
+                   building_class_category="01 ONE FAMILY DWELLINGS",
+                   sale_price=f"${rng.randint(90_000, 900_000):,}", sale_date="3/4/2017")
+        rows.append(row)
+        if i % 50 == 0:
+            rows.append(dict(row))
+    sales = spark.createDataFrame(rows, SCHEMAS["property_sales"])
+    lookup = spark.createDataFrame(
+        [(n, "", "Eastmere", 1, 0.0, 0.0) for n in ("Alder Park", "Birch Row", "Elm")], SCHEMAS["area_lookup"]
+    )
+    aliases = spark.createDataFrame([], SCHEMAS["area_alias"])
+    got = {r.name: (r.sale_count, r.min_price, r.max_price) for r in
+           price_summary(housing.resolved_sales(sales, aliases, lookup).where("known"),
+                         ["name", "borough", "home_type"]).collect()}
+    want = {}
+    for row in {r["line_no"]: r for r in rows}.values():
+        price = float(row["sale_price"].replace("$", "").replace(",", ""))
+        if price <= 100000:
+            continue
+        for part in row["neighborhood"].split("/")[:2]:
+            name = part.strip().title()
+            if name in ("Alder Park", "Birch Row", "Elm"):
+                n, lo, hi = want.get(name, (0, float("inf"), float("-inf")))
+                want[name] = (n + 1, min(lo, price), max(hi, price))
+    assert got == want
