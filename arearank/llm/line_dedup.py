@@ -93,8 +93,9 @@ def dedup_lines(
     cuts = cuts.select(
         F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("kept").alias("_kept"), F.col("rest").alias("_rest")
     )
+    # Cuts grow with the corpus, so texts are dealt out by document at every size.
     joined = docs.join(
-        cuts, docs[id_col].eqNullSafe(cuts["_id"]) & (F.xxhash64(docs[text_col]) == cuts["_version"]), "left"
+        cuts.hint("merge"), docs[id_col].eqNullSafe(cuts["_id"]) & (F.xxhash64(docs[text_col]) == cuts["_version"]), "left"
     ).withColumn("_cut", cut)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_lines_cut")]
     out = joined.select(
