@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ from arearank.llm.arrow import map_columns
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 LEAF_CHARS = 256
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 1000
 
 Token = tuple[int, int, int]
 
@@ -88,8 +89,9 @@ class TextEncoder:
         self.plain.normalizer = normalizers.Sequence([])
         self.added = [t.content for t in self.full.get_added_tokens_decoder().values()]
         self.leaf_chars, self.cached_words = leaf_chars, cached_words
-        self.ids: dict[str, bytes] = {"": b""}
-        self.decoded: dict[str, str] = {"": ""}
+        self.ids: dict[str, bytes] = {}
+        self.decoded: dict[str, str] = {}
+        self.sizes: dict[str, int] = {}
 
     def _encode_full(self, texts: list[str]):
         return self.full.encode_batch(texts, add_special_tokens=False)
@@ -103,42 +105,47 @@ class TextEncoder:
                 text = low
         return text.replace("\n", " ").split(" ")
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode the stretches that are not remembered yet."""
-        wanted = set(words)
-        new = wanted.difference(self.ids)
-        if len(self.ids) + len(new) > self.cached_words:
-            self.ids, self.decoded = {"": b""}, {"": ""}
-            new = wanted - {""}
-        long = [w for w in new if len(w) > self.leaf_chars]
-        short = [w for w in new if len(w) <= self.leaf_chars]
-        simple = [w for w in short if w.islower() and w.isascii() and "<|" not in w]
-        rest = list(set(short).difference(simple))
+    def _encoded(self, words: set[str]) -> Iterator[tuple[str, list[int], list[str]]]:
+        """Ids and token texts of each stretch."""
+        long = [w for w in words if len(w) > self.leaf_chars]
+        simple = [w for w in words if len(w) <= self.leaf_chars and w.islower() and w.isascii() and "<|" not in w]
+        rest = list(words.difference(long, simple))
         for batch, tokenizer in ((simple, self.plain), (rest, self.full)):
-            for w, e in zip(batch, tokenizer.encode_batch(batch, add_special_tokens=False)):
-                self._remember(w, e.ids, e.tokens)
+            for start in range(0, len(batch), WORDS_AT_ONCE):
+                part = batch[start : start + WORDS_AT_ONCE]
+                for w, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
+                    yield w, e.ids, e.tokens
         for w in long:
             ids = self._encode_long(w)
-            self._remember(w, ids, [self.full.id_to_token(i) for i in ids])
+            yield w, ids, [self.full.id_to_token(i) for i in ids]
+
+    def _missing(self, words: Iterable[str], known: dict) -> set[str]:
+        """The stretches not remembered yet; all of them if there is no room for those."""
+        wanted = set(words)
+        new = wanted.difference(known)
+        if len(known) + len(new) > self.cached_words:
+            for memory in (self.ids, self.decoded, self.sizes):
+                memory.clear()
+            return wanted
+        return new
 
     def _encode_long(self, word: str) -> list[int]:
         if any(a in word for a in self.added):
             return self._encode_full([word])[0].ids
         return [t[0] for t in encode_stretch(word, self._encode_full, self.leaf_chars)]
 
-    def _remember(self, word: str, ids: list[int], tokens: list[str]) -> None:
-        self.ids[word] = np.array(ids, "<u4").tobytes()
-        self.decoded[word] = " ".join(tokens)
-
     def count(self, words: list[str]) -> np.ndarray:
         """Number of tokens of each stretch."""
-        self.learn(words)
-        return np.fromiter(map(len, map(self.ids.__getitem__, words)), np.int64, len(words)) // 4
+        for w, ids, _ in self._encoded(self._missing(words, self.sizes)):
+            self.sizes[w] = len(ids)
+        return np.fromiter(map(self.sizes.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """Ids of each text as little-endian unsigned 32-bit integers, and its decoding."""
         words = [self.stretches(t) for t in texts]
-        self.learn(w for ws in words for w in ws)
+        for w, ids, tokens in self._encoded(self._missing((w for ws in words for w in ws), self.ids)):
+            self.ids[w] = np.array(ids, "<u4").tobytes()
+            self.decoded[w] = " ".join(tokens)
         ids = [b"".join(map(self.ids.__getitem__, ws)) for ws in words]
         if self.full.decoder is None:
             decoded = [" ".join(filter(None, map(self.decoded.__getitem__, ws))) for ws in words]

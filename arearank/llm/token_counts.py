@@ -8,6 +8,8 @@ above them are renewed. The tree is two array columns that are stored with the d
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,13 @@ from pyspark.sql import functions as F
 from arearank.llm.arrow import map_columns
 from arearank.llm.bpe import TextEncoder, default_vocabulary, read_vocabulary, task_encoder
 from arearank.llm.personal_data import KINDS, known_data
+from arearank.sources.files import materialize
 
 SEGMENT_CHARS = 512
 
+#: Start, end (exclusive) and replacement.
+Edit = tuple[int, int, str]
+
 
 def count_segments(text: str, encoder: TextEncoder, segment_chars: int = SEGMENT_CHARS) -> tuple[list[int], list[int]]:
     """Lengths of the segments, and the tree: node 1 is the whole text, node k has the
@@ -37,7 +43,7 @@ def count_segments(text: str, encoder: TextEncoder, segment_chars: int = SEGMENT
 
 
 def recount(
-    text: str, lengths: list[int], tree: list[int], edits: list[tuple[int, int, str]], encoder: TextEncoder
+    text: str, lengths: list[int], tree: list[int], edits: list[Edit], encoder: TextEncoder
 ) -> tuple[str, list[int], list[int], int]:
     """Text, lengths and tree after ``edits`` (start, end, replacement; in order, apart from
     each other), and how many segments were counted again. A run of segments that is counted
@@ -101,61 +107,65 @@ def with_token_trees(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
     )
 
 
-def apply_edits(trees: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of :func:`with_token_trees` after the edits in their column ``edits``, an array
-    of start, end (exclusive) and replacement, with ``n_recounted`` segments. Edits must not
-    overlap; null stands for none."""
+def apply_edits(
+    trees: DataFrame,
+    vocabulary_path: str,
+    edits_of: Callable[[str], list[Edit]] | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Rows of :func:`with_token_trees` after edits of start, end (exclusive) and replacement,
+    with ``n_tokens_before``, ``n_edits`` and ``n_recounted`` segments. ``edits_of`` gives the
+    edits of a text; without it they come from the array column ``edits``, where null stands
+    for none. Edits must not overlap."""
     vocabulary = trees.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def task():
         encoder = task_encoder(vocabulary)
 
         def step(columns):
-            ids, texts, lengths, trees, edits = columns
-            done = [
-                recount(t, n, tree, sorted((e["start"], e["end"], e["replacement"]) for e in own or []), encoder)
-                for t, n, tree, own in zip(texts, lengths, trees, edits)
-            ]
+            ids, texts, lengths, before = columns[:4]
+            if edits_of:
+                edits = [sorted(edits_of(t)) for t in texts]
+            else:
+                edits = [sorted((e["start"], e["end"], e["replacement"]) for e in own or []) for own in columns[4]]
+            done = [recount(*row, encoder) for row in zip(texts, lengths, before, edits)]
             names = (text_col, "segment_lengths", "token_tree", "n_recounted")
-            return {id_col: ids} | {name: [d[k] for d in done] for k, name in enumerate(names)}
+            return {
+                id_col: ids, "n_tokens_before": [t[1] for t in before], "n_edits": list(map(len, edits))
+            } | {name: [d[k] for d in done] for k, name in enumerate(names)}
 
         return step
 
     kind = trees.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, `{text_col}` string, segment_lengths array<int>, token_tree array<long>, n_recounted int"
-    return map_columns(trees.select(id_col, text_col, "segment_lengths", "token_tree", "edits"), schema, task)
-
-
-def masking_edits(trees: DataFrame, text_col: str = "text") -> DataFrame:
-    """``trees`` with ``edits`` that put the kind's name in place of all personal data."""
-
-    @F.pandas_udf("array<struct<start:int,end:int,replacement:string>>")
-    def masks(texts):
-        return texts.map(_masks)
-
-    return trees.withColumn("edits", masks(text_col))
+    schema = (
+        f"`{id_col}` {kind}, `{text_col}` string, segment_lengths array<int>, token_tree array<long>,"
+        " n_tokens_before long, n_edits long, n_recounted long"
+    )
+    used = [id_col, text_col, "segment_lengths", "token_tree"] + ([] if edits_of else ["edits"])
+    return map_columns(trees.select(used), schema, task)
 
 
-def _masks(text: str | None) -> list[dict]:
-    """Edits for known forms; of those that overlap, the first stays."""
+def masks(text: str) -> list[Edit]:
+    """Edits that put its kind's name in place of all personal data of a known form; of
+    pieces that overlap, the first stays."""
     edits, last = [], 0
-    for start, end, kind in sorted((s, e, k) for k, s, e in known_data(text or "")):
+    for start, end, kind in sorted((s, e, k) for k, s, e in known_data(text)):
         if start >= last:
-            edits.append({"start": start, "end": end, "replacement": f"[{KINDS[kind]}]"})
+            edits.append((start, end, f"[{KINDS[kind]}]"))
             last = end
     return edits
 
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document before and after its personal data is masked."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     path = default_vocabulary()
-    before = F.struct("doc_id", F.get("token_tree", F.lit(1)).alias("n_tokens"), F.size("edits").cast("long").alias("n_edits"))
-    edited = masking_edits(with_token_trees(docs, path)).withColumn("before", before)
-    after = apply_edits(edited, path, id_col="before")
-    return after.select(
-        "before.*",
+    trees = materialize(with_token_trees(spark.read.parquet(f"{data_dir}/documents.parquet"), path))
+    return apply_edits(trees, path, masks).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        "n_edits",
         F.get("token_tree", F.lit(1)).alias("n_tokens_masked"),
         F.size("segment_lengths").cast("long").alias("n_segments"),
-        F.col("n_recounted").cast("long"),
+        "n_recounted",
     )

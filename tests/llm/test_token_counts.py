@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from arearank.llm.bpe import TextEncoder, read_vocabulary
-from arearank.llm.token_counts import apply_edits, count_segments, masking_edits, recount, with_token_trees
+from arearank.llm.token_counts import apply_edits, count_segments, masks, recount, with_token_trees
 
 
 def total(text, encoder):
@@ -38,9 +38,19 @@ def test_masking_personal_data(spark, vocabulary_path):
     long = "word " * 3000
     texts = [None, "", "no data", "ask me@mail.example.com or +1 (017) 555-7713 now", long + "1.2.3.4 " + long]
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, edits int")
-    trees = masking_edits(with_token_trees(docs, vocabulary_path))
-    got = {r.doc_id: r for r in apply_edits(trees, vocabulary_path).collect()}
+    trees = with_token_trees(docs, vocabulary_path)
+    got = {r.doc_id: r for r in apply_edits(trees, vocabulary_path, masks).collect()}
     assert [got[k].text for k in range(4)] == ["", "", "no data", "ask [email] or [phone] now"]
     encoder = TextEncoder(read_vocabulary(vocabulary_path))
     assert all(r.token_tree[1] == total(r.text, encoder) for r in got.values())
+    assert all(r.n_tokens_before == total(texts[k] or "", encoder) for k, r in got.items())
     assert 0 < got[4].n_recounted <= 2 < len(got[4].segment_lengths)
+
+
+def test_edits_from_a_column(spark, vocabulary_path):
+    docs = spark.createDataFrame([(1, "one two"), (2, "three")], "doc_id long, text string")
+    edit = "array<struct<start:int,end:int,replacement:string>>"
+    edits = spark.createDataFrame([(1, [(4, 7, "2 x"), (0, 1, "O")]), (2, None)], f"doc_id long, edits {edit}")
+    trees = with_token_trees(docs, vocabulary_path).join(edits, "doc_id")
+    got = {r.doc_id: (r.text, r.n_edits) for r in apply_edits(trees, vocabulary_path).collect()}
+    assert got == {1: ("One 2 x", 2), 2: ("three", 0)}
