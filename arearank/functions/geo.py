@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arearank.functions.text import ColumnOrName, _col
+from arearank.functions.text import NUMBER, ColumnOrName, _col
 
-_POINT = r"^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
+_POINT = rf"^\s*POINT\s*\(\s*({NUMBER})\s+({NUMBER})\s*\)\s*$"
 
 
 def point_longitude(c: ColumnOrName) -> Column:

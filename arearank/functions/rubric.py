@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from arearank.functions.text import NUMBER
 from arearank.settings import REVIEW_RATINGS, TARGET_RATINGS
 
 
@@ -34,8 +35,8 @@ def review_rating_sql(column: str) -> str:
 
 def parse_number_sql(column: str) -> str:
     """Numeric text as a double; empty, 'N/A' and other unreadable text give null."""
-    t = f"trim(BOTH ' \\t\\n\\u000b\\f\\r' FROM {_quote(column)})"
-    return f"try_cast(nullif({t}, '') AS DOUBLE)"
+    t = f"trim(BOTH ' \\t\\n\\u000b\\u000c\\r' FROM {_quote(column)})"
+    return f"try_cast(CASE WHEN {t} RLIKE '^{NUMBER}$' THEN {t} END AS DOUBLE)"
 
 
 def percent_band_sql(expr: str) -> str:

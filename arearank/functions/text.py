@@ -20,6 +20,9 @@ def _col(c: ColumnOrName) -> Column:
 # form feed and carriage return.
 WHITE_SPACE = " \t\n\u000b\f\r"
 
+#: A plain decimal number. Casts alone would also take 'NaN', 'Infinity' or '12f'.
+NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 
 def strip_space(c: ColumnOrName) -> Column:
     """Trim leading and trailing white space of every kind (spaces, tabs, line breaks)."""
@@ -36,7 +39,7 @@ def parse_money(c: ColumnOrName) -> Column:
     """Money text as a double: '$', ',', '|' and '-' are removed, surrounding white space is
     trimmed, and empty or unreadable text gives null. A minus sign is lost by design."""
     cleaned = strip_space(F.translate(_col(c), "$,|-", ""))
-    return F.when(cleaned != "", cleaned).try_cast("double")
+    return F.when(cleaned.rlike(f"^{NUMBER}$"), cleaned).try_cast("double")
 
 
 def parse_count(c: ColumnOrName) -> Column:
@@ -46,11 +49,13 @@ def parse_count(c: ColumnOrName) -> Column:
 
 
 def title_name(c: ColumnOrName) -> Column:
-    """Trim, lower-case, then capitalise the first letter of each space-separated word.
+    """Trim, lower-case, then capitalise the first letter of each word between white space.
 
     A letter after a hyphen stays lower case ('BIRCH-WEST' -> 'Birch-west'); alias keys
     are written in this form."""
-    return F.initcap(F.lower(strip_space(c)))
+    low = F.lower(strip_space(c))
+    parts = F.regexp_extract_all(low, F.lit(r"\s+|\S+"), F.lit(0))
+    return F.when(low.rlike(r"[\t-\r]"), F.array_join(F.transform(parts, F.initcap), "")).otherwise(F.initcap(low))
 
 
 def year_from_date(c: ColumnOrName) -> Column:

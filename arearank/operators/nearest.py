@@ -1,82 +1,90 @@
-"""Nearest-centroid assignment of points by planar distance in degrees."""
+"""Nearest-centroid assignment of points by planar distance in degrees.
+
+Centroids lie in a tree of square cells. Every distinct point walks down the tree: at each
+level it keeps the cells that may hold its nearest centroid, judged by the box around the
+centroids of each cell, and goes on to their children. Each step is an equi-join on cell
+keys, so neither the centroids nor the points have to fit anywhere, and a point far from all
+centroids keeps as few cells as one among them.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Centroid sets up to this size are shipped to every task (like a broadcast join's
-# build side) and searched with vectorised numpy over Arrow batches of points.
-MAX_INLINE_CENTROIDS = 20000
+from arearank.functions.geo import squared_distance
 
+#: Cell widths in degrees, each a multiple of the next and exact in binary.
+CELL_WIDTHS = (64.0, 8.0, 1.0, 0.125, 0.015625)
+#: Cell numbers at the widest level; what lies beyond counts to the cells at the edge.
+TOP_COLUMNS = (-3, 2)
+TOP_ROWS = (-2, 1)
 
-def _nearest_udf(names: np.ndarray, xs: np.ndarray, ys: np.ndarray, chunk: int = 2048):
-    """Pandas UDF mapping (lon, lat) batches to (name, d2). ``names`` are sorted, so
-    ``argmin`` (which keeps the first minimum) breaks distance ties by smaller name."""
 
-    @F.pandas_udf("struct<name:string,d2:double>")
-    def nearest(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
-        px = lon.to_numpy(dtype="float64", na_value=np.nan)
-        py = lat.to_numpy(dtype="float64", na_value=np.nan)
-        best_name = np.empty(len(px), dtype=object)
-        best_d2 = np.full(len(px), np.nan)
-        for start in range(0, len(px), chunk):
-            sx = px[start : start + chunk, None]
-            sy = py[start : start + chunk, None]
-            dx = sx - xs[None, :]
-            dy = sy - ys[None, :]
-            d2 = dx * dx + dy * dy
-            idx = np.argmin(d2, axis=1)
-            best_name[start : start + chunk] = names[idx]
-            best_d2[start : start + chunk] = d2[np.arange(len(idx)), idx]
-        missing = np.isnan(px) | np.isnan(py)
-        best_name[missing] = None
-        best_d2[missing] = np.nan
-        return pd.DataFrame({"name": best_name, "d2": best_d2})
+def _cell(level: int) -> tuple[Column, Column]:
+    """Column and row number of the cell that a centroid lies in."""
+    if level:
+        return F.floor(F.col("_cx") / CELL_WIDTHS[level]), F.floor(F.col("_cy") / CELL_WIDTHS[level])
+    x, y = F.floor(F.col("_cx") / CELL_WIDTHS[0]), F.floor(F.col("_cy") / CELL_WIDTHS[0])
+    return (
+        F.greatest(F.least(x, F.lit(TOP_COLUMNS[1])), F.lit(TOP_COLUMNS[0])),
+        F.greatest(F.least(y, F.lit(TOP_ROWS[1])), F.lit(TOP_ROWS[0])),
+    )
 
-    return nearest
+
+def _keep_near(cells: DataFrame) -> DataFrame:
+    """Drop the cells whose box is farther from the point than all of another's is."""
+    x, y = F.col("_px"), F.col("_py")
+    gap_x = F.greatest(F.col("_x0") - x, x - F.col("_x1"), F.lit(0.0))
+    gap_y = F.greatest(F.col("_y0") - y, y - F.col("_y1"), F.lit(0.0))
+    far_x = F.greatest(F.abs(x - F.col("_x0")), F.abs(x - F.col("_x1")))
+    far_y = F.greatest(F.abs(y - F.col("_y0")), F.abs(y - F.col("_y1")))
+    reach = F.min(far_x * far_x + far_y * far_y).over(Window.partitionBy("_px", "_py"))
+    near = cells.withColumns({"_gap": gap_x * gap_x + gap_y * gap_y, "_reach": reach})
+    # The margin is for rounding: an equally near cell must stay.
+    return near.where(F.col("_gap") <= F.col("_reach") * (1 + 1e-9)).select("_px", "_py", "_gx", "_gy")
 
 
 def nearest_centroid(
-    points: DataFrame,
-    centroids: DataFrame,
-    lon: str = "longitude",
-    lat: str = "latitude",
-    max_inline: int = MAX_INLINE_CENTROIDS,
-    cell_degrees: float = 0.05,
+    points: DataFrame, centroids: DataFrame, lon: str = "longitude", lat: str = "latitude"
 ) -> DataFrame:
     """Add ``name`` and ``distance``: the centroid minimising the squared planar distance
     to (``lon``, ``lat``); ties go to the smaller name. Points with a null coordinate
-    get nulls. ``centroids`` needs name, longitude and latitude.
-
-    Up to ``max_inline`` centroids (checked with a bounded fetch) travel to every task,
-    and each Arrow batch of points is compared with all of them in numpy; the point
-    table is never shuffled. Larger sets use an exact grid search that compares a point
-    only with centroids in nearby cells."""
+    get nulls, as do all points if there is no centroid. ``centroids`` needs name, longitude
+    and latitude; rows with a null in one of them are ignored."""
     cents = centroids.select(
         F.col("name").alias("_cn"), F.col("longitude").alias("_cx"), F.col("latitude").alias("_cy")
     ).where(F.col("_cx").isNotNull() & F.col("_cy").isNotNull() & F.col("_cn").isNotNull())
-    fetched = cents.orderBy("_cn", "_cx", "_cy").limit(max_inline + 1).collect()
-    if len(fetched) > max_inline:
-        from arearank.operators.grid_nearest import grid_nearest
-
-        return grid_nearest(points, cents, lon, lat, cell_degrees)
-    names = np.array([r["_cn"] for r in fetched], dtype=object)
-    xs = np.array([r["_cx"] for r in fetched], dtype="float64")
-    ys = np.array([r["_cy"] for r in fetched], dtype="float64")
-    if len(fetched) == 0:
-        return points.withColumns({"name": F.lit(None).cast("string"), "distance": F.lit(None).cast("double")})
-    best = _nearest_udf(names, xs, ys)(F.col(lon).cast("double"), F.col(lat).cast("double"))
-    located = F.col(lon).isNotNull() & F.col(lat).isNotNull()
-    return (
-        points.withColumn("_best", best)
-        .withColumns(
-            {
-                "name": F.when(located, F.col("_best.name")),
-                "distance": F.when(located, F.sqrt("_best.d2")),
-            }
+    keyed = points.withColumns({"_px": F.col(lon).cast("double"), "_py": F.col(lat).cast("double")})
+    near = (
+        keyed.select("_px", "_py")
+        .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+        .distinct()
+        .withColumn("_gx", F.explode(F.sequence(*map(F.lit, TOP_COLUMNS))))
+        .withColumn("_gy", F.explode(F.sequence(*map(F.lit, TOP_ROWS))))
+    )
+    for level in range(len(CELL_WIDTHS)):
+        own, parent = _cell(level), _cell(max(level - 1, 0))
+        cells = cents.groupBy(
+            own[0].alias("_ox"), own[1].alias("_oy"), parent[0].alias("_gx"), parent[1].alias("_gy")
+        ).agg(F.min("_cx").alias("_x0"), F.max("_cx").alias("_x1"), F.min("_cy").alias("_y0"), F.max("_cy").alias("_y1"))
+        found = near.join(cells, ["_gx", "_gy"]).drop("_gx", "_gy")
+        near = _keep_near(found.withColumnsRenamed({"_ox": "_gx", "_oy": "_gy"}))
+    last = _cell(len(CELL_WIDTHS) - 1)
+    best = (
+        near.join(cents.withColumns({"_gx": last[0], "_gy": last[1]}), ["_gx", "_gy"])
+        .groupBy("_px", "_py")
+        .agg(
+            F.min(
+                F.struct(
+                    squared_distance(F.col("_px"), F.col("_py"), F.col("_cx"), F.col("_cy")).alias("d2"),
+                    F.col("_cn").alias("name"),
+                )
+            ).alias("_best")
         )
-        .drop("_best")
+    )
+    return (
+        keyed.join(best, ["_px", "_py"], "left")
+        .withColumns({"name": F.col("_best.name"), "distance": F.sqrt("_best.d2")})
+        .drop("_best", "_px", "_py")
     )

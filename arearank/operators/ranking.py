@@ -53,29 +53,28 @@ def fill_and_mask(df: DataFrame) -> DataFrame:
     )
 
 
-def budget_table(spark: SparkSession, budgets: Sequence[float] | None = None) -> DataFrame:
-    """The budgets the map offers, one row each."""
-    values = list(budgets) if budgets is not None else budget_values()
-    return spark.createDataFrame([(float(b),) for b in values], "budget double")
+def within_budgets(rows: DataFrame, budgets: Sequence[float] | None = None) -> DataFrame:
+    """Each row once for every budget above its ``price``, as ``budget``. The budgets are a
+    short list in the plan, so nothing is joined."""
+    values = F.array(*[F.lit(float(b)) for b in (budgets if budgets is not None else budget_values())])
+    return rows.withColumn("budget", F.explode(F.filter(values, lambda b: b > F.col("price"))))
 
 
 def budget_type_grid(spark: SparkSession, budgets: Sequence[float] | None = None) -> DataFrame:
     """Every (budget, home_type) pair."""
-    types = F.explode(F.array(*[F.lit(t) for t in HOME_TYPES])).alias("home_type")
-    return budget_table(spark, budgets).select("budget", types)
+    values = list(budgets) if budgets is not None else budget_values()
+    return spark.createDataFrame([(float(b), t) for b in values for t in HOME_TYPES], "budget double, home_type string")
 
 
 def pick_within_budget(
-    model: DataFrame, spark: SparkSession, k: int = TOP_AREAS, budgets: Sequence[float] | None = None
+    model: DataFrame, k: int = TOP_AREAS, budgets: Sequence[float] | None = None
 ) -> DataFrame:
     """Per budget and home type, rows priced strictly below the budget whose rank is
     among the k highest distinct ranks; ties all stay, and fewer may remain.
 
-    The budget list is a small parameter table, so the theta join runs as a broadcast
-    nested-loop join over the (already small) model rows, and the per-group top-k is a
-    dense_rank filter that Spark evaluates with a group limit."""
+    The per-group top-k is a dense_rank filter that Spark evaluates with a group limit."""
     rows = model.where((F.col("rank") != -1) & F.col("home_type").isin(*HOME_TYPES))
-    eligible = rows.join(budget_table(spark, budgets), F.col("price") < F.col("budget"))
+    eligible = within_budgets(rows, budgets)
     place = F.dense_rank().over(Window.partitionBy("budget", "home_type").orderBy(F.col("rank").desc()))
     return (
         eligible.withColumn("place", place)

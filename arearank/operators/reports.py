@@ -7,33 +7,22 @@ from pyspark.sql import functions as F
 
 from arearank.functions.text import strip_space
 
+#: Positions of a report that one task fills.
+FILL_BLOCK = 100_000
 
-def forward_fill(df: DataFrame, column: str, partition_by: str, order_by: str) -> DataFrame:
+
+def forward_fill(
+    df: DataFrame, column: str, partition_by: str, order_by: str, block: int = FILL_BLOCK
+) -> DataFrame:
     """Replace null or blank ``column`` values with the last non-blank value above them
-    within ``partition_by``, in ``order_by`` order.
+    within ``partition_by``, in the order of the whole numbers in ``order_by``.
 
-    A single report may be large, so one report is not one task. Rows are
-    range-partitioned on (report, position) into contiguous slices. Each slice is
-    filled locally; the value carried into a slice is the last non-blank value of the
-    slices before it in the same report, taken from a summary with one row per slice.
-    Both windows are bounded: one by the slice, the other by the number of slices.
-    Reports that arrive as a single input split are small enough for one task, and are
-    filled with one window per report instead."""
-    spark = df.sparkSession
+    A single report may be large, so one report is not one task: it is cut into slices of
+    ``block`` positions. Each slice is filled locally; the value carried into a slice is
+    the last non-blank value of the slices before it in the same report, taken from a
+    summary with one row per slice."""
     value = F.when(strip_space(column) != "", F.col(column))
-    if df.rdd.getNumPartitions() <= 1:
-        per_report = (
-            Window.partitionBy(partition_by)
-            .orderBy(order_by)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return df.withColumn(column, F.last(value, ignorenulls=True).over(per_report))
-    slices = max(spark.sparkContext.defaultParallelism, 1)
-    ranged = (
-        df.withColumn("_value", value)
-        .repartitionByRange(slices, F.col(partition_by), F.col(order_by))
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    ranged = df.withColumns({"_value": value, "_slice": F.floor(F.col(order_by) / block)})
     tails = ranged.groupBy(partition_by, "_slice").agg(
         F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(order_by))).alias("_tail")
     )

@@ -85,8 +85,8 @@ def parse_area(c: str | Column) -> Column:
 def typed_sales(sales: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
     """Every distinct sale line with typed fields, a list of problems and a valid flag.
 
-    problems lists, in order, those that hold: no_name, bad_price, below_floor,
-    bad_date, no_class."""
+    Fields are typed before copies are removed, so less text is shuffled. problems lists, in
+    order, those that hold: no_name, bad_price, below_floor, bad_date, no_class."""
     typed = sales.select(
         "source_file",
         "line_no",
@@ -99,7 +99,7 @@ def typed_sales(sales: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:
         parse_area("gross_square_feet").alias("gross_square_feet"),
         "received_at",
     )
-    return add_problems(typed, floor)
+    return add_problems(once_per_line(typed), floor)
 
 
 def add_problems(typed: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arearank.sources.files import materialize
+
 
 def sequence_ids(
     df: DataFrame, order_by: Sequence[Column], id_col: str = "row_id", start: int = 0
@@ -19,7 +21,8 @@ def sequence_ids(
     from a table with one row per slice. Ties in the order keys get distinct numbers in
     an unspecified order among themselves."""
     parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, *order_by).withColumn("_slice", F.spark_partition_id())
+    # Written once: a second evaluation would sample other range boundaries.
+    ranged = materialize(df.repartitionByRange(parts, *order_by).withColumn("_slice", F.spark_partition_id()))
     sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -277,7 +277,7 @@ def sale_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_median_price(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_median_price(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median recent sale price per area, borough and home type.
 
     percentile_approx keeps a mergeable quantile sketch per group, so a hot area is

@@ -18,6 +18,7 @@ from arearank.operators.ranking import (
     grouped_overlap,
     overlap_at,
     pick_within_budget,
+    within_budgets,
     rescale_columns,
 )
 from arearank.plans.crime import build_crime_trend
@@ -121,8 +122,8 @@ def write_model(spark: SparkSession, detail: DataFrame, w: Weights) -> str:
     base = f"{output_root(spark)}/model_output"
     tag = f"h{w.housing}_c{w.crime}_s{w.school}"
     folder = f"{base}/run{next_run_number(spark, base)}_{tag}_{uuid.uuid4().hex[:8]}"
-    write_headed_csv(model_rows(detail).orderBy(F.col("rank").desc()), f"{folder}/output")
-    write_headed_csv(detail.orderBy(F.col("rank").desc()), f"{folder}/detail")
+    write_headed_csv(model_rows(detail), f"{folder}/output", F.col("rank").desc())
+    write_headed_csv(detail, f"{folder}/detail", F.col("rank").desc())
     return folder
 
 
@@ -161,7 +162,7 @@ def best_areas_in_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw tables: the five best-ranked areas per home type and budget, written
     as a table of picks."""
     detail = build_rank_areas(build_signals(Tables(spark, data_dir)))
-    picks = pick_within_budget(model_rows(detail), spark)
+    picks = pick_within_budget(model_rows(detail))
     folder = new_run_dir(spark, "best_areas_in_budget")
     picks.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
@@ -172,7 +173,7 @@ def budget_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_rows(build_rank_areas(build_signals(Tables(spark, data_dir))))
     grid = budget_type_grid(spark)
     rows = model.where(F.col("rank") != -1)
-    eligible = grid.join(rows, ["home_type"], "inner").where(F.col("price") < F.col("budget"))
+    eligible = within_budgets(rows)
     counts = eligible.groupBy("budget", "home_type").agg(
         F.count(F.lit(1)).alias("eligible_rows"), F.countDistinct("name").alias("eligible_names")
     )
@@ -195,7 +196,7 @@ def price_only_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     price = F.coalesce("mean_price", F.lit(-1.0))
     rank = F.when(price == -1, F.lit(-1.0)).otherwise(F.coalesce("rank", F.lit(-1.0)))
     model = ranked.select("name", "home_type", price.alias("price"), rank.alias("rank"), "score")
-    return pick_within_budget(model, spark)
+    return pick_within_budget(model)
 
 
 def backtest_rows(detail: DataFrame) -> DataFrame:

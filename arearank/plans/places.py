@@ -116,10 +116,10 @@ def build_area_lookup(t: Tables) -> DataFrame:
 
 def build_map_layer(features: DataFrame, model: DataFrame) -> DataFrame:
     """Every boundary feature with, per home type, the (rank, price) of the name's
-    lowest-ranked model row (ties to lower price, then lower score), and the score of
+    lowest-ranked model row (ties to lower price, then lower score, null last), and the score of
     its lowest-ranked row overall. Missing types and unmatched features get -1."""
     per_type = model.groupBy("name", "home_type").agg(
-        F.min(F.struct("rank", "price", "score")).alias("_m")
+        F.min(F.struct("rank", "price", F.col("score").isNull().alias("unscored"), "score")).alias("_m")
     )
     per_name = per_type.groupBy("name").agg(
         F.map_from_entries(
@@ -140,7 +140,7 @@ def build_map_layer(features: DataFrame, model: DataFrame) -> DataFrame:
     return joined.select(
         "feature_no", "neighborhood",
         F.col("name").isNotNull().alias("matched"),
-        F.coalesce(F.col("_overall.score"), F.lit(-1.0)).alias("score"),
+        F.when(F.col("name").isNotNull(), F.col("_overall.score")).otherwise(-1.0).alias("score"),
         metrics.alias("metrics"),
         "properties", "geometry",
     )

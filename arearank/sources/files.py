@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,10 +88,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_headed_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write ``df`` as CSV with a header. ``single_file`` merges into one part file,
-    meant for summaries whose size is bounded by the number of areas."""
-    out = df.coalesce(1) if single_file else df
+def write_headed_csv(df: DataFrame, path: str, *order_by: Column) -> str:
+    """Write ``df`` as one CSV file with a header, sorted by ``order_by``; meant for summaries
+    whose size is bounded by the number of areas. Only finished rows move to the one task."""
+    one = df.repartition(1)
+    out = one.sortWithinPartitions(*order_by) if order_by else one
     out.write.mode("errorifexists").option("header", True).csv(path)
     return path
 

@@ -6,7 +6,8 @@ seen, so a copy arriving in a later micro-batch is still dropped, and no line is
 dropped for arriving late. On a large cluster that state should live in the RocksDB
 state store provider.
 
-Outputs are written per micro-batch with ``foreachBatch``. Each batch writes a fresh
+The intake appends with Spark's file sink. The summary is replaced per micro-batch with
+``foreachBatch``. Each batch writes a fresh
 attempt folder named by its batch id; a batch is visible only once its attempt carries
 Spark's ``_SUCCESS`` marker, and readers take one complete attempt per batch id. A batch
 replayed after a failure therefore produces a second, identical attempt rather than
@@ -20,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from arearank.operators.names import resolve_area_names
-from arearank.operators.sales import market_sales_rows, once_per_line, typed_sales
+from arearank.operators.sales import market_sales_rows, typed_sales
 from arearank.operators.summaries import price_summary
 from arearank.sources.files import list_children, path_exists
 from arearank.sources.tables import SCHEMAS
@@ -41,27 +42,19 @@ def _batch_dir(folder: str, batch_id: int) -> str:
     return f"{folder}/batch-{batch_id:012d}"
 
 
-def complete_batches(spark: SparkSession, folder: str) -> dict[int, str]:
-    """One complete attempt per batch id written under ``folder``."""
-    found: dict[int, str] = {}
-    for name in list_children(spark, folder):
-        if not name.startswith("batch-"):
-            continue
-        batch_id = int(name[len("batch-"):])
-        for attempt in list_children(spark, f"{folder}/{name}"):
-            path = f"{folder}/{name}/{attempt}"
-            if path_exists(spark, f"{path}/_SUCCESS"):
-                found[batch_id] = path
-                break
-    return found
+def latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """A complete attempt of the newest batch under ``folder``, optionally older than batch
+    ``before``; later batches are looked at first and the search ends at the first found."""
+    for name in sorted(list_children(spark, folder), reverse=True):
+        if name.startswith("batch-") and (before is None or int(name[len("batch-"):]) < before):
+            for attempt in list_children(spark, f"{folder}/{name}"):
+                if path_exists(spark, f"{folder}/{name}/{attempt}/_SUCCESS"):
+                    return f"{folder}/{name}/{attempt}"
+    return None
 
 
-def _write_attempt(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
-    target = f"{_batch_dir(folder, batch_id)}/attempt-{uuid.uuid1().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(target)
+def _write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.mode("errorifexists").parquet(f"{_batch_dir(folder, batch_id)}/attempt-{uuid.uuid1().hex}")
 
 
 # ----------------------------------------------------------------------------- price summary
@@ -76,11 +69,8 @@ def price_summary_updates(arrivals: DataFrame, aliases: DataFrame, lookup: DataF
 
 def latest_summary(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
     """The newest complete summary version, optionally older than batch ``before``."""
-    versions = complete_batches(spark, folder)
-    ids = [b for b in versions if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.parquet(versions[max(ids)])
+    found = latest_batch(spark, folder, before)
+    return spark.read.parquet(found) if found else None
 
 
 def upsert_summary(folder: str):
@@ -90,6 +80,7 @@ def upsert_summary(folder: str):
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        updates = updates.persist()  # read twice; it would update the stream's state again
         previous = latest_summary(spark, folder, before=batch_id)
         if previous is None:
             merged = updates
@@ -97,6 +88,7 @@ def upsert_summary(folder: str):
             kept = previous.join(updates.select(*SUMMARY_KEYS), SUMMARY_KEYS, "left_anti")
             merged = kept.unionByName(updates)
         _write_attempt(merged, folder, batch_id)
+        updates.unpersist()
 
     return apply
 
@@ -145,63 +137,28 @@ INTAKE_COLUMNS = [
 
 def intake_stream(arrivals: DataFrame) -> DataFrame:
     """Typed, validated sale lines, each (source_file, line_no) once across batches."""
-    return typed_sales(once_per_line(arrivals)).select(*INTAKE_COLUMNS)
-
-
-def append_intake(folder: str):
-    """foreachBatch function appending a batch: valid lines to the typed table and
-    invalid ones, with their reasons, to the quarantine table of one attempt folder."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        target = f"{_batch_dir(folder, batch_id)}/attempt-{uuid.uuid1().hex}"
-        batch.persist()
-        try:
-            batch.where("valid").write.mode("errorifexists").parquet(f"{target}/typed")
-            batch.where("NOT valid").write.mode("errorifexists").parquet(f"{target}/quarantine")
-        finally:
-            batch.unpersist()
-
-    return apply
-
-
-def complete_intake_batches(spark: SparkSession, folder: str) -> list[str]:
-    """One attempt per batch id whose typed and quarantine tables are both complete."""
-    found = []
-    for name in list_children(spark, folder):
-        if not name.startswith("batch-"):
-            continue
-        for attempt in list_children(spark, f"{folder}/{name}"):
-            path = f"{folder}/{name}/{attempt}"
-            if path_exists(spark, f"{path}/typed/_SUCCESS") and path_exists(
-                spark, f"{path}/quarantine/_SUCCESS"
-            ):
-                found.append(path)
-                break
-    return found
-
-
-def read_intake_tables(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Typed and quarantined lines of every complete batch."""
-    attempts = complete_intake_batches(spark, folder)
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    paths = [f"{a}/typed" for a in attempts] + [f"{a}/quarantine" for a in attempts]
-    return spark.read.schema(schema).parquet(*paths).select(*INTAKE_COLUMNS)
+    return typed_sales(arrivals).select(*INTAKE_COLUMNS)
 
 
 def run_sales_quarantine(
     spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Consume every file now in ``landing``, append valid and quarantined lines exactly
-    once, and return both tables together."""
-    arrivals = read_sale_arrivals(spark, landing, files_per_batch)
-    typed = intake_stream(arrivals)
+    """Consume every file now in ``landing``, append each line exactly once, and return the
+    table under ``output``: valid lines in its partition ``valid=true``, those in quarantine,
+    with their problems, in ``valid=false``.
+
+    Spark's file sink logs the files of every batch beside the table and readers follow that
+    log, so what a failed or replayed batch wrote is never seen."""
+    typed = intake_stream(read_sale_arrivals(spark, landing, files_per_batch))
     query = (
-        typed.writeStream.foreachBatch(append_intake(output))
+        typed.writeStream.format("parquet")
+        .partitionBy("valid")
+        .option("path", output)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_intake_tables(spark, output, typed.schema)
-
+    if not path_exists(spark, f"{output}/_spark_metadata"):
+        return spark.createDataFrame([], typed.schema)
+    return spark.read.schema(typed.schema).parquet(output).select(*INTAKE_COLUMNS)

@@ -6,9 +6,9 @@ import math
 
 from pyspark.sql import functions as F
 
-from arearank.functions.geo import precinct_number
+from arearank.functions.geo import point_latitude, point_longitude, precinct_number
 from arearank.functions.ratios import momentum, period_change, trend_columns
-from arearank.functions.rubric import percent_band, row_mean, tenure_band
+from arearank.functions.rubric import parse_number_sql, percent_band, row_mean, tenure_band
 from arearank.functions.text import parse_money, title_name, year_from_date
 from arearank.operators.names import name_parts
 from arearank.operators.ranking import composite, rescale_columns
@@ -136,3 +136,23 @@ def test_bands_and_numbers_do_not_overflow(spark):
     df = spark.createDataFrame([("1e20",), ("N/A",), (" 0.5 ",)], "x string")
     parsed = df.select(parse_number("x").alias("v"))
     assert values(parsed, percent_band("v")) == [None, None, 2]
+
+
+def test_only_plain_numbers_are_read(spark):
+    texts = ["12f", "NaN", "Infinity", "1e3", "$1,200.50 ", ".5", "7.", "0x1F", "1 2"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    want = [None, None, None, 1000.0, 1200.5, 0.5, 7.0, None, None]
+    assert [r[0] for r in df.select(parse_money("t")).collect()] == want
+    assert [r[0] for r in df.select(F.expr(parse_number_sql("t"))).collect()][:4] == [None, None, None, 1000.0]
+
+
+def test_points_need_two_numbers(spark):
+    texts = ["POINT (-73.9 40.7)", "POINT (abc 40.7)", "POINT (1 NaN)", "40.7", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(point_longitude("t"), point_latitude("t")).collect()]
+    assert got == [(-73.9, 40.7)] + [(None, None)] * 4
+
+
+def test_words_after_any_white_space_are_capitalised(spark):
+    df = spark.createDataFrame([("  OLD\tMILL row ",)], "t string")
+    assert df.select(title_name("t")).first()[0] == "Old\tMill Row"

@@ -61,9 +61,10 @@ def test_budget_window_is_partitioned(spark):
     rows = spark.createDataFrame(
         [("a", "One_Family", 1.0, 50.0, 0.1)], "name string, home_type string, price double, rank double, score double"
     )
-    text = plan_text(pick_within_budget(rows, spark))
+    text = plan_text(pick_within_budget(rows))
     windows = [line for line in text.splitlines() if "Window" in line]
     assert windows and all("budget" in line for line in windows)
+    assert "Join" not in text and "Cartesian" not in text
 
 
 def test_hot_area_is_summarised_exactly(spark, tmp_path):

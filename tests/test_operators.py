@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from arearank.operators.nearest import nearest_centroid
 from arearank.operators.ranking import pick_within_budget
+from arearank.operators.reports import forward_fill
 from arearank.operators.sequence import sequence_ids
 from arearank.plans import housing, model, schools
+from arearank.plans.places import build_map_layer
 from arearank.sources.tables import Tables
 from tests.helpers import data_dir
 
@@ -30,32 +32,35 @@ def brute_nearest(points, cents):
 def test_nearest_ties_go_to_smaller_name(spark):
     cents = spark.createDataFrame([("Beta", 0.0, 0.0), ("Alpha", 2.0, 0.0)], "name string, longitude double, latitude double")
     pts = spark.createDataFrame([(1.0, 0.0), (1.9, 0.0), (None, 1.0)], "longitude double, latitude double")
-    got = [r.name for r in nearest_centroid(pts, cents).collect()]
-    assert got == ["Alpha", "Alpha", None]
+    got = {r.longitude: r.name for r in nearest_centroid(pts, cents).collect()}
+    assert got == {1.0: "Alpha", 1.9: "Alpha", None: None}
 
 
-def test_nearest_inline_and_grid_agree_with_brute_force(spark):
+def test_nearest_agrees_with_brute_force(spark):
     rng = random.Random(7)
     cents = [(f"c{i:03d}", rng.uniform(-74.3, -73.7), rng.uniform(40.5, 40.9)) for i in range(60)]
     cents.append(("c999", cents[0][1], cents[0][2]))  # a duplicate location: tie by name
     pts = [(rng.uniform(-74.5, -73.5), rng.uniform(40.3, 41.1)) for _ in range(400)]
-    pts += [(cents[0][1], cents[0][2]), (None, 40.6)]
+    pts += [(cents[0][1], cents[0][2]), (None, 40.6)] * 2
+    pts += [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(200)] + [(1e6, -1e6), (0.0, -0.0)]
+    cents += [("far", 500.0, -300.0), ("south", 10.0, -60.0)]
     cdf = spark.createDataFrame(cents, "name string, longitude double, latitude double")
     pdf = spark.createDataFrame(pts, "longitude double, latitude double").withColumn("i", F.monotonically_increasing_id())
     want = brute_nearest(pts, cents)
-    inline = [r.name for r in nearest_centroid(pdf, cdf).orderBy("i").collect()]
-    grid = [r.name for r in nearest_centroid(pdf, cdf, max_inline=0, cell_degrees=0.02).orderBy("i").collect()]
-    assert inline == want
-    assert grid == want
+    assert [r.name for r in nearest_centroid(pdf, cdf).orderBy("i").collect()] == want
+    assert {r.name for r in nearest_centroid(pdf, cdf.limit(0)).collect()} == {None}
 
 
 def test_sequence_ids_are_consecutive_in_order(spark):
     rng = random.Random(3)
-    rows = [(rng.randint(0, 50), rng.choice(["a", "b", None])) for _ in range(500)]
-    df = spark.createDataFrame(rows, "k int, s string").repartition(7)
+    df = spark.range(120_000).select(
+        (F.xxhash64("id") % 5000).cast("int").alias("k"),
+        F.when(F.col("id") % 3 > 0, (F.col("id") % 3).cast("string")).alias("s"),
+        F.repeat(F.lit("x"), 40).alias("extra"),
+    ).repartition(7)
     order = [F.col("k").asc_nulls_first(), F.col("s").asc_nulls_first()]
     got = sequence_ids(df, order, "rid", start=1).orderBy("rid").collect()
-    assert [r.rid for r in got] == list(range(1, 501))
+    assert [r.rid for r in got] == list(range(1, 120_001))
     keys = [(r.k, "" if r.s is None else "~" + r.s) for r in got]
     assert keys == sorted(keys)
 
@@ -66,7 +71,7 @@ def test_budget_pick_keeps_ties_and_budget(spark):
         [(f"n{i}", "One_Family", p, r, 0.0) for i, (r, p) in enumerate(rows)],
         "name string, home_type string, price double, rank double, score double",
     )
-    got = pick_within_budget(df, spark, k=2, budgets=[500.0]).collect()
+    got = pick_within_budget(df, k=2, budgets=[500.0]).collect()
     assert sorted((r.place, r.rank, r.price) for r in got) == [(1, 85.0, 300.0), (1, 85.0, 400.0), (2, 70.0, 100.0)]
 
 
@@ -162,8 +167,6 @@ def test_weight_sweep_contains_default_overlap(spark):
 
 
 def test_forward_fill_across_slices_matches_brute_force(spark):
-    from arearank.operators.reports import forward_fill
-
     rng = random.Random(11)
     rows = []
     for f in ("a", "b", "c"):
@@ -171,9 +174,36 @@ def test_forward_fill_across_slices_matches_brute_force(spark):
         for i in range(n):
             rows.append((f, i, rng.choice([None, "", " ", str(rng.randint(1, 99))]) if i % 97 else None))
     df = spark.createDataFrame(rows, "f string, n int, k string").repartition(5)
-    got = {(r.f, r.n): r.k for r in forward_fill(df, "k", "f", "n").collect()}
+    got = {(r.f, r.n): r.k for r in forward_fill(df, "k", "f", "n", block=100).collect()}
     last = {}
     for f, n, k in sorted(rows):
         if k is not None and k.strip() != "":
             last[f] = k
         assert got[(f, n)] == last.get(f), (f, n)
+
+
+def test_forward_fill_of_a_long_report_with_rare_keys(spark):
+    n, every = 200_000, 1777
+    df = spark.range(n).select(
+        F.lit("f").alias("f"),
+        F.col("id").alias("n"),
+        F.when(F.col("id") % every == 5, F.col("id").cast("string")).alias("k"),
+        F.repeat(F.lit("x"), 30).alias("extra"),
+    ).repartition(6)
+    filled = forward_fill(df, "k", "f", "n", block=10_000)
+    expected = F.when(F.col("n") >= 5, F.floor((F.col("n") - 5) / every) * every + 5).cast("string")
+    assert filled.count() == n
+    assert filled.where(~F.col("k").eqNullSafe(expected)).count() == 0
+
+
+def test_map_layer_scores_by_hand(spark):
+    features = spark.createDataFrame(
+        [(k, '{"neighborhood": "%s"}' % name, "{}") for k, name in enumerate(["Elm", "Oak", "Nowhere"])],
+        "feature_no long, properties string, geometry string",
+    )
+    model = spark.createDataFrame(
+        [("Elm", "One_Family", 5.0, 3.0, None), ("Elm", "One_Family", 5.0, 3.0, 0.5), ("Oak", "Condos", 7.0, 1.0, None)],
+        "name string, home_type string, price double, rank double, score double",
+    )
+    got = {r.neighborhood: (r.matched, r.score) for r in build_map_layer(features, model).collect()}
+    assert got == {"Elm": (True, 0.5), "Oak": (True, None), "Nowhere": (False, -1.0)}

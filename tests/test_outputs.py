@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from arearank.plans import places, schools
 from arearank.plans.housing import build_recent_prices
 from arearank.plans.sales import build_sales_intake
-from arearank.plans.staged import STAGES, StageStore, run_stages
-from arearank.settings import HOME_TYPES
+from arearank.plans.staged import STAGES, StageStore, run_stages, stage_root
+from arearank.settings import HOME_TYPES, Weights
 from arearank.sources.tables import SCHEMAS, Tables, read_table
 from arearank.streaming.sales import run_price_summary, run_sales_quarantine
 from tests.helpers import assert_same_rows, data_dir
@@ -49,6 +49,14 @@ def test_resume_after_stop_matches_one_run(spark, tmp_path):
     assert again.count() == expected.count()
 
 
+def test_other_settings_are_another_run(spark):
+    folder = data_dir("sf0.001")
+    root = stage_root(spark, folder)
+    assert root == stage_root(spark, folder)
+    others = {stage_root(spark, folder, Weights(0.5, 0.3, 0.2)), stage_root(spark, folder, budgets=[300_000.0])}
+    assert len(others | {root}) == 3
+
+
 def test_streaming_summary_counts_each_line_once(spark, tmp_path):
     folder = data_dir("sf0.001")
     sales = read_table(spark, folder, "property_sales")
@@ -81,8 +89,8 @@ def test_streaming_quarantine_lands_each_line_once(spark, tmp_path):
     want = build_sales_intake(sales)
     cols = want.columns
     assert_same_rows(got.select(*cols).collect(), want.collect(), cols)
-    typed = glob.glob(f"{out}/batch-*/attempt-*/typed")
-    assert typed
+    assert got.where("valid AND size(problems) > 0 OR NOT valid AND size(problems) = 0").count() == 0
+    assert sorted(x for x in os.listdir(out) if x[0] not in "_.") == ["valid=false", "valid=true"]
 
 
 def test_map_layer_writes_valid_features(spark):

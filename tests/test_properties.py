@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -25,8 +27,8 @@ def money_rule(text):
 def title_rule(text):
     if text is None:
         return None
-    words = text.strip(WHITE).lower().split(" ")
-    return " ".join(w[:1].upper() + w[1:] for w in words)
+    words = re.split(f"([{WHITE}]+)", text.strip(WHITE).lower())
+    return "".join(w[:1].upper() + w[1:] for w in words)
 
 
 money_text = st.one_of(
