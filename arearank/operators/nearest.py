@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from arearank.functions.geo import squared_distance
 
 #: Cell widths in degrees, each a multiple of the next and exact in binary.
-CELL_WIDTHS = (64.0, 8.0, 1.0, 0.125, 0.015625)
+CELL_WIDTHS = (64.0, 4.0, 0.25, 0.015625)
 #: Cell numbers at the widest level; what lies beyond counts to the cells at the edge.
 TOP_COLUMNS = (-3, 2)
 TOP_ROWS = (-2, 1)
