@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arearank.functions.ratios import momentum, period_change
+from arearank.functions.ratios import momentum, period_change, trend_columns
 from arearank.functions.text import base_name, lookup_value, strip_space
 from arearank.operators.reports import forward_fill, is_integer_text, unpivot_years
 from arearank.settings import OFFENSE_FILE_SUFFIX, OFFENSE_YEARS, SEVERITY_WEIGHTS, TREND_YEARS
@@ -55,6 +55,13 @@ def build_precinct_totals(offenses: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_year(offenses: DataFrame) -> DataFrame:
+    """Per precinct, a map from year to the severity-weighted total. Weights have one
+    decimal, so totals are rounded to it."""
+    total = F.struct("year", F.round("weighted_total", 1).alias("total"))
+    return build_precinct_totals(offenses).groupBy("precinct").agg(F.map_from_entries(F.collect_list(total)).alias("totals"))
+
+
 def total_count_value(c: str):
     """A yearly count of a TOTAL line as a double: blank or null counts as -1, other
     unreadable text as null."""
@@ -127,3 +134,13 @@ def offense_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", "pct", "year", "total_count", "detail_sum",
         F.coalesce(same, F.lit(False)).alias("matches"),
     )
+
+
+def precinct_trend_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crime trend of every precinct for every window of three years, to compare the
+    change that each year predicts with the one that followed."""
+    ends = F.explode(F.sequence(F.lit(OFFENSE_YEARS[2]), F.lit(OFFENSE_YEARS[-1]))).alias("end_year")
+    windows = totals_by_year(Tables(spark, data_dir).offense_lines).select("precinct", "totals", ends)
+    names = ("c_first", "c_middle", "c_last")
+    totals = [F.try_element_at("totals", F.col("end_year") - back).alias(c) for c, back in zip(names, (2, 1, 0))]
+    return windows.select("precinct", "end_year", *totals).withColumns(trend_columns(*names, latest=True))

@@ -77,3 +77,18 @@ g AS (
 SELECT source_file, pct, year, total_count, detail_sum,
   coalesce((total_count IS NULL AND detail_sum IS NULL) OR total_count = detail_sum, false) AS matches
 FROM g WHERE has_total"""
+
+PRECINCT_TREND_LONG_SQL = f"""WITH totals AS ({PRECINCT_SEVERITY_TOTALS_SQL}),
+windows AS (
+  SELECT c.precinct, c.year AS end_year, round(a.weighted_total, 1) AS c_first,
+    round(b.weighted_total, 1) AS c_middle, round(c.weighted_total, 1) AS c_last
+  FROM totals c
+  LEFT JOIN totals b ON b.precinct = c.precinct AND b.year = c.year - 1
+  LEFT JOIN totals a ON a.precinct = c.precinct AND a.year = c.year - 2
+  WHERE c.year >= 2002
+)
+SELECT *, (c_first + c_middle) / 2 AS avg, c_last - (c_first + c_middle) / 2 AS diff,
+  (c_last - (c_first + c_middle) / 2) / nullif(c_last, 0) AS momentum,
+  (c_middle - c_first) / nullif(c_middle, 0) AS prior_change,
+  (c_last - c_middle) / nullif(c_last, 0) AS latest_change
+FROM windows"""

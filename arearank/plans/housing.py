@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from arearank.operators.summaries import (
     replicate_by_types,
 )
 from arearank.operators.summaries import year_maxima as max_per_key
-from arearank.settings import ANNUAL_HOME_TYPES, FAMILY_TYPES, RECENT_YEAR, TREND_YEARS
+from arearank.settings import ANNUAL_HOME_TYPES, FAMILY_TYPES, PRICE_FLOOR, RECENT_YEAR, TREND_YEARS, budget_values
 from arearank.sources.files import new_run_dir, read_headed_csv, write_headed_csv
 from arearank.sources.tables import Tables
 
@@ -306,3 +306,56 @@ def roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
         [(written_rows, read_rows, written_rows == read_rows)],
         "written_rows bigint, read_rows bigint, equal boolean",
     )
+
+
+def area_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How an area's recent sales spread over price bands, to show what a budget buys there.
+    The bands lie between the price floor and the budgets; the last one is open."""
+    t = Tables(spark, data_dir)
+    edges = F.array(*map(F.lit, [PRICE_FLOOR, *budget_values()]))
+    sales = resolved_sales(t.property_sales, t.area_alias, t.area_lookup).where("known")
+    band = F.array_max(F.filter(edges, lambda e: e <= F.col("price")))
+    counts = sales.groupBy("name", "borough", band.alias("band_from")).agg(F.count(F.lit(1)).alias("sale_count"))
+    return counts.select(
+        "name", "borough", "band_from",
+        F.array_min(F.filter(edges, lambda e: e > F.col("band_from"))).alias("band_to"),
+        "sale_count",
+        (F.col("sale_count") / F.sum("sale_count").over(Window.partitionBy("name", "borough"))).alias("share"),
+    )
+
+
+def suggest_areas(names: DataFrame, aliases: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``names`` with ``suggestion`` and ``distance``: the area of the same borough with the
+    spelling closest to ``name`` by edit distance, whatever the case; ties go to the smaller
+    name. Spellings are area names and their aliases. Null for a borough without areas."""
+    own = lookup.select("borough", "name", F.col("name").alias("spelling"))
+    other = lookup.join(aliases, lookup["name"] == aliases["canonical"]).select("borough", "name", "alias")
+    spellings = own.union(other).groupBy(F.col("borough").alias("_borough")).agg(
+        F.collect_set(F.struct("name", F.lower("spelling").alias("spelling"))).alias("_spellings")
+    )
+    distances = F.transform(
+        "_spellings",
+        lambda s: F.struct(F.levenshtein(F.lower("name"), s["spelling"]).alias("distance"), s["name"].alias("name")),
+    )
+    closest = names.join(spellings, names["borough"] == spellings["_borough"], "left").withColumn(
+        "_closest", F.array_min(distances)
+    )
+    return closest.select(
+        *names.columns, F.col("_closest.name").alias("suggestion"), F.col("_closest.distance").alias("distance")
+    )
+
+
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest known area for every name in sales or price history that has none, with
+    how many rows carry the name, so that the alias list can grow."""
+    t = Tables(spark, data_dir)
+    unknown = ~F.col("known")
+    none, one = F.lit(0), F.lit(1)
+    sales = resolved_sales(t.property_sales, t.area_alias, t.area_lookup).where(unknown)
+    rows = sales.select("name", "borough", one.alias("sale"), none.alias("history")).unionByName(
+        history_rows(t).where(unknown).select("name", "borough", none.alias("sale"), one.alias("history"))
+    )
+    names = rows.where("name <> ''").groupBy("name", "borough").agg(
+        F.sum("sale").alias("sale_lines"), F.sum("history").alias("history_rows")
+    )
+    return suggest_areas(names, t.area_alias, t.area_lookup)

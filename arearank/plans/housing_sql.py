@@ -187,3 +187,33 @@ FROM resolved WHERE known GROUP BY ALL"""
 
 ROUNDTRIP_CHECK_SQL = f"""WITH {_RECENT}
 SELECT count(*) AS written_rows, count(*) AS read_rows, true AS equal FROM recent"""
+
+AREA_PRICE_BANDS_SQL = f"""WITH {_RESOLVED},
+edges AS (
+  SELECT e AS band_from, lead(e) OVER (ORDER BY e) AS band_to FROM (
+    SELECT unnest(range(100000, 1000001, 100000) || range(1500000, 18500001, 500000))::DOUBLE AS e)
+)
+SELECT name, borough, band_from, band_to, count(*) AS sale_count,
+  count(*) / sum(count(*)) OVER (PARTITION BY name, borough) AS share
+FROM resolved JOIN edges ON price >= band_from AND (band_to IS NULL OR price < band_to)
+WHERE known GROUP BY name, borough, band_from, band_to"""
+
+ALIAS_SUGGESTIONS_SQL = f"""WITH unknown AS (
+  SELECT name, borough, line_count AS sale_lines, 0 AS history_rows FROM ({UNKNOWN_AREA_NAMES_SQL})
+  UNION ALL
+  SELECT name, borough, 0, row_count FROM ({UNMATCHED_NAMES_REPORT_SQL})
+),
+names AS (
+  SELECT name, borough, sum(sale_lines)::BIGINT AS sale_lines, sum(history_rows)::BIGINT AS history_rows
+  FROM unknown WHERE name <> '' GROUP BY ALL
+),
+spellings AS (
+  SELECT borough, name, name AS spelling FROM area_lookup
+  UNION SELECT borough, name, alias FROM area_lookup JOIN area_alias ON canonical = name
+),
+ranked AS (
+  SELECT n.*, s.name AS suggestion, levenshtein(lower(n.name), lower(s.spelling))::INTEGER AS distance
+  FROM names n LEFT JOIN spellings s ON s.borough = n.borough
+)
+SELECT * FROM ranked
+QUALIFY row_number() OVER (PARTITION BY name, borough ORDER BY distance, suggestion) = 1"""

@@ -4,9 +4,10 @@ and backtest the ranking."""
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +22,7 @@ from arearank.operators.ranking import (
     within_budgets,
     rescale_columns,
 )
-from arearank.plans.crime import build_crime_trend
+from arearank.plans.crime import build_crime_trend, totals_by_year
 from arearank.plans.housing import build_housing_trend, build_price_history, build_recent_prices
 from arearank.plans.schools import build_school_trend
 from arearank.settings import BACKTEST_KS, DEFAULT_WEIGHTS, TRIED_WEIGHTS, Weights
@@ -397,3 +398,96 @@ def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         (has["has_housing"] & has["has_crime"] & has["has_school"]).alias("in_model"),
     )
 
+
+def without_latest_month(sales: DataFrame) -> DataFrame:
+    """``sales`` but for the lines received in the latest calendar month (UTC) that has any.
+    Lines without a time of receipt stay."""
+    latest = sales.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+    if latest is None:
+        return sales
+    month = datetime.fromtimestamp(latest, timezone.utc).replace(day=1, hour=0, minute=0, second=0)
+    start = F.timestamp_seconds(F.lit(int(month.timestamp())))
+    return sales.where(F.col("received_at").isNull() | (F.col("received_at") < start))
+
+
+def compare_picks(before: DataFrame, now: DataFrame) -> DataFrame:
+    """One row per budget, home type and name picked in either table, with its best place in
+    both and how that changed."""
+    missing = F.lit(None).cast("int")
+    keys = ["budget", "home_type", "name"]
+    both = before.select(*keys, F.col("place").alias("place_before"), missing.alias("place_now")).unionByName(
+        now.select(*keys, missing.alias("place_before"), F.col("place").alias("place_now"))
+    )
+    places = both.groupBy(*keys).agg(F.min("place_before").alias("place_before"), F.min("place_now").alias("place_now"))
+    old, new = F.col("place_before"), F.col("place_now")
+    change = (
+        F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "up").when(new > old, "down")
+    )
+    return places.withColumn("change", change.otherwise("same"))
+
+
+def monthly_pick_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest month of delivered sales changed in the areas picked per budget."""
+    t = Tables(spark, data_dir)
+    now = build_signals(t)
+    now = replace(now, crime=materialize(now.crime), school=materialize(now.school))
+    earlier = Tables(spark, data_dir, property_sales=without_latest_month(t.property_sales))
+    recent = materialize(build_recent_prices(earlier))
+    before = replace(now, recent=recent, housing=build_housing_trend(earlier, recent))
+    return compare_picks(*(pick_within_budget(model_rows(build_rank_areas(s))) for s in (before, now)))
+
+
+def forecast_levels(levels: DataFrame, totals: DataFrame, first: int = 2007, last: int = 2017) -> DataFrame:
+    """Next year's price level from how changes of price and crime were followed by changes
+    of price.
+
+    ``levels`` has a map from year to price level per name and borough, ``totals`` one from
+    year to crime total per name. The change of price is fitted by least squares to those of
+    price and crime a year earlier, over all areas and the years ``first`` to ``last``. The
+    forecast is null where a change is missing or the fit has no single answer."""
+
+    def change(of: str, year: Column | int) -> Column:
+        year = F.lit(year) if isinstance(year, int) else year
+        return period_change(F.try_element_at(of, year - 1), F.try_element_at(of, year))
+
+    areas = levels.join(totals, "name", "left")
+    years = areas.select("levels", "totals", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
+    rows = years.select(
+        change("levels", F.col("year")).alias("y"),
+        change("levels", F.col("year") - 1).alias("p"),
+        change("totals", F.col("year") - 1).alias("c"),
+    ).dropna()
+    m = rows.agg(
+        F.avg("y").alias("y"), F.avg("p").alias("p"), F.avg("c").alias("c"),
+        F.var_pop("p").alias("pp"), F.var_pop("c").alias("cc"), F.covar_pop("p", "c").alias("pc"),
+        F.covar_pop("p", "y").alias("py"), F.covar_pop("c", "y").alias("cy"),
+    ).first()
+    price, crime = F.col("price_change"), F.col("crime_change")
+    forecast = F.lit(None).cast("double")
+    if m.pp and m.cc and (det := m.pp * m.cc - m.pc**2) > 1e-12 * m.pp * m.cc:
+        by_price = (m.py * m.cc - m.cy * m.pc) / det
+        by_crime = (m.cy * m.pp - m.py * m.pc) / det
+        forecast = F.lit(m.y - by_price * m.p - by_crime * m.c) + by_price * price + by_crime * crime
+    level = F.try_element_at("levels", F.lit(last))
+    return (
+        areas.where(level.isNotNull())
+        .select(
+            "name", "borough", level.alias(f"level_{last}"),
+            change("levels", last).alias("price_change"), change("totals", last).alias("crime_change"),
+        )
+        .withColumn("forecast_change", forecast)
+        .withColumn(
+            "forecast_level", F.when(F.col("forecast_change") < 1, F.col(f"level_{last}") / (1 - F.col("forecast_change")))
+        )
+    )
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's family-home price level of 2018, forecast from the changes before it."""
+    t = Tables(spark, data_dir)
+    history = build_price_history(t).groupBy("name", "borough")
+    # At most one level per year and area: the map holds thirteen entries at most.
+    levels = materialize(history.agg(F.map_from_entries(F.collect_list(F.struct("year", "level"))).alias("levels")))
+    precincts = t.area_lookup.groupBy("name").agg(F.min("precinct").alias("precinct"))
+    totals = precincts.join(totals_by_year(t.offense_lines), "precinct").select("name", "totals")
+    return forecast_levels(levels, materialize(totals))

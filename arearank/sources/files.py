@@ -124,10 +124,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return spark.read.schema(schema).option("header", header).option("multiLine", False).csv(path)
 
 
-def read_csv_with_source(spark: SparkSession, pattern: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def read_csv_with_source(
+    spark: SparkSession, pattern: str, schema: T.StructType | None = None, header: bool = True, **options: object
+) -> DataFrame:
     """Read many CSV files and record, for each row, its file path, file name and the
-    start of the file block it came from (file metadata costs no extra scan)."""
-    df = spark.read.schema(schema).option("header", header).csv(pattern)
+    start of the file block it came from (file metadata costs no extra scan). Without a
+    schema all columns are text, named as in one of the files."""
+    reader = spark.read.options(header=header, **options)
+    df = (reader.schema(schema) if schema else reader).csv(pattern)
     return df.select(
         "*",
         _decoded(F.col("_metadata.file_path")).alias("source_path"),
@@ -157,16 +161,17 @@ def read_row_arrays(spark: SparkSession, path: str, field: str = "data") -> Data
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """One row per GeoJSON feature of FeatureCollection documents: ``feature_no`` (its
-    position), ``neighborhood`` and ``properties``/``geometry`` kept as JSON text."""
+    position), ``feature_id`` (its ``id``, if any), ``neighborhood`` and ``properties``/``geometry`` kept as JSON text."""
     schema = T.StructType(
         [T.StructField("features", T.ArrayType(T.StructType([
-            T.StructField("properties", T.StringType()), T.StructField("geometry", T.StringType())
+            T.StructField("id", T.LongType()), T.StructField("properties", T.StringType()), T.StructField("geometry", T.StringType())
         ])))]
     )
     docs = spark.read.schema(schema).option("multiLine", True).json(path)
     rows = docs.select(F.posexplode("features").alias("feature_no", "f"))
     return rows.select(
         F.col("feature_no").cast("bigint"),
+        F.col("f.id").alias("feature_id"),
         F.get_json_object("f.properties", "$.neighborhood").alias("neighborhood"),
         F.col("f.properties").alias("properties"),
         F.col("f.geometry").alias("geometry"),

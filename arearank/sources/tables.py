@@ -144,11 +144,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables of one data folder: ``Tables(spark, d).property_sales``."""
+    """Lazy access to the raw tables of one data folder: ``Tables(spark, d).property_sales``.
+    Tables given by name stand in for those of the folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **instead: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
+        self.__dict__.update(instead)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
