@@ -1,8 +1,7 @@
 """School rubric: encode ratings, rates and tenure into small integer terms.
 
-Each rule is written once as SQL expression text over a column name and wrapped as a
-Column, so a twenty-term score is one parsed expression rather than hundreds of
-separately built Column objects.
+Each rule is SQL expression text over a column name, so a twenty-term score is one parsed
+expression rather than hundreds of separately built Column objects.
 """
 
 from __future__ import annotations
@@ -59,25 +58,5 @@ def row_mean_sql(columns: list[str]) -> str:
     return f"CASE WHEN ({count}) > 0 THEN ({total}) / ({count}) END"
 
 
-def target_rating(column: str) -> Column:
-    return F.expr(target_rating_sql(column))
-
-
-def review_rating(column: str) -> Column:
-    return F.expr(review_rating_sql(column))
-
-
 def parse_number(column: str) -> Column:
     return F.expr(parse_number_sql(column))
-
-
-def percent_band(column: str) -> Column:
-    return F.expr(percent_band_sql(_quote(column)))
-
-
-def tenure_band(column: str) -> Column:
-    return F.expr(tenure_band_sql(_quote(column)))
-
-
-def row_mean(*columns: str) -> Column:
-    return F.expr(row_mean_sql(list(columns)))

@@ -1,43 +1,12 @@
-"""Generic column handling: select and rename, cast, bind by position, tag, stack."""
+"""Binding of columns by position."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def conform_columns(
-    df: DataFrame,
-    keep: Iterable[str] | None = None,
-    rename: Mapping[str, str] | None = None,
-    drop: Iterable[str] = (),
-) -> DataFrame:
-    """Keep the listed columns (all when None), rename some (spaces become underscores
-    unless a name is given), and drop others; absent drop names are ignored."""
-    out = df.select(*keep) if keep is not None else df
-    names = dict(rename or {})
-    for c in out.columns:
-        if c not in names and " " in c:
-            names[c] = c.replace(" ", "_")
-    out = out.withColumnsRenamed(names) if names else out
-    return out.drop(*[c for c in drop if c in out.columns])
-
-
-def cast_columns(
-    df: DataFrame, types: Mapping[str, str | T.DataType], default: str | T.DataType | None = None
-) -> DataFrame:
-    """Cast named columns, and every other column to ``default`` when given. Text that
-    does not parse becomes null instead of failing the job."""
-    cols = []
-    for c in df.columns:
-        target = types.get(c, default)
-        cols.append(F.col(c).try_cast(target).alias(c) if target is not None else F.col(c))
-    return df.select(*cols)
-
-
 def bind_positions(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Name and type the first ``len(schema)`` columns by position, so files whose headers
     differ line up; extra columns are dropped."""
@@ -46,35 +15,3 @@ def bind_positions(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(
         *[F.col(f"`{src}`").try_cast(f.dataType).alias(f.name) for src, f in zip(df.columns, schema.fields)]
     )
-
-
-def tag_rows(df: DataFrame, **constants) -> DataFrame:
-    """Add constant columns, such as a borough or a year taken from a file's name."""
-    return df.withColumns({k: F.lit(v) for k, v in constants.items()})
-
-
-def stack_tables(*dfs: DataFrame) -> DataFrame:
-    """UNION ALL by column name; duplicates are kept and missing columns become null."""
-    if not dfs:
-        raise ValueError("nothing to stack")
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out
-
-
-def column_bounds(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row with the minimum and maximum of each column, nulls ignored."""
-    aggs = []
-    for c in columns:
-        aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
-    return df.agg(*aggs)
-
-
-def profile_table(df: DataFrame, text_columns: Iterable[str]) -> DataFrame:
-    """Row count, column count and the longest value (in characters) of each text column."""
-    return df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.lit(len(df.columns)).alias("column_count"),
-        *[F.max(F.char_length(c)).cast("int").alias(f"max_{c}_length") for c in text_columns],
-    )

@@ -56,15 +56,3 @@ def resolve_area_names(
     parts = name_parts(df, column, max_parts)
     aliased = apply_aliases(parts, aliases, "part").withColumnRenamed("part", "name")
     return mark_known(aliased, lookup, "name")
-
-
-def keep_known(df: DataFrame, lookup: DataFrame, column: str = "name") -> DataFrame:
-    """Semi join: rows whose ``column`` is a lookup name."""
-    names = lookup.select(F.col("name").alias(column))
-    return df.join(names, column, "left_semi")
-
-
-def keep_unknown(df: DataFrame, lookup: DataFrame, column: str = "name") -> DataFrame:
-    """Anti join: rows with a non-null ``column`` that is not a lookup name."""
-    names = lookup.select(F.col("name").alias(column))
-    return df.where(F.col(column).isNotNull()).join(names, column, "left_anti")

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from arearank.functions.geo import mentions_precinct, point_latitude, point_longitude, precinct_number
+from arearank.operators.boundaries import containing_boundaries
+from arearank.operators.nearest import nearest_centroid
 from arearank.operators.sequence import sequence_ids
 from arearank.plans.model import build_rank_areas, build_signals, model_rows
+from arearank.plans.schools import build_school_locations
 from arearank.settings import HOME_TYPES
 from arearank.sources.files import materialize, new_run_dir, write_lines
 from arearank.sources.tables import Tables
@@ -161,6 +163,28 @@ def feature_lines(layer: DataFrame) -> DataFrame:
     return layer.withColumn("_extra", extra).select(line.alias("value"))
 
 
+def build_schools_by_boundary(locations: DataFrame, features: DataFrame, areas: DataFrame) -> DataFrame:
+    """Every distinct school location with each boundary that contains it, or with nulls if
+    none does, beside the area whose centroid is nearest. ``agrees`` tells whether the
+    boundary carries that area's name."""
+    place = ["year", "dbn", "latitude", "longitude"]
+    points = materialize(
+        locations.select(place).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).distinct()
+    )
+    around = containing_boundaries(
+        points, feature_names(features).select("feature_no", "neighborhood", "geometry")
+    )
+    return (
+        nearest_centroid(points, areas)
+        .withColumnRenamed("name", "nearest_name")
+        .join(around, ["latitude", "longitude"], "left")
+        .select(
+            *place, "feature_no", "neighborhood", "nearest_name",
+            F.coalesce(F.col("neighborhood") == F.col("nearest_name"), F.lit(False)).alias("agrees"),
+        )
+    )
+
+
 # ----------------------------------------------------------------------------- jobs
 
 
@@ -195,23 +219,13 @@ def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_area_lookup(Tables(spark, data_dir))
 
 
-LAYER_SCHEMA = T.StructType(
-    [
-        T.StructField("feature_no", T.LongType()),
-        T.StructField("neighborhood", T.StringType()),
-        T.StructField("matched", T.BooleanType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField(
-            "metrics",
-            T.MapType(
-                T.StringType(),
-                T.StructType([T.StructField("rank", T.DoubleType()), T.StructField("price", T.DoubleType())]),
-            ),
-        ),
-        T.StructField("properties", T.StringType()),
-        T.StructField("geometry", T.StringType()),
-    ]
-)
+def schools_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map boundaries each school lies in, and whether they agree with the area its
+    scores are credited to."""
+    t = Tables(spark, data_dir)
+    return build_schools_by_boundary(
+        build_school_locations(t.school_location_rows), t.boundary_features, t.area_lookup
+    )
 
 
 def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the place jobs return, over the raw tables as views."""
 
+from arearank.plans.schools_sql import NEAREST_AREA_SQL
+
 BOUNDARY_NAMES_SQL = """
 SELECT json_extract_string(properties, '$.neighborhood') AS name, count(*) AS feature_count
 FROM boundary_features WHERE json_extract_string(properties, '$.neighborhood') IS NOT NULL
@@ -68,3 +70,35 @@ SELECT r.name, fb.borough, mt.precinct, co.longitude, co.latitude, r.match_kind,
 FROM reconciled r LEFT JOIN fb USING (name)
 LEFT JOIN coords co ON co.centroid_id = r.centroid_id
 LEFT JOIN mentions mt ON mt.centroid_id = r.centroid_id"""
+
+SCHOOLS_BY_BOUNDARY_SQL = f"""
+WITH points AS (SELECT DISTINCT year, dbn, latitude, longitude, name AS nearest_name FROM ({NEAREST_AREA_SQL})),
+coords AS (SELECT DISTINCT longitude AS x, latitude AS y FROM points),
+features AS (
+  SELECT feature_no, json_extract_string(properties, '$.neighborhood') AS neighborhood,
+    CASE json_extract_string(geometry, '$.type')
+      WHEN 'Polygon' THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+      WHEN 'MultiPolygon' THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS polygons
+  FROM boundary_features
+),
+polygons AS (SELECT feature_no, unnest(polygons) AS rings, generate_subscripts(polygons, 1) AS p FROM features),
+rings AS (SELECT feature_no, p, unnest(rings) AS ring, generate_subscripts(rings, 1) AS r FROM polygons),
+ends AS (
+  SELECT feature_no, p, r, unnest(ring) AS a, unnest(list_concat(ring[2:], ring[:1])) AS b FROM rings
+),
+edges AS (SELECT feature_no, p, r, a[1] AS x0, a[2] AS y0, b[1] AS x1, b[2] AS y1 FROM ends),
+per_ring AS (
+  SELECT x, y, feature_no, p, r,
+    bool_or((x1 - x0) * (y - y0) = (y1 - y0) * (x - x0) AND x BETWEEN least(x0, x1) AND greatest(x0, x1)
+            AND y BETWEEN least(y0, y1) AND greatest(y0, y1)) AS on_edge,
+    count(*) FILTER ((y0 > y) <> (y1 > y) AND x < (x1 - x0) * (y - y0) / nullif(y1 - y0, 0) + x0) % 2 = 1 AS inside
+  FROM coords, edges GROUP BY ALL
+),
+held AS (
+  SELECT DISTINCT x, y, feature_no FROM (
+    SELECT x, y, feature_no, p FROM per_ring GROUP BY ALL
+    HAVING bool_or(on_edge) OR (bool_or(inside AND r = 1) AND NOT bool_or(inside AND r > 1)))
+)
+SELECT year, dbn, latitude, longitude, held.feature_no, neighborhood, nearest_name,
+  coalesce(neighborhood = nearest_name, false) AS agrees
+FROM points LEFT JOIN held ON x = longitude AND y = latitude LEFT JOIN features USING (feature_no)"""

@@ -114,16 +114,6 @@ def write_comma_lines(df: DataFrame, path: str) -> str:
     return write_lines(df.select(line.alias("value")), path)
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read a CSV file or a folder of part files with a header and quoted fields."""
-    return spark.read.schema(schema).option("header", header).option("multiLine", False).csv(path)
-
-
 def read_csv_with_source(
     spark: SparkSession, pattern: str, schema: T.StructType | None = None, header: bool = True, **options: object
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arearank.functions.geo import point_latitude, point_longitude, precinct_number
 from arearank.functions.ratios import momentum, period_change, trend_columns
-from arearank.functions.rubric import parse_number_sql, percent_band, row_mean, tenure_band
+from arearank.functions.rubric import parse_number_sql, percent_band_sql, row_mean_sql, tenure_band_sql
 from arearank.functions.text import parse_money, title_name, year_from_date
 from arearank.operators.names import name_parts
 from arearank.operators.ranking import composite, rescale_columns
@@ -57,14 +57,14 @@ def test_precinct_number(spark):
 
 def test_tenure_and_percent_bands(spark):
     df = spark.createDataFrame([(4.9,), (5.0,), (10.0,), (15.0,), (None,)], "y double")
-    assert values(df, tenure_band("y")) == [1, 2, 3, 4, None]
+    assert values(df, F.expr(tenure_band_sql("y"))) == [1, 2, 3, 4, None]
     df = spark.createDataFrame([(0.0,), (0.25,), (0.26,), (1.1,)], "x double")
-    assert values(df, percent_band("x")) == [0, 1, 2, 5]
+    assert values(df, F.expr(percent_band_sql("x"))) == [0, 1, 2, 5]
 
 
 def test_row_mean_ignores_nulls(spark):
     df = spark.createDataFrame([(4, None, 1), (None, None, None)], "a int, b int, c int")
-    assert values(df, row_mean("a", "b", "c")) == [2.5, None]
+    assert values(df, F.expr(row_mean_sql(["a", "b", "c"]))) == [2.5, None]
 
 
 def test_momentum_and_changes(spark):
@@ -135,7 +135,7 @@ def test_bands_and_numbers_do_not_overflow(spark):
     # Made-up out-of-range rates, as a broken export might deliver them.
     df = spark.createDataFrame([("1e20",), ("N/A",), (" 0.5 ",)], "x string")
     parsed = df.select(parse_number("x").alias("v"))
-    assert values(parsed, percent_band("v")) == [None, None, 2]
+    assert values(parsed, F.expr(percent_band_sql("v"))) == [None, None, 2]
 
 
 def test_only_plain_numbers_are_read(spark):

@@ -4,20 +4,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arearank.operators.columns import (
-    bind_positions,
-    cast_columns,
-    column_bounds,
-    conform_columns,
-    profile_table,
-    stack_tables,
-    tag_rows,
-)
+from arearank.operators.columns import bind_positions
 from arearank.sources.files import (
-    read_csv,
     read_csv_with_source,
     read_features,
     read_headed_csv,
@@ -46,7 +36,6 @@ def test_headed_csv_round_trip(spark, tmp_path):
     write_headed_csv(df, str(tmp_path / "out"))
     back = read_headed_csv(spark, str(tmp_path / "out"), df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-    assert read_csv(spark, str(tmp_path / "out"), df.schema).count() == 2
 
 
 def test_comma_lines_quote_commas(spark, tmp_path):
@@ -86,21 +75,11 @@ def test_feature_collection_is_one_valid_document(spark, tmp_path):
     assert [f["id"] for f in doc["features"]] == [1, 2]
 
 
-def test_column_helpers(spark):
+def test_columns_bind_by_position(spark):
     df = spark.createDataFrame([("1", "x", "2.5"), ("bad", None, "3")], ["TYPE OF HOME", "name", "p"])
-    conformed = conform_columns(df, rename={"name": "area"}, drop=["missing"])
-    assert conformed.columns == ["TYPE_OF_HOME", "area", "p"]
-    cast = cast_columns(conformed, {"p": "double"}, default="int")
-    assert [tuple(r) for r in cast.collect()] == [(1, None, 2.5), (None, None, 3.0)]
     bound = bind_positions(df, T.StructType([T.StructField("code", T.IntegerType()), T.StructField("label", T.StringType())]))
     assert bound.columns == ["code", "label"]
-    tagged = tag_rows(bound, borough="Eastmere", year=2016)
-    stacked = stack_tables(tagged, tagged.drop("year"))
-    assert stacked.count() == 4 and stacked.where(F.col("year").isNull()).count() == 2
-    b = column_bounds(cast, ["p"]).first()
-    assert (b.p_min, b.p_max) == (2.5, 3.0)
-    prof = profile_table(df, ["name"]).first()
-    assert (prof.row_count, prof.column_count, prof.max_name_length) == (2, 3, 1)
+    assert [tuple(r) for r in bound.collect()] == [(1, "x"), (None, None)]
 
 
 def test_scan_text_property_keeps_commas(spark, tmp_path):
