@@ -10,9 +10,10 @@ with the tokens on its left and on its right.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -119,15 +120,12 @@ class TextEncoder:
             ids = self._encode_long(w)
             yield w, ids, [self.full.id_to_token(i) for i in ids]
 
-    def _missing(self, words: Iterable[str], known: dict) -> set[str]:
-        """The stretches not remembered yet; all of them if there is no room for those."""
-        wanted = set(words)
-        new = wanted.difference(known)
-        if len(known) + len(new) > self.cached_words:
-            for memory in (self.ids, self.decoded, self.sizes):
-                memory.clear()
-            return wanted
-        return new
+    def _forget(self, new: set[str], *memories: dict) -> None:
+        """Drop as many of the latest stretches as there are too many. Frequent ones were met
+        early, so they stay."""
+        for memory in memories:
+            for w in itertools.islice(new, max(0, len(memory) - self.cached_words)):
+                del memory[w]
 
     def _encode_long(self, word: str) -> list[int]:
         if any(a in word for a in self.added):
@@ -136,14 +134,18 @@ class TextEncoder:
 
     def count(self, words: list[str]) -> np.ndarray:
         """Number of tokens of each stretch."""
-        for w, ids, _ in self._encoded(self._missing(words, self.sizes)):
+        new = set(words).difference(self.sizes)
+        for w, ids, _ in self._encoded(new):
             self.sizes[w] = len(ids)
-        return np.fromiter(map(self.sizes.__getitem__, words), np.int64, len(words))
+        counts = np.fromiter(map(self.sizes.__getitem__, words), np.int64, len(words))
+        self._forget(new, self.sizes)
+        return counts
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """Ids of each text as little-endian unsigned 32-bit integers, and its decoding."""
         words = [self.stretches(t) for t in texts]
-        for w, ids, tokens in self._encoded(self._missing((w for ws in words for w in ws), self.ids)):
+        new = set().union(*words).difference(self.ids)
+        for w, ids, tokens in self._encoded(new):
             self.ids[w] = np.array(ids, "<u4").tobytes()
             self.decoded[w] = " ".join(tokens)
         ids = [b"".join(map(self.ids.__getitem__, ws)) for ws in words]
@@ -153,6 +155,7 @@ class TextEncoder:
             decoded = self.full.decode_batch(
                 [np.frombuffer(i, "<u4").tolist() for i in ids], skip_special_tokens=False
             )
+        self._forget(new, self.ids, self.decoded)
         return ids, decoded
 
 
