@@ -5,12 +5,16 @@ both, however often. A bounded sample of labelled texts serves as Nyström landm
 kernel between any text and the landmarks gives its coordinates, on which one ridge
 regression per language, that one against the rest, is fitted. Texts are scored by products
 of whole batches with the landmark matrix.
+
+A text in none of the learned languages still scores something. What such texts score is
+learned by leaving out one language at a time, for texts of each length.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +30,14 @@ LANDMARKS = 192
 RIDGE = 1e-3
 ROWS_AT_ONCE = 128
 UNKNOWN = "und"
-#: Texts whose best language scores below this are taken for none of the learned ones.
+#: Texts whose best language scores below this are taken for none of the learned ones, where
+#: there are too few labelled texts to learn a level.
 LEAST_SCORE = 0.1
+#: Shares of sampled texts that score below a level: at most so many in a learned language,
+#: and at most so many in others.
+KNOWN_LOST = 0.001
+OTHERS_REJECTED = 0.95
+LEAST_EXAMPLES = 50
 
 SYMBOLS = 64
 GRAMS = SYMBOLS + SYMBOLS**2 + SYMBOLS**3
@@ -58,6 +68,16 @@ def gram_numbers(text: str) -> np.ndarray:
     return np.concatenate([one, two + SYMBOLS, three + (SYMBOLS + SYMBOLS**2)])
 
 
+def distinct_runs(text: str) -> np.ndarray:
+    """Distinct run numbers in the order in which they begin, so that the first of them are
+    those of a shorter text."""
+    grams = gram_numbers(text)
+    size = (len(grams) + 3) // 3
+    starts = np.concatenate([np.arange(size - k) for k in range(3) if size > k])
+    found, first = np.unique(grams[np.argsort(starts, kind="stable")], return_index=True)
+    return found[np.argsort(first)]
+
+
 @dataclass
 class LanguageModel:
     """``columns`` maps run numbers to columns of ``landmarks``; 0 collects all others."""
@@ -67,15 +87,18 @@ class LanguageModel:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def present(self, texts: list[str]) -> np.ndarray:
-        rows = np.zeros((len(texts), self.landmarks.shape[1]), np.float32)
-        for row, text in zip(rows, texts):
-            row[self.columns[gram_numbers(text)]] = 1
+    def present(self, runs: Iterable[np.ndarray], size: int) -> np.ndarray:
+        rows = np.zeros((size, self.landmarks.shape[1]), np.float32)
+        for row, grams in zip(rows, runs):
+            row[self.columns[grams]] = 1
         rows[:, 0] = 0
         return rows / np.maximum(np.sqrt(rows.sum(1, keepdims=True)), 1)
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return (self.present(texts) @ self.landmarks.T) @ self.weights
+        return self.score_runs(map(gram_numbers, texts), len(texts))
+
+    def score_runs(self, runs: Iterable[np.ndarray], size: int) -> np.ndarray:
+        return (self.present(runs, size) @ self.landmarks.T) @ self.weights
 
 
 def fit(samples: list[tuple[str, np.ndarray]], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
@@ -102,11 +125,46 @@ def fit(samples: list[tuple[str, np.ndarray]], landmarks: int = LANDMARKS, ridge
     return LanguageModel(languages, columns, marks, (whiten @ weights).astype(np.float32))
 
 
+def rejection_levels(samples: list[tuple[str, np.ndarray]]) -> list[float]:
+    """Least score of a text in a learned language, by the bit length of its number of
+    distinct runs.
+
+    Each language in turn is left out, as is every fourth text of the others. The scores of
+    both, cut to each length, show what texts in other and in learned languages get. With fewer
+    than three languages, none can be left out, and ``LEAST_SCORE`` holds for all lengths."""
+    longest = GRAMS.bit_length()
+    known, others = ([[] for _ in range(longest + 1)] for _ in range(2))
+    languages = sorted({lang for lang, _ in samples})
+    for left_out in languages if len(languages) > 2 else ():
+        rest = [s for s in samples if s[0] != left_out]
+        model = fit([s for k, s in enumerate(rest) if k % 4])
+        for scores, texts in ((known, rest[::4]), (others, [s for s in samples if s[0] == left_out])):
+            for bits in range(1, longest + 1):
+                # From the shortest to the longest text of this bit length, evenly.
+                sizes = [(1 << bits - 1) + (k * 5 % 8 << bits - 1) // 8 for k in range(len(texts))]
+                cut = [runs[:size] for (_, runs), size in zip(texts, sizes) if len(runs) >= size]
+                if cut:
+                    scores[bits].extend(model.score_runs(cut, len(cut)).max(1).tolist())
+    levels = [LEAST_SCORE]
+    for mine, foreign in zip(known[1:], others[1:]):
+        enough = min(len(mine), len(foreign)) >= LEAST_EXAMPLES
+        level = min(np.quantile(mine, KNOWN_LOST), np.quantile(foreign, OTHERS_REJECTED)) if enough else levels[-1]
+        levels.append(float(level))
+    return levels
+
+
 def learn_languages(
     docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = SAMPLE_PER_LANGUAGE
 ) -> LanguageModel:
-    """Fit on at most ``per_language`` rows of ``docs`` for each label, spread by a hash of
-    their ids. Rows without a label or a letter are not used."""
+    """Fit on a sample of ``docs``, as :func:`labelled_runs` takes it."""
+    return fit(labelled_runs(docs, id_col, text_col, lang_col, per_language))
+
+
+def labelled_runs(
+    docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = SAMPLE_PER_LANGUAGE
+) -> list[tuple[str, np.ndarray]]:
+    """Language and distinct runs of at most ``per_language`` rows of ``docs`` for each label,
+    spread by a hash of their ids. Rows without a label or a letter are not used."""
     spread = F.xxhash64(id_col)
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     chosen = (
@@ -119,7 +177,7 @@ def learn_languages(
 
     def task():
         def step(columns):
-            grams = [np.unique(gram_numbers(t)).tolist() if LETTER.search(t) else [] for t in columns[1]]
+            grams = [distinct_runs(t).tolist() if LETTER.search(t) else [] for t in columns[1]]
             return {"lang": columns[0], "grams": grams, "id": columns[2]}
 
         return step
@@ -127,7 +185,7 @@ def learn_languages(
     kind = docs.schema[id_col].dataType.simpleString()
     found = map_columns(rows, f"lang string, grams array<int>, id {kind}", task).collect()
     found.sort(key=lambda r: (hash_order(r.id), r.lang))
-    return fit([(r.lang, np.array(r.grams)) for r in found if r.grams])
+    return [(r.lang, np.array(r.grams)) for r in found if r.grams]
 
 
 def hash_order(value: object) -> int:
@@ -176,8 +234,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without those whose text is in none of the languages that its labels teach."""
-    model = learn_languages(docs.where(~held_out(id_col)), id_col, text_col, lang_col)
-    found = predict_languages(docs, model, id_col, text_col)
-    rejected = materialize(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE)).select(id_col))
+    """``docs`` without those whose text is in none of the languages that its labels teach.
+    Texts too short to tell stay."""
+    samples = labelled_runs(docs.where(~held_out(id_col)), id_col, text_col, lang_col)
+    shared = docs.sparkSession.sparkContext.broadcast((fit(samples), rejection_levels(samples)))
+
+    def task():
+        model, levels = shared.value
+        seen = np.zeros(GRAMS, bool)
+
+        def runs(texts, least):
+            for text in texts:
+                grams = gram_numbers(text)
+                seen[grams] = True
+                least.append(levels[int(np.count_nonzero(seen)).bit_length()])
+                seen[grams] = False
+                yield grams
+
+        def step(columns):
+            ids, texts = columns
+            foreign = np.array([not (model.languages and t and LETTER.search(t)) for t in texts])
+            rows = np.flatnonzero(~foreign)
+            if len(rows):
+                least: list[float] = []
+                scores = model.score_runs(runs([texts[k] for k in rows], least), len(rows)).max(1)
+                foreign[rows] = scores < np.array(least)
+            return {id_col: ids, "foreign": foreign}
+
+        return step
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    found = map_columns(docs.select(id_col, text_col), f"`{id_col}` {kind}, foreign boolean", task, ROWS_AT_ONCE)
+    rejected = materialize(found.where("foreign").select(id_col))
     return docs.join(rejected.distinct(), id_col, "left_anti")

@@ -42,3 +42,18 @@ def test_odd_texts_have_a_defined_answer(spark):
     assert {r.lang_pred for r in predict_languages(docs, none).collect()} == {"und"}
     kept = keep_known_languages(docs)
     assert kept.columns == docs.columns and {1, 2, 7, 9} <= {r.doc_id for r in kept.collect()}
+
+
+def test_text_in_a_language_without_labels_goes_and_short_text_stays(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    docs = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang"))).where("length(text) > 300")
+    first_words = F.substring_index("text", " ", 2).alias("text")
+    short = docs.where("lang is not null").select(F.concat(F.lit("short "), "doc_id").alias("doc_id"), first_words, F.lit(None).alias("lang"))
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("string")).union(short).where("text rlike '[a-z]{2}'")
+    kept = {r.doc_id for r in keep_known_languages(rows).collect()}
+    groups = {"short": [], "known": [], "foreign": []}
+    for r in rows.collect():
+        groups["short" if r.doc_id.startswith("short") else "known" if r.lang else "foreign"].append(r.doc_id in kept)
+    assert len(groups["foreign"]) > 80
+    assert np.mean(groups["foreign"]) < 0.15
+    assert np.mean(groups["known"]) > 0.99 and np.mean(groups["short"]) > 0.99
