@@ -1,10 +1,10 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
-A page is read as blocks of text. For each block, its elements and their names say, or a
-classifier estimates, what it costs to keep or to drop it; blocks next to each other and
-blocks of the same element cost something if they part. The cheapest labelling is a minimum
-cut between content and boilerplate. The classifier learns from blocks whose elements name
-their role, on a bounded sample of pages, and serves the blocks of pages that name none.
+A page is read as blocks of text. For each block, the names of its elements and a classifier
+say what it costs to keep or to drop it; blocks next to each other and blocks of the same
+element cost something if they part. The cheapest labelling is a minimum cut between content
+and boilerplate. Each of these costs is bounded, so that the others together can overrule it.
+The classifier learns from blocks whose elements name their role, on a bounded sample of pages.
 """
 
 from __future__ import annotations
@@ -24,9 +24,18 @@ from arearank.llm.min_cut import cheapest_labels
 SAMPLE_PAGES = 256
 
 #: Elements whose text is not part of the page's text at all.
-SILENT = frozenset("head script style noscript template svg math iframe object canvas textarea select button".split())
+SILENT = frozenset(
+    "head script style noscript template svg iframe object canvas textarea select button annotation"
+    " annotation-xml".split()
+)
+#: Formulas; an annotation repeats one in another notation.
+MATH = frozenset(
+    "math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom"
+    " mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none"
+    " semantics".split()
+)
 #: Elements within a block; all others end the block around them.
-INLINE = frozenset(
+INLINE = MATH | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
@@ -38,6 +47,8 @@ ENDS_PARAGRAPH = frozenset(
 )
 CONTENT = frozenset(["article", "main"])
 BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
+#: Elements that never hold a page's main text, not even in an article of their own.
+APART = frozenset("nav footer aside menu dialog".split())
 #: Words in class, id and role that name the role of an element.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -48,18 +59,21 @@ BOILERPLATE_WORDS = frozenset(
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Costs in hundredths of a natural logarithm.
-NAMED = 2000
+NAMED = 650
+CLASSIFIED = 600
 NEXT_TO = 40
 SAME_ELEMENT = 60
 
 
 @dataclass
 class Block:
-    """``role`` is True for named content, False for named boilerplate, else None."""
+    """``role`` is True for named content, False for named boilerplate, else None; ``named`` is
+    the innermost element that names it."""
 
     element: int
     tag: str
     role: bool | None
+    named: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -79,29 +93,29 @@ class BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, role, and whether their text is silent.
-        self.open: list[tuple[str, bool | None, bool]] = []
+        #: Open elements: tag, role, whether their text is silent, and which element names the role.
+        self.open: list[tuple[str, bool | None, bool, int]] = []
         self.elements = 0
         self.parents = [0]
         self.links = 0
         self.blocks: list[Block] = []
         self.current: Block | None = None
 
-    def _role(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
-        outer = self.open[-1][1] if self.open else None
-        if outer is False:
-            return False
+    def _named_role(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+        """The role that the element itself names, if any."""
         names = {
             w.lower() for k, v in attrs if k in ("class", "id", "role") for w in NAME.findall(v or "")
         }
-        if tag not in ("html", "body", *CONTENT) and names & BOILERPLATE_WORDS or tag == "article" and names & {"comment", "comments"}:
+        if tag in CONTENT:
+            apart = any(t in APART for t, *_ in self.open)
+            return not (apart or tag == "article" and names & {"comment", "comments"})
+        if tag not in ("html", "body") and names & BOILERPLATE_WORDS:
             return False
-        if tag in BOILERPLATE and not (tag == "header" and outer):
-            return False
-        return True if tag in CONTENT else outer
+        in_content = bool(self.open and self.open[-1][1])
+        return False if tag in BOILERPLATE and not (tag == "header" and in_content) else None
 
     def handle_starttag(self, tag, attrs):
-        if tag in ENDS_PARAGRAPH and any(t == "p" for t, _, _ in self.open):
+        if tag in ENDS_PARAGRAPH and any(t == "p" for t, *_ in self.open):
             self._close("p")
         if tag == "br" and self.current:
             self.current.parts.append(" ")
@@ -110,18 +124,23 @@ class BlockReader(HTMLParser):
         if tag in VOID:
             return
         silent = tag in SILENT or bool(self.open and self.open[-1][2])
-        self.open.append((tag, self._role(tag, attrs), silent))
         self.elements += 1
+        role, named = self._named_role(tag, attrs), self.elements
+        if role is None and self.open:
+            _, role, _, named = self.open[-1]
+        self.open.append((tag, role, silent, named))
         self.parents.append(self.elements)
         self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in MATH:
+            self._close(tag)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.current = None
-        if any(t == tag for t, _, _ in self.open):
+        if any(t == tag for t, *_ in self.open):
             self._close(tag)
 
     def _close(self, tag: str) -> None:
@@ -135,13 +154,13 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data):
-        tag, role, silent = self.open[-1] if self.open else ("", None, False)
+        _, role, silent, named = self.open[-1] if self.open else ("", None, False, 0)
         if silent:
             return
         if self.current is None or self.current.role != role:
             depth = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] not in INLINE), -1)
             name = self.open[depth][0] if depth >= 0 else ""
-            self.current = Block(self.parents[max(depth, 0)], name, role)
+            self.current = Block(self.parents[max(depth, 0)], name, role, named)
             self.blocks.append(self.current)
         self.current.parts.append(data)
         if self.links:
@@ -159,12 +178,21 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def label_blocks(blocks: list[Block], weights: dict[str, float]) -> list[bool]:
-    """Which blocks are content; ``weights`` are the features' log-odds for it."""
+    """Which blocks are content; ``weights`` are the features' log-odds for it.
+
+    On a page without named content, an element named as boilerplate may be what holds the
+    main text. The more of the page's text it holds, the less its name counts."""
+    held: Counter[int] = Counter()
+    if not any(b.role for b in blocks):
+        for block in blocks:
+            held[block.named] += len(block.text)
+    total = max(sum(held.values()), 1)
     keep, drop = [], []
     for block in blocks:
-        odds = NAMED if block.role else -NAMED if block.role is False else round(
-            100 * sum(weights.get(f, 0.0) for f in block.features())
-        )
+        odds = round(100 * sum(weights.get(f, 0.0) for f in block.features()))
+        odds = max(-CLASSIFIED, min(CLASSIFIED, odds))
+        if block.role is not None:
+            odds += NAMED if block.role else -NAMED * (total - held[block.named]) // total
         keep.append(max(-odds, 0))
         drop.append(max(odds, 0))
     links = [(k, k + 1, NEXT_TO) for k in range(len(blocks) - 1)]

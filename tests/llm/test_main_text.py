@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from itertools import product
 
-from arearank.llm.main_text import extract_main_text, learn_weights
+import pytest
+
+from arearank.llm.main_text import extract_main_text, label_blocks, learn_weights, read_blocks
 from arearank.llm.min_cut import cheapest_labels
 
 PAGE = """<!DOCTYPE html><html><head><title>Title</title><style>p{margin:0}</style>
@@ -47,3 +49,31 @@ def test_pages(spark):
     assert got[21] == "\n".join("a" * 4000)
     none = df.limit(0)
     assert extract_main_text(none, learn_weights(none, "page_id", "html")).collect() == []
+
+
+WEIGHTS = {"tag p": 5.0, "tag li": -5.0, "tag footer": -5.0, "linked 4": -5.0, "size 9": 5.0}
+LONG = "It is a long sentence. " * 12
+BODY = f"<nav><ul><li><a href=x>Home</a></ul></nav>%s<p>{LONG}<p>Short.<p>{LONG}%s<footer>Me</footer>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form>{BODY % ('', '')}</form>",
+        f"<div class='has-sidebar'>{BODY % ('', '')}</div>",
+        f"<form>{BODY % ('<article>', '</article>')}</form>",
+        f"<div class='has-sidebar'>{BODY % ('<main>', '</main>')}</div>",
+        BODY % ("<article>", "</article><aside><article><p>Another story.</article></aside>"),
+        BODY % ("<article>", f"<p class='notice'>{LONG}</p><p>Short.</article>"),
+    ],
+)
+def test_a_name_alone_does_not_drop_the_main_text(page):
+    blocks = read_blocks(page)
+    kept = [b.text for b, label in zip(blocks, label_blocks(blocks, WEIGHTS)) if label]
+    end = [LONG.strip(), "Short."] if "notice" in page else []
+    assert kept == [LONG.strip(), "Short.", LONG.strip(), *end]
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mspace/><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert [b.text for b in read_blocks(f"<article><p>So {formula} holds.")] == ["So x=2 holds."]
