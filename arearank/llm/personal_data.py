@@ -2,9 +2,9 @@
 
 E-mail and network addresses, card and phone numbers have forms of their own. They seed a
 search for identifiers without one: the words that stand before seeds become patterns, and
-each pattern is trusted as far as what follows it is known. Trust spreads over the graph of
-patterns and identifiers for a few rounds; identifiers that follow a trusted pattern count
-as personal data too.
+a pattern is trusted if enough of what follows it is known. Identifiers that follow a trusted
+pattern count as personal data too, and as known where they follow other patterns, so trust
+spreads over the graph of patterns and identifiers until it reaches no further pattern.
 """
 
 from __future__ import annotations
@@ -30,11 +30,16 @@ ANY = re.compile("[0-9@]")
 #: What may be an identifier: at least so many digits in one unbroken token.
 LEAST_DIGITS = 5
 TOKEN = re.compile(r"\S+")
-BEFORE = re.compile(r"([^\W\d_]+)\W+([^\W\d_]+)[^\w\n]*$")
+BEFORE = re.compile(r"([^\W\d_]+)\W+([^\W\d_]+)\W*$")
+#: A single word is a label if a sign of its own parts it from the value, or if it begins the line.
+LABEL = re.compile(r"(?<!\w)([^\W\d_]+)[^\w:=#]*[:=#]\W*$")
+FIRST = re.compile(r"\W*([^\W\d_]+)\W*$")
 CONTEXT_CHARS = 80
-ROUNDS = 3
-LEAST_TRUST = 0.8
+#: What a trusted pattern has at least, in distinct values: seeds, known values, and known
+#: values among all. The share keeps out words that stand before numbers of any kind.
 LEAST_SEEDS = 3
+LEAST_KNOWN = 4
+LEAST_SHARE = 0.25
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -78,8 +83,19 @@ def known_data(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _patterns(text: str, end: int) -> list[str]:
+    least = max(0, end - CONTEXT_CHARS)
+    line = text.rfind("\n", least, end) + 1
+    before = text[max(line, least) : end]
+    words = BEFORE.search(before)
+    label = LABEL.search(before) or (FIRST.match(before) if line or not least else None)
+    found = [f"{words[1]} {words[2]}".lower()] if words else []
+    return [*found, f"{label[1]}:".lower()] if label else found
+
+
 def _mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Seeds and possible identifiers with the two words before them."""
+    """Seeds and possible identifiers, once for each pattern before them on their line: the
+    last two words, and the last one if it is a label."""
     places = [(start, end, True) for _, start, end in known]
     taken, after = sorted(places), 0
     for m in TOKEN.finditer(text) if ANY.search(text) else ():
@@ -93,33 +109,32 @@ def _mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
             places.append((start, start + len(token), False))
     out = []
     for start, end, seed in places:
-        words = BEFORE.search(text[max(0, start - CONTEXT_CHARS) : start])
-        if words:
-            pattern = f"{words[1]} {words[2]}".lower()
+        for pattern in _patterns(text, start):
             out.append({"start": start, "end": end, "pattern": pattern, "value": text[start:end], "seed": seed})
     return out
 
 
-def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def trusted_patterns(mentions: DataFrame) -> DataFrame:
     """Patterns to rely on, from rows of ``pattern``, ``value`` and ``seed``.
 
-    A value's trust is 1 for seeds, else the chance that at least one of its patterns is
-    right; a pattern's trust is the mean of its distinct values, with one unknown more."""
-    links = materialize(mentions.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
-    values = links.groupBy("value").agg(F.max("seed").cast("double").alias("trust"))
-    for _ in range(rounds):
-        patterns = materialize(
-            links.join(values, "value")
-            .groupBy("pattern")
-            .agg((F.sum("trust") / (F.count("*") + 1)).alias("trust"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-        )
-        wrong = F.exp(F.sum(F.log1p(-F.col("trust"))))
-        values = (
-            links.join(patterns.select("pattern", "trust"), "pattern")
-            .groupBy("value")
-            .agg(F.when(F.max("seed"), 1.0).otherwise(1 - wrong).alias("trust"))
-        )
-    return patterns.where((F.col("trust") >= LEAST_TRUST) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
+    Seeds are known from the start, and so is every value of a pattern once it is trusted. As
+    known values never become unknown, the search ends, with the same patterns in any order."""
+    links = materialize(mentions.groupBy("pattern", "value").agg(F.max("seed").alias("known")))
+    n_known = F.sum(F.col("known").cast("long"))
+    seeded = links.groupBy("pattern").agg(n_known.alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
+    links = materialize(links.join(seeded.select("pattern"), "pattern"))
+    before = 0
+    while True:
+        rated = links.groupBy("pattern").agg(n_known.alias("known"), F.count("*").alias("values"))
+        enough = (F.col("known") >= LEAST_KNOWN) & (F.col("known") >= LEAST_SHARE * F.col("values"))
+        trusted = materialize(rated.where(enough).select("pattern"))
+        now = trusted.count()
+        if now == before:
+            return trusted
+        before = now
+        reached = links.join(trusted, "pattern").select("value").distinct().withColumn("reached", F.lit(True))
+        known = F.col("known") | F.coalesce("reached", F.lit(False))
+        links = materialize(links.join(reached, "value", "left").select("pattern", "value", known.alias("known")))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

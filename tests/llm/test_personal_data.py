@@ -51,5 +51,18 @@ def test_context_finds_identifiers_without_a_known_form(spark):
     assert got[12].known[0].kind == 3 and got[102].known == [] == got[103].known
 
 
+def test_labels_are_found_on_their_own_line(spark):
+    names = ["".join(chr(97 + int(c)) for c in f"{k:03}") for k in range(200)]
+    rows = [f"Anna {names[k]}\nAccount: +1 (0{k}) 555-77{k}" for k in range(10, 30)]
+    others = [f"{names[k]} 7\nAccount: AB-99{k:03}-7" for k in range(50)]
+    linked = [f"Write to {names[k]} with member id {x}" for k, x in enumerate(["+1 555 123 4561", "+1 555 123 4562", "+1 555 123 4563"])]
+    linked += [f"Our member id AB-99{k:03}-7" for k in range(10)] + [f"Her member id CD-55{k:03}" for k in range(12)]
+    plain = [f"{names[k]}\nOrder: +1 555 888 {k:04}" for k in range(5)] + [f"{names[k]}\nOrder: 77{k:05}" for k in range(100)]
+    texts = rows + others + linked + plain
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r.doc_id][s.start : s.end] for r in find_personal_data(docs).collect() for s in r.found}
+    assert found == {f"AB-99{k:03}-7" for k in range(50)} | {f"CD-55{k:03}" for k in range(12)}
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
