@@ -1,48 +1,60 @@
 """Nearest-centroid assignment of points by planar distance in degrees.
 
-Centroids lie in a tree of square cells. Every distinct point walks down the tree: at each
-level it keeps the cells that may hold its nearest centroid, judged by the box around the
-centroids of each cell, and goes on to their children. Each step is an equi-join on cell
-keys, so neither the centroids nor the points have to fit anywhere, and a point far from all
-centroids keeps as few cells as one among them.
+Centroids lie in small square cells, and those in wide ones. A point keeps the wide cells, and
+then the small ones inside them, that may hold its nearest centroid, judged by the box around
+the centroids of each cell. The wide cells are few whatever the data and travel with every
+point; the small ones and the centroids are reached by equi-joins on cell keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arearank.functions.geo import squared_distance
 
-#: Cell widths in degrees, each a multiple of the next and exact in binary.
-CELL_WIDTHS = (64.0, 4.0, 0.25, 0.015625)
-#: Cell numbers at the widest level; what lies beyond counts to the cells at the edge.
-TOP_COLUMNS = (-3, 2)
-TOP_ROWS = (-2, 1)
+#: Cell widths in degrees, exact in binary: at most 4,096 small cells in a wide one.
+WIDE, SMALL = 4.0, 0.0625
+#: Wide cells are numbered within these limits; what lies beyond counts to the cells at the edge.
+MOST_COLUMNS, MOST_ROWS = 45, 23
 
 
-def _cell(level: int) -> tuple[Column, Column]:
-    """Column and row number of the cell that a centroid lies in."""
-    if level:
-        return F.floor(F.col("_cx") / CELL_WIDTHS[level]), F.floor(F.col("_cy") / CELL_WIDTHS[level])
-    x, y = F.floor(F.col("_cx") / CELL_WIDTHS[0]), F.floor(F.col("_cy") / CELL_WIDTHS[0])
-    return (
-        F.greatest(F.least(x, F.lit(TOP_COLUMNS[1])), F.lit(TOP_COLUMNS[0])),
-        F.greatest(F.least(y, F.lit(TOP_ROWS[1])), F.lit(TOP_ROWS[0])),
+def _wide_cell() -> Column:
+    """The wide cell that a centroid lies in."""
+
+    def held(x: str, most: int) -> Column:
+        return F.greatest(F.least(F.floor(F.col(x) / WIDE), F.lit(most)), F.lit(-most))
+
+    return F.struct(held("_cx", MOST_COLUMNS).alias("x"), held("_cy", MOST_ROWS).alias("y"))
+
+
+def _boxes(cents: DataFrame, cell: str, *inside: str) -> DataFrame:
+    """For each value of ``inside``, the array ``_cells`` of cells with the box of their centroids."""
+    boxes = cents.groupBy(cell, *inside).agg(
+        F.min("_cx").alias("x0"), F.max("_cx").alias("x1"), F.min("_cy").alias("y0"), F.max("_cy").alias("y1")
     )
+    box = F.struct(F.col(cell).alias("cell"), "x0", "x1", "y0", "y1")
+    return boxes.groupBy(*inside).agg(F.collect_list(box).alias("_cells"))
 
 
-def _keep_near(cells: DataFrame) -> DataFrame:
-    """Drop the cells whose box is farther from the point than all of another's is."""
+def _near(cells: Column) -> Column:
+    """The cells whose box is not farther from the point than all of another's is."""
     x, y = F.col("_px"), F.col("_py")
-    gap_x = F.greatest(F.col("_x0") - x, x - F.col("_x1"), F.lit(0.0))
-    gap_y = F.greatest(F.col("_y0") - y, y - F.col("_y1"), F.lit(0.0))
-    far_x = F.greatest(F.abs(x - F.col("_x0")), F.abs(x - F.col("_x1")))
-    far_y = F.greatest(F.abs(y - F.col("_y0")), F.abs(y - F.col("_y1")))
-    reach = F.min(far_x * far_x + far_y * far_y).over(Window.partitionBy("_px", "_py"))
-    near = cells.withColumns({"_gap": gap_x * gap_x + gap_y * gap_y, "_reach": reach})
-    # The margin is for rounding: an equally near cell must stay.
-    return near.where(F.col("_gap") <= F.col("_reach") * (1 + 1e-9)).select("_px", "_py", "_gx", "_gy")
+
+    def far(c: Column) -> Column:
+        dx = F.greatest(F.abs(x - c["x0"]), F.abs(x - c["x1"]))
+        dy = F.greatest(F.abs(y - c["y0"]), F.abs(y - c["y1"]))
+        return dx * dx + dy * dy
+
+    def gap(c: Column) -> Column:
+        dx = F.greatest(c["x0"] - x, x - c["x1"], F.lit(0.0))
+        dy = F.greatest(c["y0"] - y, y - c["y1"], F.lit(0.0))
+        return dx * dx + dy * dy
+
+    # One array element binds the least reach, so it is found once. The margin is for rounding.
+    reach = F.array(F.array_min(F.transform(cells, far)) * (1 + 1e-9))
+    near = F.transform(reach, lambda r: F.filter(cells, lambda c: gap(c) <= r))
+    return F.transform(F.flatten(near), lambda c: c["cell"])
 
 
 def nearest_centroid(
@@ -52,27 +64,26 @@ def nearest_centroid(
     to (``lon``, ``lat``); ties go to the smaller name. Points with a null coordinate
     get nulls, as do all points if there is no centroid. ``centroids`` needs name, longitude
     and latitude; rows with a null in one of them are ignored."""
-    cents = centroids.select(
-        F.col("name").alias("_cn"), F.col("longitude").alias("_cx"), F.col("latitude").alias("_cy")
-    ).where(F.col("_cx").isNotNull() & F.col("_cy").isNotNull() & F.col("_cn").isNotNull())
+    cents = (
+        centroids.select(
+            F.col("name").alias("_cn"), F.col("longitude").alias("_cx"), F.col("latitude").alias("_cy")
+        )
+        .dropna()
+        .withColumns(
+            {"_wide": _wide_cell(), "_small": F.struct(F.floor(F.col("_cx") / SMALL).alias("x"), F.floor(F.col("_cy") / SMALL).alias("y"))}
+        )
+    )
     keyed = points.withColumns({"_px": F.col(lon).cast("double"), "_py": F.col(lat).cast("double")})
-    near = (
+    wide = _boxes(cents, "_wide").scalar()
+    best = (
         keyed.select("_px", "_py")
-        .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+        .dropna()
         .distinct()
-        .withColumn("_gx", F.explode(F.sequence(*map(F.lit, TOP_COLUMNS))))
-        .withColumn("_gy", F.explode(F.sequence(*map(F.lit, TOP_ROWS))))
-    )
-    for level in range(len(CELL_WIDTHS)):
-        own, parent = _cell(level), _cell(max(level - 1, 0))
-        cells = cents.groupBy(
-            own[0].alias("_ox"), own[1].alias("_oy"), parent[0].alias("_gx"), parent[1].alias("_gy")
-        ).agg(F.min("_cx").alias("_x0"), F.max("_cx").alias("_x1"), F.min("_cy").alias("_y0"), F.max("_cy").alias("_y1"))
-        found = near.join(cells, ["_gx", "_gy"]).drop("_gx", "_gy")
-        near = _keep_near(found.withColumnsRenamed({"_ox": "_gx", "_oy": "_gy"}))
-    last = _cell(len(CELL_WIDTHS) - 1)
-    best = (
-        near.join(cents.withColumns({"_gx": last[0], "_gy": last[1]}), ["_gx", "_gy"])
+        .withColumn("_cells", wide)
+        .select("_px", "_py", F.explode(_near(F.col("_cells"))).alias("_wide"))
+        .join(_boxes(cents, "_small", "_wide"), "_wide")
+        .select("_px", "_py", "_wide", F.explode(_near(F.col("_cells"))).alias("_small"))
+        .join(cents, ["_wide", "_small"])
         .groupBy("_px", "_py")
         .agg(
             F.min(

@@ -120,11 +120,12 @@ def crime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offense_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, precinct group and year: does the TOTAL line equal its detail lines' sum?"""
+    """Per file, precinct group and year: do the TOTAL lines add up to the detail lines? A group
+    has several where the report omits the precinct at the start of the next one."""
     intake = build_offense_intake(Tables(spark, data_dir).offense_lines)
     checked = intake.groupBy("source_file", "pct", "year").agg(
         F.max("is_total").alias("_has_total"),
-        F.min_by("offense_count", F.when(F.col("is_total"), F.col("line_no"))).alias("total_count"),
+        F.sum(F.when(F.col("is_total"), F.col("offense_count"))).cast("bigint").alias("total_count"),
         F.sum(F.when(~F.col("is_total"), F.col("offense_count"))).cast("bigint").alias("detail_sum"),
     )
     same = (F.col("total_count").isNull() & F.col("detail_sum").isNull()) | (

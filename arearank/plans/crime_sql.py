@@ -70,7 +70,7 @@ CRIME_TREND_SQL = f"WITH {CRIME_TREND_CTE} SELECT * FROM crime_trend"
 OFFENSE_TOTAL_CHECK_SQL = f"""WITH {_INTAKE},
 g AS (
   SELECT source_file, pct, year, bool_or(is_total) AS has_total,
-    (arg_min(struct_pack(c := offense_count), line_no) FILTER (WHERE is_total)).c AS total_count,
+    CAST(sum(offense_count) FILTER (WHERE is_total) AS BIGINT) AS total_count,
     CAST(sum(offense_count) FILTER (WHERE NOT is_total) AS BIGINT) AS detail_sum
   FROM intake GROUP BY ALL
 )

@@ -36,14 +36,14 @@ ADDRESS_SCHEMA = "struct<address:string,city:string,state:string,zip:string>"
 
 
 def build_school_locations(rows: DataFrame) -> DataFrame:
-    """Geocoded school rows: the id from cell 9 without spaces; street, city, state,
+    """Geocoded school rows: the id from cell 9 without white space; street, city, state,
     zip, latitude and longitude from the JSON array in the last cell. Rows without an
     address are dropped; repeated rows stay."""
     location = F.from_json(F.try_element_at("cells", F.lit(-1)), "array<string>")
     address_text = F.get(location, 0)
     parsed = rows.select(
         F.col("doc_year").alias("year"),
-        F.regexp_replace(F.get("cells", 9), " ", "").alias("dbn"),
+        F.regexp_replace(F.get("cells", 9), r"\s+", "").alias("dbn"),
         address_text.alias("_address_text"),
         F.from_json(address_text, ADDRESS_SCHEMA).alias("_address"),
         F.get(location, 1).alias("_lat"),

@@ -48,7 +48,7 @@ scores AS (
 
 _LOCATIONS = f"""
 locations AS (
-  SELECT doc_year AS year, replace(cells[10], ' ', '') AS dbn,
+  SELECT doc_year AS year, regexp_replace(cells[10], '\\s+', '', 'g') AS dbn,
     regexp_replace(regexp_replace(json_extract_string(json_extract_string(cells[-1], '$[0]'), '$.address'), '\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g') AS street,
     json_extract_string(json_extract_string(cells[-1], '$[0]'), '$.city') AS city,
     json_extract_string(json_extract_string(cells[-1], '$[0]'), '$.state') AS state,
