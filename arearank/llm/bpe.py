@@ -4,7 +4,8 @@ White space always separates tokens, so a text is the concatenation of its unspl
 stretches. Stretches are encoded once per task and reused. A long stretch is encoded as a
 tree: it is halved until the pieces are short, the pieces are encoded side by side, and
 every join is repaired by encoding a growing window around it until the window agrees
-with the tokens on its left and on its right.
+with the tokens on its left and on its right. Marks combine across any cut, so a stretch is
+normalised before it is halved.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Encoding, Tokenizer, normalizers
 
 from arearank.llm.arrow import map_columns
 
@@ -27,7 +28,8 @@ LEAF_CHARS = 256
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 1000
 
-Token = tuple[int, int, int]
+#: Id, start, end, and how far into its first character's bytes the token begins.
+Token = tuple[int, int, int, int]
 
 
 def read_vocabulary(path: str) -> str:
@@ -38,8 +40,14 @@ def read_vocabulary(path: str) -> str:
     return tokenizer.to_str()
 
 
-def _tokens(encoding, offset: int) -> list[Token]:
-    return [(i, s + offset, e + offset) for i, (s, e) in zip(encoding.ids, encoding.offsets)]
+def _tokens(encoding: Encoding, offset: int) -> list[Token]:
+    out, begun, within = [], -1, 0
+    for i, (start, end), token in zip(encoding.ids, encoding.offsets, encoding.tokens):
+        if start != begun:
+            begun, within = start, 0
+        out.append((i, start + offset, end + offset, within))
+        within += len(token)  # a letter for each byte
+    return out
 
 
 def _join(text: str, left: list[Token], right: list[Token], start: int, end: int, encode: Callable) -> list[Token]:
@@ -66,7 +74,7 @@ def _join(text: str, left: list[Token], right: list[Token], start: int, end: int
 
 
 def encode_stretch(text: str, encode: Callable, leaf_chars: int = LEAF_CHARS) -> list[Token]:
-    """Tokens (id, start, end) of one long text; ``encode`` takes a list of texts."""
+    """Tokens of one long text; ``encode`` takes a list of texts."""
     leaves = 1
     while len(text) > leaves * leaf_chars:
         leaves *= 2
@@ -94,8 +102,8 @@ class TextEncoder:
         self.decoded: dict[str, str] = {}
         self.sizes: dict[str, int] = {}
 
-    def _encode_full(self, texts: list[str]):
-        return self.full.encode_batch(texts, add_special_tokens=False)
+    def _encode_plain(self, texts: list[str]) -> list[Encoding]:
+        return self.plain.encode_batch(texts, add_special_tokens=False)
 
     def stretches(self, text: str) -> list[str]:
         """The text cut at spaces and line ends. Latin-1 text is lower-cased here, as the
@@ -106,19 +114,17 @@ class TextEncoder:
                 text = low
         return text.replace("\n", " ").split(" ")
 
-    def _encoded(self, words: set[str]) -> Iterator[tuple[str, list[int], list[str]]]:
-        """Ids and token texts of each stretch."""
+    def _encoded(self, words: set[str]) -> Iterator[tuple[str, Encoding | None]]:
+        """Each stretch with its encoding, or with None if it is long."""
         long = [w for w in words if len(w) > self.leaf_chars]
         simple = [w for w in words if len(w) <= self.leaf_chars and w.islower() and w.isascii() and "<|" not in w]
         rest = list(words.difference(long, simple))
         for batch, tokenizer in ((simple, self.plain), (rest, self.full)):
             for start in range(0, len(batch), WORDS_AT_ONCE):
                 part = batch[start : start + WORDS_AT_ONCE]
-                for w, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
-                    yield w, e.ids, e.tokens
+                yield from zip(part, tokenizer.encode_batch(part, add_special_tokens=False))
         for w in long:
-            ids = self._encode_long(w)
-            yield w, ids, [self.full.id_to_token(i) for i in ids]
+            yield w, None
 
     def _forget(self, new: set[str], *memories: dict) -> None:
         """Drop as many of the latest stretches as there are too many. Frequent ones were met
@@ -128,15 +134,17 @@ class TextEncoder:
                 del memory[w]
 
     def _encode_long(self, word: str) -> list[int]:
-        if any(a in word for a in self.added):
-            return self._encode_full([word])[0].ids
-        return [t[0] for t in encode_stretch(word, self._encode_full, self.leaf_chars)]
+        text = self.full.normalizer.normalize_str(word) if self.full.normalizer else word
+        # Normalising can make up a reserved token.
+        if any(a in word or a in text for a in self.added):
+            return self.full.encode(word, add_special_tokens=False).ids
+        return [t[0] for t in encode_stretch(text, self._encode_plain, self.leaf_chars)]
 
     def count(self, words: list[str]) -> np.ndarray:
         """Number of tokens of each stretch."""
         new = set(words).difference(self.sizes)
-        for w, ids, _ in self._encoded(new):
-            self.sizes[w] = len(ids)
+        for w, encoding in self._encoded(new):
+            self.sizes[w] = len(encoding or self._encode_long(w))
         counts = np.fromiter(map(self.sizes.__getitem__, words), np.int64, len(words))
         self._forget(new, self.sizes)
         return counts
@@ -145,7 +153,9 @@ class TextEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers, and its decoding."""
         words = [self.stretches(t) for t in texts]
         new = set().union(*words).difference(self.ids)
-        for w, ids, tokens in self._encoded(new):
+        for w, encoding in self._encoded(new):
+            ids = encoding.ids if encoding else self._encode_long(w)
+            tokens = encoding.tokens if encoding else map(self.full.id_to_token, ids)
             self.ids[w] = np.array(ids, "<u4").tobytes()
             self.decoded[w] = " ".join(tokens)
         ids = [b"".join(map(self.ids.__getitem__, ws)) for ws in words]

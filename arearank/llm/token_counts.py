@@ -9,6 +9,7 @@ above them are renewed. The tree is two array columns that are stored with the d
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,23 @@ SEGMENT_CHARS = 512
 Edit = tuple[int, int, str]
 
 
-def count_segments(text: str, encoder: TextEncoder, segment_chars: int = SEGMENT_CHARS) -> tuple[list[int], list[int]]:
-    """Lengths of the segments, and the tree: node 1 is the whole text, node k has the
-    children 2k and 2k + 1, and the second half of the list are the leaves."""
-    words = encoder.stretches(text)
+def count_texts(
+    texts: list[str], encoder: TextEncoder, segment_chars: int = SEGMENT_CHARS
+) -> list[tuple[list[int], list[int]]]:
+    """For each text the lengths of its segments, and its tree: node 1 is the whole text, node k
+    has the children 2k and 2k + 1, and the second half of the list are the leaves. The words
+    of all texts are counted together, so those that they share are encoded once."""
+    words = [encoder.stretches(t) for t in texts]
+    counts = encoder.count(list(chain.from_iterable(words)))
+    ends = np.cumsum([len(w) for w in words])
+    return [_tree(w, c, segment_chars) for w, c in zip(words, np.split(counts, ends[:-1]))] if texts else []
+
+
+def _tree(words: list[str], word_counts: np.ndarray, segment_chars: int) -> tuple[list[int], list[int]]:
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     ends[-1] -= 1
     last = np.r_[np.flatnonzero(np.diff(ends // segment_chars)), len(words) - 1]
-    counts = np.cumsum(encoder.count(words))[last]
+    counts = np.cumsum(word_counts)[last]
     leaves = 1 << max(0, len(last) - 1).bit_length()
     tree = np.zeros(2 * leaves, np.int64)
     tree[leaves : leaves + len(last)] = np.diff(counts, prepend=0)
@@ -91,7 +101,7 @@ def with_token_trees(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
 
         def step(columns):
             texts = [t or "" for t in columns[1]]
-            trees = [count_segments(t, encoder) for t in texts]
+            trees = count_texts(texts, encoder)
             return {
                 id_col: columns[0], text_col: texts,
                 "segment_lengths": [t[0] for t in trees], "token_tree": [t[1] for t in trees],

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from arearank.llm.bpe import TextEncoder, read_vocabulary
-from arearank.llm.token_counts import apply_edits, count_segments, masks, recount, with_token_trees
+from arearank.llm.token_counts import apply_edits, count_texts, masks, recount, with_token_trees
 
 
 def total(text, encoder):
@@ -18,7 +18,7 @@ def test_edits_give_the_count_of_the_new_text(vocabulary_path):
     parts = ["the", "cat", " ", " ", "\n", "é", "123", "!", "don't", "ing"]
     for _ in range(400):
         text = "".join(rng.choices(parts, k=rng.randint(0, 120)))
-        lengths, tree = count_segments(text, encoder, 16)
+        lengths, tree = count_texts([text], encoder, 16)[0]
         assert sum(lengths) == len(text) and tree[1] == total(text, encoder)
         for _ in range(3):  # edits of a text that was edited before
             cuts = sorted(rng.choices(range(len(text) + 1), k=2 * rng.randint(0, 3)))
