@@ -3,7 +3,8 @@
 A page is read as blocks of text. For each block, the names of its elements and a classifier
 say what it costs to keep or to drop it; blocks next to each other and blocks of the same
 element cost something if they part. The cheapest labelling is a minimum cut between content
-and boilerplate. Each of these costs is bounded, so that the others together can overrule it.
+and boilerplate. These costs are bounded, so that the others together can overrule one, but for
+one case: if a page names its content, what it names as boilerplate always goes.
 The classifier learns from blocks whose elements name their role, on a bounded sample of pages.
 """
 
@@ -57,9 +58,12 @@ BOILERPLATE_WORDS = frozenset(
     " subscribe toolbar widget".split()
 )
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that begin so, like "has-sidebar", tell what an element holds, not what it is.
+LAYOUT = frozenset("has with no without".split())
 
 #: Costs in hundredths of a natural logarithm.
 NAMED = 650
+EXCLUDED = 1_000_000
 CLASSIFIED = 600
 NEXT_TO = 40
 SAME_ELEMENT = 60
@@ -93,8 +97,10 @@ class BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, role, whether their text is silent, and which element names the role.
-        self.open: list[tuple[str, bool | None, bool, int]] = []
+        #: Open elements: tag, role, whether their text is silent, which element names the role,
+        #: and the place in this list of the innermost one that is no inline element.
+        self.open: list[tuple[str, bool | None, bool, int, int]] = []
+        self.tags: Counter[str] = Counter()
         self.elements = 0
         self.parents = [0]
         self.links = 0
@@ -103,19 +109,23 @@ class BlockReader(HTMLParser):
 
     def _named_role(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
         """The role that the element itself names, if any."""
-        names = {
-            w.lower() for k, v in attrs if k in ("class", "id", "role") for w in NAME.findall(v or "")
-        }
+        names: set[str] = set()
+        for name in (n for k, v in attrs if k in ("class", "id", "role") for n in (v or "").split()):
+            words = [w.lower() for w in NAME.findall(name)]
+            if not (words and words[0] in LAYOUT):
+                names.update(words)
         if tag in CONTENT:
-            apart = any(t in APART for t, *_ in self.open)
+            apart = any(self.tags[t] for t in APART)
             return not (apart or tag == "article" and names & {"comment", "comments"})
+        in_content = bool(self.open and self.open[-1][1])
+        if in_content:
+            names.discard("header")
         if tag not in ("html", "body") and names & BOILERPLATE_WORDS:
             return False
-        in_content = bool(self.open and self.open[-1][1])
         return False if tag in BOILERPLATE and not (tag == "header" and in_content) else None
 
     def handle_starttag(self, tag, attrs):
-        if tag in ENDS_PARAGRAPH and any(t == "p" for t, *_ in self.open):
+        if tag in ENDS_PARAGRAPH and self.tags["p"]:
             self._close("p")
         if tag == "br" and self.current:
             self.current.parts.append(" ")
@@ -127,8 +137,10 @@ class BlockReader(HTMLParser):
         self.elements += 1
         role, named = self._named_role(tag, attrs), self.elements
         if role is None and self.open:
-            _, role, _, named = self.open[-1]
-        self.open.append((tag, role, silent, named))
+            _, role, _, named, _ = self.open[-1]
+        block = len(self.open) if tag not in INLINE else self.open[-1][4] if self.open else -1
+        self.open.append((tag, role, silent, named, block))
+        self.tags[tag] += 1
         self.parents.append(self.elements)
         self.links += tag == "a"
 
@@ -140,13 +152,14 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.current = None
-        if any(t == tag for t, *_ in self.open):
+        if self.tags[tag]:
             self._close(tag)
 
     def _close(self, tag: str) -> None:
         while True:
             closed = self.open.pop()[0]
             self.parents.pop()
+            self.tags[closed] -= 1
             self.links -= closed == "a"
             if closed not in INLINE:
                 self.current = None
@@ -154,11 +167,10 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data):
-        _, role, silent, named = self.open[-1] if self.open else ("", None, False, 0)
+        _, role, silent, named, depth = self.open[-1] if self.open else ("", None, False, 0, -1)
         if silent:
             return
         if self.current is None or self.current.role != role:
-            depth = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] not in INLINE), -1)
             name = self.open[depth][0] if depth >= 0 else ""
             self.current = Block(self.parents[max(depth, 0)], name, role, named)
             self.blocks.append(self.current)
@@ -183,7 +195,8 @@ def label_blocks(blocks: list[Block], weights: dict[str, float]) -> list[bool]:
     On a page without named content, an element named as boilerplate may be what holds the
     main text. The more of the page's text it holds, the less its name counts."""
     held: Counter[int] = Counter()
-    if not any(b.role for b in blocks):
+    has_content = any(b.role for b in blocks)
+    if not has_content:
         for block in blocks:
             held[block.named] += len(block.text)
     total = max(sum(held.values()), 1)
@@ -192,7 +205,8 @@ def label_blocks(blocks: list[Block], weights: dict[str, float]) -> list[bool]:
         odds = round(100 * sum(weights.get(f, 0.0) for f in block.features()))
         odds = max(-CLASSIFIED, min(CLASSIFIED, odds))
         if block.role is not None:
-            odds += NAMED if block.role else -NAMED * (total - held[block.named]) // total
+            against = EXCLUDED if has_content else NAMED * (total - held[block.named]) // total
+            odds += NAMED if block.role else -against
         keep.append(max(-odds, 0))
         drop.append(max(odds, 0))
     links = [(k, k + 1, NEXT_TO) for k in range(len(blocks) - 1)]

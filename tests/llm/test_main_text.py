@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
 import pytest
@@ -70,10 +71,25 @@ BODY = f"<nav><ul><li><a href=x>Home</a></ul></nav>%s<p>{LONG}<p>Short.<p>{LONG}
 def test_a_name_alone_does_not_drop_the_main_text(page):
     blocks = read_blocks(page)
     kept = [b.text for b, label in zip(blocks, label_blocks(blocks, WEIGHTS)) if label]
-    end = [LONG.strip(), "Short."] if "notice" in page else []
+    end = ["Short."] if "notice" in page else []
     assert kept == [LONG.strip(), "Short.", LONG.strip(), *end]
 
 
+@pytest.mark.parametrize("wrapper", ["%s", "<form>%s</form>", "<div class='has-sidebar'>%s</div>"])
+def test_named_boilerplate_of_plain_prose_goes_from_an_article(wrapper):
+    apart = ["<div class='notice'>%s</div>", "<div class='advert'>%s</div>", "<aside>%s</aside>", "<form>%s</form>"]
+    inside = "".join(f"<p>{LONG}</p>" + a % f"<p>{LONG}Apart.</p>" for a in [*apart, "<section id='comments'>%s</section>"])
+    blocks = read_blocks(wrapper % f"<article><div class='post-header'><h1>Head</h1></div>{inside}<p>End.</p></article>")
+    kept = [b.text for b, label in zip(blocks, label_blocks(blocks, WEIGHTS)) if label]
+    assert kept == ["Head", *[LONG.strip()] * 5, "End."]
+
+
+def test_unclosed_elements_take_linear_time():
+    start = time.monotonic()
+    assert len(read_blocks("<div>a<b>" * 50_000)) == 50_000
+    assert time.monotonic() - start < 10
+
+
 def test_formulas_stay_in_their_sentence():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mspace/><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
     assert [b.text for b in read_blocks(f"<article><p>So {formula} holds.")] == ["So x=2 holds."]
