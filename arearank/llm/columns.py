@@ -13,24 +13,48 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+#: Arrays grow by copying, so long ones are put together from parts of this size.
+PART = 256
+
+
 def match_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as an array of start, end (exclusive) and value, in
-    characters. The lengths of matches and of the text between them add up to the places."""
+    characters. The lengths of matches and of the text between them add up to the places, first
+    within parts of the matches, then over the parts."""
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
+    def add(state: Column, m: Column) -> Column:
+        start = state["at"] + F.length(m["gap"])
+        end = start + F.length(m["value"])
+        found = F.struct(start.alias("start"), end.alias("end"), m["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
     kind = "array<struct<start:int,end:int,value:string>>"
     none = F.array().cast(kind)
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = bind(
-        values,
+    matches = bind(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda v: F.zip_with(
             v, F.slice(F.split(text, pattern, -1), 1, F.size(v)), lambda a, b: F.struct(a.alias("value"), b.alias("gap"))
         ),
     )
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+
+    def part(all_matches: Column, start: Column) -> Column:
+        own = F.slice(all_matches, start, F.lit(PART))
+        return F.aggregate(own, F.struct(F.lit(0).alias("at"), none.alias("found")), add)
+
+    def moved(parts: Column) -> Column:
+        begin = F.aggregate(
+            parts, F.array(F.lit(0)), lambda sums, p: F.concat(sums, F.array(F.element_at(sums, -1) + p["at"]))
+        )
+
+        def move(p: Column, by: Column) -> Column:
+            return F.transform(
+                p["found"],
+                lambda m: F.struct(
+                    (m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["value"].alias("value")
+                ),
+            )
+
+        return F.flatten(F.zip_with(parts, F.slice(begin, F.lit(1), F.size(parts)), move))
+
+    parts = bind(matches, lambda m: F.transform(F.sequence(F.lit(1), F.size(m), F.lit(PART)), lambda s: part(m, s)))
+    return F.when(text.rlike(pattern), bind(parts, moved)).otherwise(none)

@@ -2,8 +2,8 @@
 
 Each document is measured and judged by two rules of its own. Failures are then counted per
 host, and each host's failure rate is drawn towards the rate of all hosts, the more so the
-fewer documents it has: hosts share a beta prior fitted to their rates. Documents of hosts
-whose rate stays too high go as well.
+fewer documents it has: hosts share a beta prior fitted to their rates, less the chance that
+is in a rate of few documents. Documents of hosts whose rate stays too high go as well.
 """
 
 from __future__ import annotations
@@ -89,9 +89,11 @@ def judge_by_host(docs: DataFrame, failed_col: str, host_col: str = "host") -> D
         .agg(F.count("*").alias("n"), F.sum(F.col(failed_col).cast("int")).alias("failed"))
     )
     rate = F.col("failed") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
-    mean = mean or 0.0
-    weight = mean * (1 - mean) / spread - 1 if spread else MOST_PRIOR_DOCUMENTS
+    mean, spread, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n"))).first()
+    mean, most = mean or 0.0, (mean or 0.0) * (1 - (mean or 0.0))
+    # A host with n documents and rates of variance v shows v + (most - v) / n on average.
+    spread = ((spread or 0.0) - most * chance) / (1 - chance) if chance and chance < 1 else 0.0
+    weight = most / spread - 1 if spread > 0 else MOST_PRIOR_DOCUMENTS
     weight = min(max(weight, 1.0), MOST_PRIOR_DOCUMENTS)
     shrunk = (F.col("failed") + weight * mean) / (F.col("n") + weight)
     rates = hosts.select("_host", shrunk.alias("host_failure_rate"))

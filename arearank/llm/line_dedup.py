@@ -2,8 +2,8 @@
 
 Every run of three consecutive lines is a window. Windows that occur more than once
 anywhere keep their first occurrence, by document id and line number; the lines that later
-occurrences cover are merged into ranges and cut. Every line that is cut still stands
-earlier in the corpus.
+occurrences cover are merged into ranges and cut. Where a passage overlaps its own repetition,
+its first occurrence loses lines too: of five equal lines in a row, one is left.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from arearank.llm.columns import bind
 from arearank.sources.files import materialize
 
 WINDOW_LINES = 3
@@ -82,28 +83,34 @@ def dedup_lines(
             (F.max("last") + 1).alias("rest"),
         )
     )
-    lines = _lines(F.col(text_col))
+    lines = _lines(F.col("_in.text"))
 
     def without_cuts(all_lines: Column) -> Column:
-        parts = F.flatten(F.transform("_kept", lambda k: F.slice(all_lines, k["start"] + 1, k["n"])))
-        left = F.concat(parts, F.slice(all_lines, F.col("_rest") + 1, F.size(all_lines)))
+        parts = F.flatten(F.transform("_cuts.kept", lambda k: F.slice(all_lines, k["start"] + 1, k["n"])))
+        left = F.concat(parts, F.slice(all_lines, F.col("_cuts.rest") + 1, F.size(all_lines)))
         return F.struct(F.array_join(left, "\n").alias("text"), (F.size(all_lines) - F.size(left)).alias("n"))
 
-    cut = F.when(F.col("_rest").isNotNull(), F.get(F.transform(F.array(lines), without_cuts), F.lit(0)))
-    cuts = cuts.select(
-        F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("kept").alias("_kept"), F.col("rest").alias("_rest")
+    cut = F.when(F.col("_cuts").isNotNull(), bind(lines, without_cuts))
+    # Each side is one column, so that no name of a document's own columns can clash.
+    rows = docs.select(
+        F.struct(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text")).alias("_in"),
+        F.col(id_col).alias("_id"),
     )
+    cuts = cuts.select(F.struct(*cuts.columns).alias("_cuts"))
     # Cuts grow with the corpus, so texts are dealt out by document at every size.
-    joined = docs.join(
-        cuts.hint("merge"), docs[id_col].eqNullSafe(cuts["_id"]) & (F.xxhash64(docs[text_col]) == cuts["_version"]), "left"
-    ).withColumn("_cut", cut)
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "n_lines_cut")]
-    out = joined.select(
-        *others,
-        F.coalesce("_cut.text", text_col).alias(text_col),
+    joined = rows.join(
+        cuts.hint("merge"),
+        F.col("_id").eqNullSafe(F.col("_cuts.id")) & (F.xxhash64("_in.text") == F.col("_cuts.version")),
+        "left",
+    ).select("_in", cut.alias("_cut"))
+    return joined.select(
+        *[
+            F.coalesce("_cut.text", "_in.text").alias(c) if c == text_col else F.col(f"_in.row.`{c}`").alias(c)
+            for c in docs.columns
+            if c != "n_lines_cut"
+        ],
         F.coalesce("_cut.n", F.lit(0)).cast("long").alias("n_lines_cut"),
     )
-    return out.select(*[f"`{c}`" for c in docs.columns if c != "n_lines_cut"], "n_lines_cut")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,11 +55,13 @@ def known_secrets(text: Column) -> Column:
 def _pairs(token: Column) -> Column:
     """The numbers of all pairs of neighbouring characters of a token."""
 
-    def number(at: Column) -> Column:
-        return F.position(F.substr(token, at, F.lit(1)), F.lit(ALPHABET))
+    numbers = F.transform(F.split(token, ""), lambda c: F.position(c, F.lit(ALPHABET)))
 
-    places = F.when(F.length(token) > 1, F.sequence(F.lit(1), F.length(token) - 1))
-    return F.transform(places, lambda i: number(i) * STATES + number(i + 1))
+    def pairs(n: Column) -> Column:
+        first, second = (F.slice(n, F.lit(k), F.greatest(F.size(n) - 1, F.lit(0))) for k in (1, 2))
+        return F.zip_with(first, second, lambda a, b: a * STATES + b)
+
+    return bind(numbers, pairs)
 
 
 def learn_log_ratios(samples: DataFrame) -> list[float]:

@@ -47,12 +47,26 @@ def test_small_hosts_are_drawn_to_the_mean(spark):
     got = {r.host: r.host_failure_rate for r in judge_by_host(docs, "failed").distinct().collect()}
     mean = (0.9 + 1.0 + 0.1) / 3
     spread = ((0.9 - mean) ** 2 + (1 - mean) ** 2 + (0.1 - mean) ** 2) / 2
-    weight = max(1.0, mean * (1 - mean) / spread - 1)
+    chance = (1 / 100 + 1 / 1 + 1 / 100) / 3
+    weight = max(1.0, mean * (1 - mean) * (1 - chance) / (spread - mean * (1 - mean) * chance) - 1)
     assert got["big"] == pytest.approx((90 + weight * mean) / (100 + weight))
     assert got["small"] == pytest.approx((1 + weight * mean) / (1 + weight))
     assert got[None] is None and got["good"] < 0.2
 
 
+def test_many_hosts_of_few_documents_learn_from_each_other(spark):
+    rng = random.Random(5)
+    rows = []
+    for host in range(3000):
+        rate = rng.betavariate(4, 16)  # counts for 20 documents
+        rows += [(f"h{host}", rng.random() < rate) for _ in range(1 if host % 3 else 12)]
+    rows += [("failed once", True), ("passed once", False)]
+    got = judge_by_host(spark.createDataFrame(rows, "host string, failed boolean"), "failed").distinct().collect()
+    rates = {r.host: r.host_failure_rate for r in got}
+    assert rates["failed once"] == pytest.approx((1 + 4) / (1 + 20), abs=0.04)
+    assert rates["passed once"] == pytest.approx(4 / (1 + 20), abs=0.04)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert apply_quality_rules(docs).where(F.lit(True)).collect() == []

@@ -35,13 +35,18 @@ def test_removal_matches_a_line_by_line_search(spark):
     texts += texts[20:26]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
     docs = spark.createDataFrame(
-        [(k, t, 5, "h", k) for k, t in rows], "doc_id long, text string, first int, version string, id long"
+        [(k, t, 5, "h", k) for k, t in rows], "doc_id long, text string, _kept int, _id string, _cuts long"
     ).repartition(4)
     got = dedup_lines(docs)
     assert got.columns == docs.columns + ["n_lines_cut"]
     assert {r.doc_id: (r.text, r.n_lines_cut) for r in got.collect()} == plain_removal(rows)
 
 
+def test_equal_lines_in_a_row(spark):
+    got = dedup_lines(spark.createDataFrame([(1, "\n".join("aaaaa"))], "doc_id long, text string")).first()
+    assert (got.text, got.n_lines_cut) == ("a", 4)
+
+
 def test_equal_rows_and_null_ids_stay(spark):
     text = "one\ntwo\nthree"
     docs = spark.createDataFrame([(None, text), (None, text), (4, text), (4, text)], "doc_id long, text string")
