@@ -13,9 +13,8 @@ learned by leaving out one language at a time, for texts of each length.
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,90 +38,73 @@ KNOWN_LOST = 0.001
 OTHERS_REJECTED = 0.95
 LEAST_EXAMPLES = 50
 
-SYMBOLS = 64
-GRAMS = SYMBOLS + SYMBOLS**2 + SYMBOLS**3
-LETTER = re.compile(r"[^\W\d_]")
 
+@cache
+def _letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
 
-def _symbol_table() -> np.ndarray:
-    """a-z have numbers 1 to 26; other letters share 37, among which those of Latin-1 differ;
-    everything else is 0."""
-    return np.array(
-        [
-            0 if not chr(c).isalpha() else c - 96 if 97 <= c <= 122 else 27 + c % 37
-            for c in range(0x10000)
-        ],
-        np.int32,
-    )
-
-
-_TABLE = _symbol_table()
 
-
-def gram_numbers(text: str) -> np.ndarray:
-    """Numbers of the one-, two- and three-character runs at every place of the text."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
-    one = _TABLE[np.where(codes < 0x10000, codes, 0x4E00)]
-    two = one[:-1] * SYMBOLS + one[1:]
-    three = two[:-1] * SYMBOLS + one[2:]
-    return np.concatenate([one, two + SYMBOLS, three + (SYMBOLS + SYMBOLS**2)])
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def distinct_runs(text: str) -> np.ndarray:
-    """Distinct run numbers in the order in which they begin, so that the first of them are
-    those of a shorter text."""
-    grams = gram_numbers(text)
-    size = (len(grams) + 3) // 3
-    starts = np.concatenate([np.arange(size - k) for k in range(3) if size > k])
-    found, first = np.unique(grams[np.argsort(starts, kind="stable")], return_index=True)
-    return found[np.argsort(first)]
+    """Numbers of the different one-, two- and three-character runs of the text, in the order in
+    which they begin, so that the first of them are those of a shorter text. Case doesn't count,
+    and all characters other than letters are the same."""
+    codes = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    one = np.where(_letters()[codes], codes, 1).astype(np.int64)
+    runs = np.zeros((len(one), 3), np.int64)
+    runs[:, 0] = one
+    runs[:-1, 1] = one[:-1] << 21 | one[1:]
+    runs[:-2, 2] = runs[:-2, 1] << 21 | one[2:]
+    found, first = np.unique(runs, return_index=True)
+    first = first[found > 0]
+    return runs.ravel()[np.sort(first)]
 
 
 @dataclass
 class LanguageModel:
-    """``columns`` maps run numbers to columns of ``landmarks``; 0 collects all others."""
+    """``runs`` are the run numbers of the columns of ``landmarks``, in order."""
 
     languages: list[str]
-    columns: np.ndarray
+    runs: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def present(self, runs: Iterable[np.ndarray], size: int) -> np.ndarray:
-        rows = np.zeros((size, self.landmarks.shape[1]), np.float32)
-        for row, grams in zip(rows, runs):
-            row[self.columns[grams]] = 1
-        rows[:, 0] = 0
-        return rows / np.maximum(np.sqrt(rows.sum(1, keepdims=True)), 1)
-
     def score(self, texts: list[str]) -> np.ndarray:
-        return self.score_runs(map(gram_numbers, texts), len(texts))
+        return self.score_runs([distinct_runs(t) for t in texts])
+
+    def score_runs(self, texts: list[np.ndarray]) -> np.ndarray:
+        return (_presence(texts, self.runs) @ self.landmarks.T) @ self.weights
 
-    def score_runs(self, runs: Iterable[np.ndarray], size: int) -> np.ndarray:
-        return (self.present(runs, size) @ self.landmarks.T) @ self.weights
+
+def _presence(texts: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """A row for each text with its runs among ``known``; with all its runs it has length 1."""
+    rows = np.zeros((len(texts), len(known)), np.float32)
+    for row, runs in zip(rows, texts):
+        at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+        row[at[known[at] == runs]] = 1 / np.sqrt(len(runs))
+    return rows
 
 
 def fit(samples: list[tuple[str, np.ndarray]], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
     """Learn from pairs of language and distinct run numbers."""
     languages = sorted({lang for lang, _ in samples})
     picked = [k for k in np.linspace(0, len(samples) - 1, min(landmarks, len(samples))).astype(int)]
-    columns = np.zeros(GRAMS, np.int32)
-    used = np.unique(np.concatenate([samples[k][1] for k in picked])) if picked else np.array([], int)
-    columns[used] = np.arange(1, len(used) + 1)
-    rows = np.zeros((len(samples), len(used) + 1), np.float32)
-    for row, (_, grams) in zip(rows, samples):
-        row[columns[grams]] = 1
-    rows[:, 0] = 0
-    rows /= np.maximum(np.sqrt(rows.sum(1, keepdims=True)), 1)
+    used = np.unique(np.concatenate([samples[k][1] for k in picked])) if picked else np.array([], np.int64)
+    rows = _presence([runs for _, runs in samples], used)
     marks = rows[picked]
     if not samples:
-        return LanguageModel(languages, columns, marks, np.zeros((0, 0), np.float32))
+        return LanguageModel(languages, used, marks, np.zeros((0, 0), np.float32))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     held = values > values.max() * 1e-6
     whiten = vectors[:, held] / np.sqrt(values[held])
     spots = rows @ marks.T @ whiten
     target = np.array([[float(lang == x) for x in languages] for lang, _ in samples])
     weights = np.linalg.solve(spots.T @ spots + ridge * len(samples) * np.eye(spots.shape[1]), spots.T @ target)
-    return LanguageModel(languages, columns, marks, (whiten @ weights).astype(np.float32))
+    return LanguageModel(languages, used, marks, (whiten @ weights).astype(np.float32))
 
 
 def rejection_levels(samples: list[tuple[str, np.ndarray]]) -> list[float]:
@@ -132,7 +114,7 @@ def rejection_levels(samples: list[tuple[str, np.ndarray]]) -> list[float]:
     Each language in turn is left out, as is every fourth text of the others. The scores of
     both, cut to each length, show what texts in other and in learned languages get. With fewer
     than three languages, none can be left out, and ``LEAST_SCORE`` holds for all lengths."""
-    longest = GRAMS.bit_length()
+    longest = max((len(runs).bit_length() for _, runs in samples), default=0)
     known, others = ([[] for _ in range(longest + 1)] for _ in range(2))
     languages = sorted({lang for lang, _ in samples})
     for left_out in languages if len(languages) > 2 else ():
@@ -144,7 +126,7 @@ def rejection_levels(samples: list[tuple[str, np.ndarray]]) -> list[float]:
                 sizes = [(1 << bits - 1) + (k * 5 % 8 << bits - 1) // 8 for k in range(len(texts))]
                 cut = [runs[:size] for (_, runs), size in zip(texts, sizes) if len(runs) >= size]
                 if cut:
-                    scores[bits].extend(model.score_runs(cut, len(cut)).max(1).tolist())
+                    scores[bits].extend(model.score_runs(cut).max(1).tolist())
     levels = [LEAST_SCORE]
     for mine, foreign in zip(known[1:], others[1:]):
         enough = min(len(mine), len(foreign)) >= LEAST_EXAMPLES
@@ -177,15 +159,15 @@ def labelled_runs(
 
     def task():
         def step(columns):
-            grams = [distinct_runs(t).tolist() if LETTER.search(t) else [] for t in columns[1]]
+            grams = [distinct_runs(t).tolist() if has_letter(t) else [] for t in columns[1]]
             return {"lang": columns[0], "grams": grams, "id": columns[2]}
 
         return step
 
     kind = docs.schema[id_col].dataType.simpleString()
-    found = map_columns(rows, f"lang string, grams array<int>, id {kind}", task).collect()
+    found = map_columns(rows, f"lang string, grams array<long>, id {kind}", task).collect()
     found.sort(key=lambda r: (hash_order(r.id), r.lang))
-    return [(r.lang, np.array(r.grams)) for r in found if r.grams]
+    return [(r.lang, np.array(r.grams, np.int64)) for r in found if r.grams]
 
 
 def hash_order(value: object) -> int:
@@ -204,7 +186,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
         def step(columns):
             ids, texts = columns
-            known = [bool(model.languages and t and LETTER.search(t)) for t in texts]
+            known = [bool(model.languages) and has_letter(t) for t in texts]
             langs, scores = [UNKNOWN] * len(ids), [0.0] * len(ids)
             if any(known):
                 rows = np.flatnonzero(known)
@@ -241,24 +223,15 @@ def keep_known_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def task():
         model, levels = shared.value
-        seen = np.zeros(GRAMS, bool)
-
-        def runs(texts, least):
-            for text in texts:
-                grams = gram_numbers(text)
-                seen[grams] = True
-                least.append(levels[int(np.count_nonzero(seen)).bit_length()])
-                seen[grams] = False
-                yield grams
 
         def step(columns):
             ids, texts = columns
-            foreign = np.array([not (model.languages and t and LETTER.search(t)) for t in texts])
+            foreign = np.array([not (model.languages and has_letter(t)) for t in texts])
             rows = np.flatnonzero(~foreign)
             if len(rows):
-                least: list[float] = []
-                scores = model.score_runs(runs([texts[k] for k in rows], least), len(rows)).max(1)
-                foreign[rows] = scores < np.array(least)
+                runs = [distinct_runs(texts[k]) for k in rows]
+                least = [levels[min(len(r).bit_length(), len(levels) - 1)] for r in runs]
+                foreign[rows] = model.score_runs(runs).max(1) < np.array(least)
             return {id_col: ids, "foreign": foreign}
 
         return step

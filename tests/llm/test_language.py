@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from arearank.llm.language import document_languages, fit, gram_numbers, keep_known_languages, learn_languages, predict_languages
+from arearank.llm.language import document_languages, fit, distinct_runs, keep_known_languages, learn_languages, predict_languages
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -21,11 +22,15 @@ def test_held_out_accuracy(spark, sf001):
 
 def test_scores_equal_the_kernel_written_out():
     texts = [("de", "der hund und die katze"), ("en", "the dog and the cat"), ("en", "another thing of the dog"), ("de", "ein ding")]
-    model = fit([(lang, np.unique(gram_numbers(t))) for lang, t in texts])
-    grams = [set(gram_numbers(t).tolist()) for _, t in texts]
-    seen = set().union(*grams)
-    new = "the katze"
-    mine = set(gram_numbers(new).tolist()) & seen
+    model = fit([(lang, distinct_runs(t)) for lang, t in texts])
+
+    def runs(text):
+        return {text[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)}
+
+    grams = [runs(t) for _, t in texts]
+    new = "the katze xyz"
+    mine = runs(new)
+    assert len(distinct_runs(new)) == len(mine)
     kernel = np.array([len(mine & g) / np.sqrt(len(mine) * len(g)) for g in grams])
     assert np.allclose(model.score([new]), kernel @ model.weights, atol=1e-5)
 
@@ -44,6 +49,18 @@ def test_odd_texts_have_a_defined_answer(spark):
     assert kept.columns == docs.columns and {1, 2, 7, 9} <= {r.doc_id for r in kept.collect()}
 
 
+def test_languages_of_one_script_are_told_apart(spark):
+    words = {"ru": "это что как она был они есть если только меня", "bg": "това какво как тя беше те има ако само мен"}
+    rng = random.Random(6)
+    rows = [(k, " ".join(rng.choices(words[lang].split(), k=8)), lang) for k in range(200) for lang in [rng.choice(["ru", "bg"])]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(docs.where("doc_id < 120"), "doc_id", "text", "lang")
+    tests = docs.where("doc_id >= 120").union(spark.createDataFrame([(1000, "½ ² ①", None)], docs.schema))
+    got = {r.doc_id: r.lang_pred for r in predict_languages(tests, model).collect()}
+    assert got.pop(1000) == "und"
+    assert np.mean([lang == rows[k][2] for k, lang in got.items()]) > 0.97
+
+
 def test_text_in_a_language_without_labels_goes_and_short_text_stays(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
     docs = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang"))).where("length(text) > 300")
