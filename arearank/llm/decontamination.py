@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import batched, chain, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +22,10 @@ from arearank.sources.files import materialize
 WINDOW_WORDS = 13
 #: A document counts as contaminated when at least one word in this many is hit.
 WORDS_PER_HIT = 20
-#: Words of benchmark text searched in one pass over the documents; more take more passes.
+#: Words of benchmark text that are looked up together, and how many such blocks one pass over
+#: the documents searches; a larger benchmark takes more passes.
 BLOCK_WORDS = 1 << 19
+BLOCKS_AT_ONCE = 16
 SHARD_WORDS = 1 << 19
 ROWS_AT_ONCE = 1024
 
@@ -51,18 +53,18 @@ class Phrases:
                 owner = owners.setdefault(tuple(ids[start : start + window_words]), set())
                 if item is not None:
                     owner.add(item)
-        self.windows = np.zeros((len(owners), window_words), np.int64)
+        self.windows = np.zeros((len(owners), window_words), np.int32)
         for row, window in zip(self.windows, owners):
             row[window_words - len(window) :] = window
         self.lengths = (self.windows > 0).sum(1)
-        self.owners = list(owners.values())
-
-    def find(self, texts: list[list[bytes]]) -> tuple[list[np.ndarray], list[set[str]]]:
-        """For each text, which of its words are hit, and the items with windows in it."""
-        covered = [np.zeros(len(words), bool) for words in texts]
-        items: list[set[str]] = [set() for _ in texts]
-        if not self.owners:
-            return covered, items
+        # The items of window k are those from place k to k + 1.
+        self.places = np.cumsum([0, *map(len, owners.values())])
+        self.items = list(chain.from_iterable(owners.values()))
+
+    def find(self, texts: list[list[bytes]], covered: list[np.ndarray], items: list[set[str]]) -> None:
+        """Mark, for each text, which of its words are hit, and add the items with windows in it."""
+        if not len(self.windows):
+            return
         shard, size = [], 0
         for text, words in enumerate(texts):
             ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
@@ -74,7 +76,6 @@ class Phrases:
                 shard.append((text, start, part))
                 size += len(part) + 1
         self._search(shard, covered, items)
-        return covered, items
 
     def _search(self, shard: list, covered: list[np.ndarray], items: list[set[str]]) -> None:
         if not shard:
@@ -91,20 +92,20 @@ class Phrases:
             text, start, _ = shard[p]
             first = start + at - int(starts[p])
             covered[text][first : first + self.lengths[window]] = True
-            items[text] |= self.owners[window]
+            items[text].update(self.items[self.places[window] : self.places[window + 1]])
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window_words: int) -> Iterator[tuple[Phrases, bool]]:
-    """Benchmark items in blocks of bounded size, and whether more follow."""
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window_words: int) -> Iterator[Phrases]:
+    """Benchmark items in blocks of bounded size."""
     block, size = [], 0
     for row in benchmark.select(F.col(item_col).cast("string"), text_col).toLocalIterator():
         words = split_words(row[1])
         if block and size + len(words) > BLOCK_WORDS:
-            yield Phrases(block, window_words), True
+            yield Phrases(block, window_words)
             block, size = [], 0
         block.append((row[0], words))
         size += len(words)
-    yield Phrases(block, window_words), False
+    yield Phrases(block, window_words)
 
 
 def find_contamination(
@@ -131,14 +132,22 @@ def find_contamination(
         F.array().cast("array<string>").alias("item_ids"),
         F.array().cast(span).alias("spans"),
     )
-    for phrases, more in _blocks(benchmark, item_col, item_text_col, window_words):
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    context = docs.sparkSession.sparkContext
+    blocks = map(context.broadcast, _blocks(benchmark, item_col, item_text_col, window_words))
+    passes = batched(blocks, BLOCKS_AT_ONCE)
+    following = next(passes)
+    while following:
+        shared, following = following, next(passes, ())
+        more = bool(following)
 
         def task(shared=shared):
             def step(columns):
                 ids, texts, items, spans = columns
                 words = [split_words(t) for t in texts]
-                covered, new = shared.value.find(words)
+                covered = [np.zeros(len(w), bool) for w in words]
+                new: list[set[str]] = [set() for _ in words]
+                for phrases in shared:
+                    phrases.value.find(words, covered, new)
                 hit = [0] * len(ids)
                 for k in range(len(ids)):
                     if spans[k] or covered[k].any():

@@ -9,6 +9,7 @@ import numpy as np
 from arearank.llm import decontamination
 from arearank.llm.decontamination import WORD, drop_contaminated, find_contamination
 from arearank.llm.fm_index import FmIndex
+from arearank.sources.files import materialize
 
 
 def plain_search(text, items, size=13):
@@ -55,10 +56,14 @@ def test_documents_match_a_word_by_word_search(spark, monkeypatch):
     ).repartition(3)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = {k: plain_search(t, items) for k, t in enumerate(texts)}
-    for block in (1 << 19, 45):  # the second takes several passes
+    for block, at_once, writes in ((1 << 19, 16, False), (45, 16, False), (45, 2, True)):
         monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
+        monkeypatch.setattr(decontamination, "BLOCKS_AT_ONCE", at_once)
+        written = []
+        monkeypatch.setattr(decontamination, "materialize", lambda df: written.append(materialize(df)) or written[-1])
         rows = find_contamination(docs, benchmark).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in rows} == expected
+        assert bool(written) == writes
         for r in rows:
             inside = sum(len(WORD.findall(texts[r.doc_id][s.start : s.end])) for s in r.spans)
             assert inside == r.n_hit
