@@ -71,16 +71,9 @@ def contains_point(polygons: Column, x: Column, y: Column) -> Column:
     return F.exists(polygons, holds)
 
 
-def containing_boundaries(
-    points: DataFrame, boundaries: DataFrame, lon: str = "longitude", lat: str = "latitude", geometry: str = "geometry"
-) -> DataFrame:
-    """One row per distinct point (``lon``, ``lat``) and row of ``boundaries`` that contains
-    it, with the other columns of ``boundaries``. Points with a null coordinate, and
-    boundaries whose geometry is no polygon or cannot be read, give no rows."""
-    others = [c for c in boundaries.columns if c != geometry]
-    shapes = boundaries.select(
-        F.struct(*[F.col(f"`{c}`") for c in others]).alias("_row"), polygon_edges(geometry).alias("_polygons")
-    )
+def _boxed(shapes: DataFrame) -> DataFrame:
+    """``shapes`` with the bounding box of ``_polygons`` and ``_w``, the smallest cell width not
+    below its longer side. Shapes without a point are dropped."""
     corners = F.flatten(F.flatten("_polygons"))
     boxed = shapes.withColumns(
         {
@@ -91,17 +84,28 @@ def containing_boundaries(
         }
     ).where("_x0 IS NOT NULL AND _y0 IS NOT NULL")
     side = F.greatest(F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0"))
-    widths = F.array(*map(F.lit, CELL_WIDTHS))
-    width = F.coalesce(F.array_min(F.filter(widths, lambda w: w >= side)), F.lit(CELL_WIDTHS[-1]))
+    wide_enough = F.filter(F.array(*map(F.lit, CELL_WIDTHS)), lambda w: w >= side)
+    return boxed.withColumn("_w", F.coalesce(F.array_min(wide_enough), F.lit(CELL_WIDTHS[-1])))
 
-    def cells(low: str, high: str) -> Column:
-        return F.explode(F.sequence(F.floor(F.col(low) / F.col("_w")), F.floor(F.col(high) / F.col("_w"))))
 
-    listed = (
-        boxed.withColumn("_w", width)
-        .withColumn("_cx", cells("_x0", "_x1"))
-        .withColumn("_cy", cells("_y0", "_y1"))
+def _cells(low: str, high: str) -> Column:
+    return F.explode(F.sequence(F.floor(F.col(low) / F.col("_w")), F.floor(F.col(high) / F.col("_w"))))
+
+
+def containing_boundaries(
+    points: DataFrame, boundaries: DataFrame, lon: str = "longitude", lat: str = "latitude", geometry: str = "geometry"
+) -> DataFrame:
+    """One row per distinct point (``lon``, ``lat``) and row of ``boundaries`` that contains
+    it, with the other columns of ``boundaries``. Points with a null coordinate, and
+    boundaries whose geometry is no polygon or cannot be read, give no rows."""
+    others = [c for c in boundaries.columns if c != geometry]
+    boxed = _boxed(
+        boundaries.select(
+            F.struct(*[F.col(f"`{c}`") for c in others]).alias("_row"), polygon_edges(geometry).alias("_polygons")
+        )
     )
+    widths = F.array(*map(F.lit, CELL_WIDTHS))
+    listed = boxed.withColumn("_cx", _cells("_x0", "_x1")).withColumn("_cy", _cells("_y0", "_y1"))
     x, y = F.col("_px"), F.col("_py")
     looked_up = (
         points.select(F.col(lon).cast("double").alias("_px"), F.col(lat).cast("double").alias("_py"))
@@ -116,3 +120,45 @@ def containing_boundaries(
         .where(in_box & contains_point(F.col("_polygons"), x, y))
         .select(x.alias(lon), y.alias(lat), "_row.*")
     )
+
+
+def polygons_meet(a: Column, b: Column) -> Column:
+    """Whether some point lies in both of two values of ``polygon_edges``: a corner of one in the
+    other, or two edges that cross."""
+
+    def side(e: Column, x: Column, y: Column) -> Column:
+        return F.signum((e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"]))
+
+    def cross(e: Column, f: Column) -> Column:
+        return (side(e, f["ax"], f["ay"]) * side(e, f["bx"], f["by"]) < 0) & (
+            side(f, e["ax"], e["ay"]) * side(f, e["bx"], e["by"]) < 0
+        )
+
+    edges_a, edges_b = F.flatten(F.flatten(a)), F.flatten(F.flatten(b))
+    return (
+        F.exists(edges_a, lambda e: contains_point(b, e["ax"], e["ay"]))
+        | F.exists(edges_b, lambda e: contains_point(a, e["ax"], e["ay"]))
+        | F.exists(edges_a, lambda e: F.exists(edges_b, lambda f: cross(e, f)))
+    )
+
+
+def meeting_boundaries(boundaries: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
+    """Pairs ``a`` and ``b`` of different values of the column ``key`` whose boundaries overlap or
+    touch, each pair in both orders. A key may have several boundaries.
+
+    A boundary is looked up at the cell width of its own box and all wider ones, and meets those
+    listed there by their own box, so only boundaries that are near each other are compared."""
+    boxed = _boxed(boundaries.select(F.col(key).alias("_key"), polygon_edges(geometry).alias("_polygons")))
+    box = F.struct("_key", "_polygons", "_x0", "_x1", "_y0", "_y1")
+    wider = F.filter(F.array(*map(F.lit, CELL_WIDTHS)), lambda w: w >= F.col("_w"))
+
+    def listed(df: DataFrame, name: str) -> DataFrame:
+        cells = df.withColumn("_cx", _cells("_x0", "_x1")).withColumn("_cy", _cells("_y0", "_y1"))
+        return cells.select("_w", "_cx", "_cy", box.alias(name))
+
+    near = listed(boxed, "_a").join(listed(boxed.withColumn("_w", F.explode(wider)), "_b"), ["_w", "_cx", "_cy"])
+    a, b = F.col("_a"), F.col("_b")
+    boxes_meet = (a["_x0"] <= b["_x1"]) & (b["_x0"] <= a["_x1"]) & (a["_y0"] <= b["_y1"]) & (b["_y0"] <= a["_y1"])
+    pairs = near.where((a["_key"] != b["_key"]) & boxes_meet).where(polygons_meet(a["_polygons"], b["_polygons"]))
+    one_way = pairs.select(a["_key"].alias("a"), b["_key"].alias("b"))
+    return one_way.union(one_way.select("b", "a")).distinct()

@@ -67,19 +67,20 @@ def budget_type_grid(spark: SparkSession, budgets: Sequence[float] | None = None
 
 
 def pick_within_budget(
-    model: DataFrame, k: int = TOP_AREAS, budgets: Sequence[float] | None = None
+    model: DataFrame, k: int = TOP_AREAS, budgets: Sequence[float] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per budget and home type, rows priced strictly below the budget whose rank is
-    among the k highest distinct ranks; ties all stay, and fewer may remain.
+    among the k highest distinct ranks; ties all stay, and fewer may remain. Models that the
+    columns ``by`` tell apart are picked from on their own.
 
     The per-group top-k is a dense_rank filter that Spark evaluates with a group limit."""
     rows = model.where((F.col("rank") != -1) & F.col("home_type").isin(*HOME_TYPES))
     eligible = within_budgets(rows, budgets)
-    place = F.dense_rank().over(Window.partitionBy("budget", "home_type").orderBy(F.col("rank").desc()))
+    place = F.dense_rank().over(Window.partitionBy(*by, "budget", "home_type").orderBy(F.col("rank").desc()))
     return (
         eligible.withColumn("place", place)
         .where(F.col("place") <= k)
-        .select("budget", "home_type", F.col("place").cast("int"), "name", "rank", "price", "score")
+        .select(*by, "budget", "home_type", F.col("place").cast("int"), "name", "rank", "price", "score")
     )
 
 

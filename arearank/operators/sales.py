@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +35,13 @@ def once_per_line(df: DataFrame) -> DataFrame:
 
 
 def market_sales_rows(
-    sales: DataFrame, floor: float = PRICE_FLOOR, classes=SALE_CLASS_TYPES
+    sales: DataFrame, floor: float = PRICE_FLOOR, classes=SALE_CLASS_TYPES, more: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Residential sale lines above the price floor, each delivered line once.
 
     Columns: source_file, line_no, borough (name), neighborhood (raw), home_type, price,
-    sale_year. Filtering happens before de-duplication so the shuffle carries only
-    market sales, and only the seven needed columns are read."""
+    sale_year, and those that ``more`` derives from the line. Filtering happens before de-duplication so the shuffle carries only
+    market sales, and only the needed columns are read."""
     typed = sales.select(
         "source_file",
         "line_no",
@@ -48,6 +50,7 @@ def market_sales_rows(
         first_contained(F.col("building_class_category"), classes).alias("home_type"),
         parse_money("sale_price").alias("price"),
         year_from_date("sale_date").alias("sale_year"),
+        *[value.alias(name) for name, value in (more or {}).items()],
     )
     kept = typed.where(F.col("home_type").isNotNull() & (F.col("price") > F.lit(floor)))
     return once_per_line(kept)

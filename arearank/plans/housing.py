@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,10 +49,12 @@ RECENT_PRICES_SCHEMA = T.StructType(
 # ----------------------------------------------------------------------------- builders
 
 
-def resolved_sales(sales: DataFrame, aliases: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Market sale lines with one row per name part: the market columns plus part_no,
-    name and known."""
-    return resolve_area_names(market_sales_rows(sales), aliases, lookup)
+def resolved_sales(
+    sales: DataFrame, aliases: DataFrame, lookup: DataFrame, more: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Market sale lines with one row per name part: the market columns, those of ``more``,
+    part_no, name and known."""
+    return resolve_area_names(market_sales_rows(sales, more=more), aliases, lookup)
 
 
 def build_canonical_sale_names(t: Tables) -> DataFrame:
@@ -98,12 +102,11 @@ def typed_annual(annual: DataFrame) -> DataFrame:
     )
 
 
-def history_rows(t: Tables, recent: DataFrame | None = None) -> DataFrame:
-    """Family-home history before the lookup filter: one row per annual line and name
-    part, plus the recent family rows as the latest year. Columns: name, borough,
-    home_type, year, price, sales, known."""
+def annual_history_rows(t: Tables) -> DataFrame:
+    """Family-home history of the yearly summaries before the lookup filter: one row per line
+    and name part. Columns: name, borough, home_type, year, price, sales, known."""
     annual = typed_annual(t.housing_annual).where(F.col("home_type").isNotNull())
-    parts = resolve_area_names(annual, t.area_alias, t.area_lookup).select(
+    return resolve_area_names(annual, t.area_alias, t.area_lookup).select(
         "name",
         "borough",
         "home_type",
@@ -112,6 +115,10 @@ def history_rows(t: Tables, recent: DataFrame | None = None) -> DataFrame:
         F.col("number_of_sales").cast("bigint").alias("sales"),
         "known",
     )
+
+
+def history_rows(t: Tables, recent: DataFrame | None = None) -> DataFrame:
+    """:func:`annual_history_rows` plus the recent family rows as the latest year."""
     recent = build_recent_prices(t) if recent is None else recent
     latest = family_rows(recent).select(
         "name",
@@ -122,7 +129,7 @@ def history_rows(t: Tables, recent: DataFrame | None = None) -> DataFrame:
         F.col("sale_count").alias("sales"),
         F.lit(True).alias("known"),
     )
-    return parts.unionByName(latest)
+    return annual_history_rows(t).unionByName(latest)
 
 
 def build_price_history(t: Tables, recent: DataFrame | None = None) -> DataFrame:

@@ -217,3 +217,19 @@ ranked AS (
 )
 SELECT * FROM ranked
 QUALIFY row_number() OVER (PARTITION BY name, borough ORDER BY distance, suggestion) = 1"""
+
+PRICE_ALERTS_SQL = f"""WITH {_RESOLVED},
+arrived AS (SELECT DISTINCT source_file, line_no, received_at FROM property_sales),
+priced AS (
+  SELECT r.name, r.borough, r.home_type, r.price,
+    CAST(date_trunc('month', a.received_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM resolved r JOIN arrived a USING (source_file, line_no) WHERE r.known
+),
+months AS (SELECT name, borough, home_type, month, count(*) AS sale_count, avg(price) AS mean_price FROM priced GROUP BY ALL),
+usual AS (
+  SELECT m.*, count(p.price) AS usual_count, avg(p.price) AS usual_price, stddev_samp(p.price) AS s
+  FROM months m JOIN priced p ON p.name = m.name AND p.borough = m.borough AND p.home_type = m.home_type AND p.month < m.month
+  GROUP BY ALL
+)
+SELECT * EXCLUDE (s) FROM usual
+WHERE usual_count >= 10 AND abs(mean_price - usual_price) > 3 * s * sqrt(1 / sale_count + 1 / usual_count)"""

@@ -252,3 +252,24 @@ SELECT CASE WHEN solvable THEN det_h / det END AS w_housing,
        CASE WHEN solvable THEN det_s / det END AS w_school,
        n AS rows_used
 FROM ok"""
+
+AFFORDABLE_ALTERNATIVES_SQL = f"""WITH {_BASE},
+{_BUDGETS},
+areas AS (
+  SELECT c.name, c.borough, c.c2017, s.s2017 FROM crime_trend c JOIN school_trend s USING (name)
+  WHERE c.c2017 IS NOT NULL AND s.s2017 IS NOT NULL
+),
+spread AS (SELECT stddev_pop(c2017) AS dc, stddev_pop(s2017) AS ds FROM areas),
+priced AS (
+  SELECT a.name, r.home_type, r.mean_price AS price,
+    coalesce(c2017 / NULLIF(dc, 0), 0) AS c, coalesce(s2017 / NULLIF(ds, 0), 0) AS s
+  FROM areas a JOIN recent r ON r.name = a.name AND r.borough = a.borough, spread
+),
+pairs AS (
+  SELECT b.budget, a.home_type, a.name, a.price, o.name AS alternative, o.price AS alternative_price,
+    sqrt((a.c - o.c) ** 2 + (a.s - o.s) ** 2) AS distance
+  FROM priced a JOIN budgets b ON a.price >= b.budget
+  LEFT JOIN priced o ON o.home_type = a.home_type AND o.price < b.budget
+)
+SELECT * FROM pairs
+QUALIFY row_number() OVER (PARTITION BY budget, home_type, name ORDER BY distance, alternative_price, alternative) = 1"""

@@ -53,7 +53,7 @@ def latest_batch(spark: SparkSession, folder: str, before: int | None = None) ->
     return None
 
 
-def _write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{_batch_dir(folder, batch_id)}/attempt-{uuid.uuid1().hex}")
 
 
@@ -87,7 +87,7 @@ def upsert_summary(folder: str):
         else:
             kept = previous.join(updates.select(*SUMMARY_KEYS), SUMMARY_KEYS, "left_anti")
             merged = kept.unionByName(updates)
-        _write_attempt(merged, folder, batch_id)
+        write_attempt(merged, folder, batch_id)
         updates.unpersist()
 
     return apply

@@ -12,9 +12,9 @@ from arearank.operators.nearest import nearest_centroid
 from arearank.operators.ranking import pick_within_budget
 from arearank.operators.reports import forward_fill
 from arearank.operators.sequence import sequence_ids
-from arearank.plans import housing, model, schools
+from arearank.plans import crime, housing, model, schools
 from arearank.plans.places import build_map_layer
-from arearank.sources.tables import Tables
+from arearank.sources.tables import SCHEMAS, Tables
 from tests.helpers import data_dir
 
 
@@ -207,3 +207,21 @@ def test_map_layer_scores_by_hand(spark):
     )
     got = {r.neighborhood: (r.matched, r.score) for r in build_map_layer(features, model).collect()}
     assert got == {"Elm": (True, 0.5), "Oak": (True, None), "Nowhere": (False, -1.0)}
+
+
+def test_total_lines_of_a_group_add_up(spark, tmp_path):
+    # The report omits the precinct where the second group starts, so both belong to precinct 7.
+    counts = [("7", "ARSON", "4"), (None, "THEFT", None), (None, "TOTAL", "4"), (None, "ARSON", "5"), (None, "TOTAL", "6"), ("8", "TOTAL", None)]
+    file = "violation-offenses-by-precinct-2000-2017.csv"
+    years = SCHEMAS["offense_lines"].names[4:]
+    rows = [(file, k, pct, crime, *[n] * len(years)) for k, (pct, crime, n) in enumerate(counts)]
+    spark.createDataFrame(rows, SCHEMAS["offense_lines"]).write.parquet(str(tmp_path / "offense_lines.parquet"))
+    got = {tuple(r) for r in crime.offense_total_check(spark, str(tmp_path)).where("year = 2010").collect()}
+    assert got == {(file, "7", 2010, 10, 9, False), (file, "8", 2010, None, None, True)}
+
+
+def test_school_ids_lose_all_white_space(spark):
+    place = '["{\\"address\\": \\"1  Oak\\\\tSt \\"}", "40.5", "-74.0"]'
+    rows = [(2016, 1, [""] * 9 + [" 01\tM 0\r\n15 ", place])]
+    got = schools.build_school_locations(spark.createDataFrame(rows, SCHEMAS["school_location_rows"])).first()
+    assert (got.dbn, got.street) == ("01M015", "1 Oak St")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import json
 import os
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from arearank.plans import places, schools
@@ -14,8 +16,10 @@ from arearank.plans.sales import build_sales_intake
 from arearank.plans.staged import STAGES, StageStore, run_stages, stage_root
 from arearank.settings import HOME_TYPES, Weights
 from arearank.sources.tables import SCHEMAS, Tables, read_table
+from arearank.plans.housing_sql import PRICE_ALERTS_SQL
+from arearank.streaming.alerts import find_alerts, run_price_alerts
 from arearank.streaming.sales import run_price_summary, run_sales_quarantine
-from tests.helpers import assert_same_rows, data_dir
+from tests.helpers import assert_same_rows, compare_with_sql, data_dir
 
 
 def stage_files(root):
@@ -77,6 +81,33 @@ def test_streaming_summary_counts_each_line_once(spark, tmp_path):
     assert_same_rows(got.select(*cols).collect(), want.collect(), cols)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_alerts_do_not_depend_on_the_batches(spark, tmp_path, scale):
+    folder = data_dir(scale)
+    sales = read_table(spark, folder, "property_sales")
+    t = Tables(spark, folder)
+    landing = tmp_path / "landing"
+    late = F.col("line_no") % 5 == 0
+    sales.where(~late).write.parquet(str(landing / "a"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run_price_alerts(spark, str(landing / "*"), t.area_alias, t.area_lookup, out, ckpt)
+    sales.where(late).write.parquet(str(landing / "b"))
+    sales.limit(50).write.parquet(str(landing / "c"))
+    got = run_price_alerts(spark, str(landing / "*"), t.area_alias, t.area_lookup, out, ckpt)
+    assert compare_with_sql(got, folder, PRICE_ALERTS_SQL) >= 0
+    again = run_price_alerts(spark, str(landing / "*"), t.area_alias, t.area_lookup, out, ckpt)
+    assert_same_rows(again.collect(), got.collect(), got.columns)
+
+
+def test_alert_beyond_the_usual_range(spark):
+    months = [("a", "x", "t", date(2017, 1, 1), 10, 100.0, 25.0), ("a", "x", "t", date(2017, 2, 1), 5, 100.0, 0.0)]
+    months += [("a", "x", "t", date(2017, 4, 1), 4, 200.0, 0.0), ("b", "x", "t", date(2017, 1, 1), 12, 0.3, 0.0)]
+    months += [("b", "x", "t", date(2017, 2, 1), 1, 0.3, 0.0), ("c", "x", "t", date(2017, 1, 1), 9, 1.0, 0.0), ("c", "x", "t", date(2017, 2, 1), 9, 5.0, 0.0)]
+    schema = "name string, borough string, home_type string, month date, sale_count long, mean_price double, variance double"
+    got = [tuple(r) for r in find_alerts(spark.createDataFrame(months, schema)).collect()]
+    assert got == [("a", "x", "t", date(2017, 4, 1), 4, 200.0, 15, 100.0)]
+
+
 def test_streaming_quarantine_lands_each_line_once(spark, tmp_path):
     folder = data_dir("odd")
     sales = read_table(spark, folder, "property_sales")
