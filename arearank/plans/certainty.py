@@ -84,7 +84,7 @@ def resampled_model(
     return ranked.join(own, ["resample", "name"])
 
 
-def pick_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_certainty(spark: SparkSession, data_dir: str, resamples: int = RESAMPLES) -> DataFrame:
     """How often each area picked for a budget would still be picked if chance had brought
     other sales."""
     t = Tables(spark, data_dir)
@@ -93,8 +93,9 @@ def pick_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["budget", "home_type", "name"]
     picks = pick_within_budget(model_rows(build_rank_areas(signals))).groupBy(*keys).agg(F.min("place").alias("place"))
     sales = resolved_sales(t.property_sales, t.area_alias, t.area_lookup).where("known")
-    model = resampled_model(annual_history_rows(t), materialize(resampled_prices(sales)), signals.crime, signals.school)
+    prices = materialize(resampled_prices(sales, resamples))
+    model = resampled_model(annual_history_rows(t), prices, signals.crime, signals.school, resamples)
     again = pick_within_budget(materialize(model), by=["resample"])
     times = again.groupBy(*keys).agg(F.countDistinct("resample").alias("times"))
-    share = F.coalesce(F.col("times") / RESAMPLES, F.lit(0.0))
+    share = F.coalesce(F.col("times") / resamples, F.lit(0.0))
     return picks.join(times, keys, "left").select(*keys, "place", share.alias("certainty"))

@@ -3,8 +3,11 @@ alternatives within a budget."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,25 @@ MEASURES = ("size", "built", "sold")
 LEAST_VARIATION = 1e-10
 
 
+def _products(rows: DataFrame, columns: list[str]) -> np.ndarray:
+    """Sums of the products of every two columns over all rows, each counted ``n`` times. Every
+    task adds up its own, so that one small table is left of each."""
+    size = len(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            values = np.column_stack([batch[c] for c in columns])
+            total += values.T @ (values * np.asarray(batch["n"])[:, None])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size**2)), pa.array(total.ravel())], ["place", "value"])
+
+    parts = rows.select(F.col("n").cast("double").alias("n"), *columns).mapInArrow(run, "place long, value double")
+    out = np.zeros(size**2)
+    for r in parts.groupBy("place").agg(F.sum("value").alias("value")).collect():
+        out[r.place] = r.value
+    return out.reshape(size, size)
+
+
 def same_home_prices_of(rows: DataFrame) -> DataFrame:
     """``sale_count``, ``typical_price`` and ``same_home_price`` for every area in ``rows``, which
     have name, borough, home_type, price and the measures, null where unknown.
@@ -56,18 +78,14 @@ def same_home_prices_of(rows: DataFrame) -> DataFrame:
     encoded = known.select(*AREA, y.alias("y"), *[t.alias(n) for t, n in zip(terms(), names)])
     areas = materialize(encoded.groupBy(*AREA).agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in ("y", *names)]))
     # Within areas: all products less those of the areas' means.
-    pairs = [(a, b) for k, a in enumerate(names) for b in ("y", *names[k:])]
-    every = encoded.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in pairs]).first()
-    between = areas.agg(*[F.sum(F.col("n") * F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in pairs]).first()
+    within = _products(encoded.withColumn("n", F.lit(1)), names + ["y"]) - _products(areas, names + ["y"])
     overall = areas.agg(*[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in names], F.sum("n").alias("n")).first()
     shift, undecided = F.lit(0.0), F.lit(0.0)
     if overall.n:
-        within = {c: every[c] - between[c] for c in every.asDict()}
-        squares = np.array([[within[f"{min(a, b, key=names.index)}_{max(a, b, key=names.index)}"] for b in names] for a in names])
-        values, vectors = np.linalg.eigh(squares)
+        values, vectors = np.linalg.eigh(within[:-1, :-1])
         held = values > LEAST_VARIATION * overall.n
         by = vectors[:, held]
-        slopes = by @ ((by.T @ np.array([within[f"{a}_y"] for a in names])) / values[held])
+        slopes = by @ ((by.T @ within[:-1, -1]) / values[held])
         away = [F.lit(float(overall[c])) - F.col(c) for c in names]
         shift = sum((a * float(s) for a, s in zip(away, slopes)), F.lit(0.0))
         for direction in vectors[:, ~held].T:
@@ -228,7 +246,7 @@ def closest_affordable(areas: DataFrame, prices: DataFrame) -> DataFrame:
 
     def candidate(o: Column) -> Column:
         away = F.sqrt(F.pow(F.col("crime") - o["crime"], 2) + F.pow(F.col("school") - o["school"], 2))
-        return F.struct(away.alias("distance"), o["price"].alias("price"), o["name"].alias("name"))
+        return F.named_struct(F.lit("distance"), away, F.lit("price"), o["price"], F.lit("name"), o["name"])
 
     budgets = F.array(*map(F.lit, budget_values()))
     rows = priced.join(others, "home_type").select(

@@ -81,9 +81,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the session's shared checkpoint folder and
     continue from the written table, cutting lineage so later steps never recompute the
     raw scans. One job writes it (an RDD checkpoint would compute it twice), and the
-    read-back gets column pruning and file statistics."""
+    read-back gets column pruning and file statistics. The tables of an application lie in one
+    folder named for it, which can go when it has ended."""
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/arearank-stages/{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/arearank-stages/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

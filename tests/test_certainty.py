@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arearank.operators.ranking import pick_within_budget
-from arearank.plans import certainty
-from arearank.plans.certainty import resampled_model, resampled_prices, times_drawn
+from arearank.plans.certainty import pick_certainty, resampled_model, resampled_prices, times_drawn
 from arearank.plans.housing import annual_history_rows, build_recent_prices
 from arearank.plans.model import best_areas_in_budget, build_signals
 from arearank.sources.files import materialize
@@ -50,10 +49,9 @@ def test_ranking_of_unchanged_sales_gives_the_real_picks(spark, scale):
         assert_same_rows(got.where(F.col("resample") == k).select(*want.columns).collect(), want.collect(), want.columns)
 
 
-def test_certainty_names_the_picks(spark, monkeypatch):
-    monkeypatch.setattr(certainty, "RESAMPLES", 40)
+def test_certainty_names_the_picks(spark):
     folder = data_dir("sf0.001")
-    rows = certainty.pick_certainty(spark, folder).collect()
+    rows = pick_certainty(spark, folder, 40).collect()
     best = {}
     for r in best_areas_in_budget(spark, folder).collect():
         key = (r.budget, r.home_type, r.name)
