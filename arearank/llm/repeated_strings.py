@@ -34,6 +34,8 @@ PIECES_AT_ONCE = 1 << 13
 MOST_PIECES = 64
 
 PLACE_MASK = np.uint64((1 << 23) - 1)
+#: Bits for a stretch within its piece; a piece has fewer than ``length`` of them.
+PLACE_BITS = 9
 
 
 def _byte_hashes() -> np.ndarray:
@@ -57,26 +59,35 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
 def cut_pieces(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Pieces of the texts that lie in ``data`` from ``starts`` on (the last is its end): text
     number, first stretch, number of stretches, place of the anchor and its hash. The stretches
-    of a text with the same anchor make up a piece."""
+    of a text with the same anchor make up a piece. A text gives the same pieces whatever lies
+    around it; one longer than ``AT_ONCE`` is also cut there."""
+    text = 0
+    while text < len(starts) - 1:
+        after = max(text + 1, int(np.searchsorted(starts, starts[text] + AT_ONCE, "right")) - 1)
+        for begin in range(starts[text], starts[after] - length + 1, AT_ONCE):
+            yield _cut(data[begin : min(begin + AT_ONCE + length - 1, starts[after])], begin, starts, length)
+        text = after
+
+
+def _cut(data: np.ndarray, begin: int, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     reach = length - ANCHOR + 1
-    for begin in range(0, len(data) - length + 1, AT_ONCE):
-        hashes = anchor_hashes(data[begin : begin + AT_ONCE + length - 1])
-        # The least hash in reach, and the first of equal ones.
-        least, size = (hashes & ~PLACE_MASK) | np.arange(len(hashes), dtype=np.uint64), 1
-        while 2 * size <= reach:
-            least = np.minimum(least[:-size], least[size:])
-            size *= 2
-        if reach > size:
-            least = np.minimum(least[: size - reach], least[reach - size :])
-        anchor = (least & PLACE_MASK).astype(np.int64)
-        at = np.arange(len(anchor))
-        text = np.searchsorted(starts, at + begin, "right") - 1
-        whole = at + begin + length <= starts[text + 1]
-        new = np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])] & whole
-        first = np.flatnonzero(new)
-        ends = np.r_[first[1:], len(at)]
-        stretches = np.r_[0, np.cumsum(whole)]
-        yield text[first], first + begin, stretches[ends] - stretches[first], anchor[first] + begin, hashes[anchor[first]]
+    hashes = anchor_hashes(data)
+    # The least hash in reach, and the first of equal ones.
+    least, size = (hashes & ~PLACE_MASK) | np.arange(len(hashes), dtype=np.uint64), 1
+    while 2 * size <= reach:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    if reach > size:
+        least = np.minimum(least[: size - reach], least[reach - size :])
+    anchor = (least & PLACE_MASK).astype(np.int64)
+    at = np.arange(len(anchor)) + begin
+    text = np.searchsorted(starts, at, "right") - 1
+    whole = at + length <= starts[text + 1]
+    new = np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])] & whole
+    first = np.flatnonzero(new)
+    ends = np.r_[first[1:], len(at)]
+    stretches = np.r_[0, np.cumsum(whole)]
+    return text[first], first + begin, stretches[ends] - stretches[first], anchor[first] + begin, hashes[anchor[first]]
 
 
 def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,38 +196,42 @@ def _compare(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _compare_one_by_one(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with many pieces: every stretch by its checksum."""
+    """The same for anchors with many pieces: every stretch by its checksum. A stretch is named by
+    one number, that of its piece and its place in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch["n"].to_numpy()
-            piece = np.repeat(np.arange(len(n)), n)
-            place = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+            first = np.repeat((batch["piece"].to_numpy() << PLACE_BITS) - np.cumsum(n) + n, n)
             content = []
             for data, size in zip(batch["bytes"], n.tolist()):
                 view = memoryview(data.as_buffer())
                 content += [xxhash.xxh3_128_digest(view[i : i + length]) for i in range(size)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["key"].take(pa.array(piece)),
-                    pa.array(batch["start"].to_numpy()[piece] + place),
-                    pa.array(content, pa.binary()),
-                ],
-                ["key", "start", "content"],
-            )
-
-    kind = pieces.schema["key"].dataType.simpleString()
-    stretches = materialize(pieces.mapInArrow(run, f"key {kind}, start long, content binary"))
-    place = F.struct("key", "start")
-    repeated = stretches.groupBy("content").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
-    return stretches.join(repeated, "content", "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
+            a, b = np.frombuffer(b"".join(content), np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(first + np.arange(len(first))), pa.array(a), pa.array(b)], ["place", "a", "b"])
+
+    stretches = pieces.select("piece", "n", "bytes").mapInArrow(run, "place long, a long, b long")
+    repeated = stretches.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+    places = (
+        stretches.join(repeated, ["a", "b"], "left_semi")
+        .groupBy(F.shiftright("place", PLACE_BITS).alias("piece"))
+        .agg(F.array_sort(F.collect_list(F.col("place").bitwiseAND((1 << PLACE_BITS) - 1))).alias("at"))
+    )
+    # The first and last stretch of a run overlap, so they cover all of it.
+    ends = F.filter("at", lambda x, i: ~(F.get("at", i - 1).eqNullSafe(x - 1) & F.get("at", i + 1).eqNullSafe(x + 1)))
+    start = F.col("start") + F.col("x")
+    return (
+        places.select("piece", F.explode(ends).alias("x"))
+        .join(pieces.select("piece", "key", "start"), "piece")
+        .select("key", start.alias("start"), (start + length).alias("end"))
+    )
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key``, ``start`` and ``end`` (exclusive) of runs of bytes that are covered by strings of
     ``length`` bytes that also start elsewhere; runs may overlap. ``texts`` has a ``key``, which
     tells texts apart, and ``bytes``."""
-    pieces = materialize(_pieces(texts, length))
+    pieces = _pieces(texts, length)  # cheaper to cut twice than to write
     own = ["anchor", "before", "content"]
     place = F.struct("key", "start")
     classes = materialize(
@@ -233,13 +248,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_list("piece").alias("pieces"))
     )
+    # Equal rows have one key and are one text.
     found = materialize(
-        texts.join(wanted, "key")
+        texts.join(wanted.hint("merge"), "key")
+        .groupBy("key")
+        .agg(F.any_value("bytes").alias("bytes"), F.any_value("pieces").alias("pieces"))
         .select("key", "bytes", F.explode("pieces").alias("p"))
         .select("key", "p.*", F.substring("bytes", F.col("p.start").cast("int") + 1, F.col("p.n") + (length - 1)).alias("bytes"))
+        .withColumn("piece", F.monotonically_increasing_id())
     )
     few = F.col("n_kinds") <= MOST_PIECES
-    partly = _compare(found.where(few), length).union(_compare_one_by_one(found.where(~few), length))
+    partly = _compare(found.where(few).drop("piece"), length).union(_compare_one_by_one(found.where(~few), length))
     return whole.union(partly)
 
 

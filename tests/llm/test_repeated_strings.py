@@ -78,5 +78,15 @@ def test_equal_rows_and_null_ids(spark, tmp_path):
     assert got == {(k, len(t), 0, 0, hashlib.sha256(t.encode()).hexdigest()) for k, t in rows[2:]}
 
 
+@pytest.mark.parametrize("most_pieces", [64, 1])
+def test_equal_rows_are_not_cut_where_another_text_shares_a_part(spark, monkeypatch, most_pieces):
+    monkeypatch.setattr(repeated_strings, "MOST_PIECES", most_pieces)
+    rng = random.Random(9)
+    before, shared, after, other = ("".join(rng.choices("abcdefghij", k=700)) for _ in range(4))
+    rows = [(7, f"{before}<{shared}>{after}")] * 2 + [(8, f"{other}({shared})")]
+    got = cut_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(bytes(r.kept).decode() for r in got) == sorted([f"{before}<>{after}"] * 2 + [f"{other}()"])
+
+
 def test_empty_table(spark):
     assert cut_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).collect() == []
