@@ -150,40 +150,64 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return made.withColumn("chunk", F.monotonically_increasing_id())
 
 
-ROUND = "chunk long, words array<long>, phrases array<long>, lefts array<long>, rights array<long>, times array<long>"
+def _chunk_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of chunk tables one by one: the id as a number, all else as Arrow arrays."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = {name: batch[name][k] for name in batch.schema.names}
+            yield {name: v.as_py() if name == "chunk" else v.values for name, v in row.items()}
 
 
-def _round(chunks: DataFrame, size: int) -> DataFrame:
-    """Chunks with the phrases of ``size`` words that their ``numbers`` name, and the counts of
-    all pairs of such a phrase and the word after it."""
+def _held(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Words and phrases of a chunk; words are phrases at first, and then stored once."""
+    words, phrases = chunk["words"].to_numpy(), chunk["phrases"].to_numpy()
+    return words, phrases if len(phrases) else words
 
-    def step(chunk: dict) -> pa.RecordBatch:
+
+def _name_phrases(chunks: DataFrame, size: int) -> DataFrame:
+    """Chunks with the phrases of ``size`` words that their ``numbers`` name."""
+
+    def name(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
         numbers = chunk["numbers"]
         values = {f.name: numbers.field(f.name).to_numpy() for f in numbers.type}
         if size == 1:
-            named = np.zeros(int(chunk["codes"].to_numpy().max(initial=0)) + 1, np.int64)
+            codes = chunk["codes"].to_numpy()
+            named = np.zeros(int(codes.max(initial=0)) + 1, np.int64)
             named[values["place"] + 1] = values["number"]
-            words = phrases = named[chunk["codes"].to_numpy()]
-        else:
-            words, old = chunk["words"].to_numpy(), chunk["phrases"].to_numpy()
-            at, after = extend(words, old, size - 1)
-            phrases = np.zeros(len(words), np.int64)
-            phrases[at] = find_pairs(old[at], after, values["left"], values["right"], values["number"])
-        words, phrases = shorten(words, phrases, size)
-        at, after = extend(words, phrases, size)
-        made = (words, phrases, *count_pairs(phrases[at], after))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([chunk["chunk"]], pa.int64()), *(_list(x, pa.int64()) for x in made)],
-            ["chunk", "words", "phrases", "lefts", "rights", "times"],
-        )
+            return shorten(named[codes], named[codes], size)[0], np.array([], np.int64)
+        words, old = _held(chunk)
+        at, after = extend(words, old, size - 1)
+        phrases = np.zeros(len(words), np.int64)
+        phrases[at] = find_pairs(old[at], after, values["left"], values["right"], values["number"])
+        return shorten(words, phrases, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch[name][k] for name in batch.schema.names}
-                yield step({name: v.as_py() if name == "chunk" else v.values for name, v in row.items()})
+        for chunk in _chunk_arrays(batches):
+            made = [_list(x, pa.int64()) for x in name(chunk)]
+            yield pa.RecordBatch.from_arrays([pa.array([chunk["chunk"]], pa.int64()), *made], ["chunk", "words", "phrases"])
+
+    return materialize(chunks.mapInArrow(run, "chunk long, words array<long>, phrases array<long>"))
 
-    return materialize(chunks.mapInArrow(run, ROUND))
+
+def _count_pairs(chunks: DataFrame, size: int) -> DataFrame:
+    """How often each phrase of ``size`` words and the word after it stand in each chunk."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunk_arrays(batches):
+            words, phrases = _held(chunk)
+            at, after = extend(words, phrases, size)
+            counted = count_pairs(phrases[at], after)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(counted[0]), chunk["chunk"])), *(pa.array(x, pa.int64()) for x in counted)],
+                ["chunk", "lefts", "rights", "times"],
+            )
+
+    return chunks.mapInArrow(run, "chunk long, lefts long, rights long, times long")
+
+
+def _number(times: Column, row: Column) -> Column:
+    """A number of its own for each frequent pair, lower for one at least twice as frequent."""
+    return F.shiftleft(63 - F.floor(F.log2(times)), 57).bitwiseOR(row)
 
 
 def frequent_phrases(
@@ -211,16 +235,20 @@ def frequent_phrases(
     for size in range(1, most_words):
         numbers = named.groupBy("chunk").agg(F.collect_list("number").alias("numbers"))
         joined = rows.join(numbers, "chunk", "left").withColumn("numbers", F.coalesce("numbers", F.array().cast(kind)))
-        rows = _round(joined, size)
-        pairs = rows.select("chunk", F.explode(F.arrays_zip("lefts", "rights", "times")).alias("p")).select("chunk", "p.*")
-        frequent = pairs.groupBy("lefts", "rights").agg(F.sum("times").alias("times")).where(F.col("times") >= least_count)
-        ranked = sequence_ids(frequent, [F.col("times").desc(), F.col("lefts"), F.col("rights")], "number", start=1)
-        ranked = materialize(ranked)
-        named = pairs.join(ranked.drop("times"), ["lefts", "rights"]).select(
+        rows = _name_phrases(joined, size)
+        # Each pair is dealt out once, with one row for each chunk that has it.
+        own = Window.partitionBy("lefts", "rights")
+        frequent = _count_pairs(rows, size).withColumn("total", F.sum("times").over(own)).where(F.col("total") >= least_count)
+        pairs = materialize(
+            frequent.withColumn("row", F.monotonically_increasing_id()).select(
+                "chunk", "lefts", "rights", "total", _number(F.col("total"), F.min("row").over(own)).alias("number")
+            )
+        )
+        named = pairs.select(
             "chunk", F.struct(F.col("lefts").alias("left"), F.col("rights").alias("right"), "number").alias("number")
         )
         kind = "array<struct<left:long,right:long,number:long>>"
-        rows = rows.select("chunk", "words", "phrases")
+        ranked = pairs.select("number", "lefts", "rights", F.col("total").alias("times")).distinct()
         head = level.select(F.col("number").alias("lefts"), "lang", "phrase", F.array_append("heads", F.col("times")).alias("heads"))
         last = words.select(F.col("number").alias("rights"), F.col("phrase").alias("word"))
         level = materialize(
