@@ -37,24 +37,16 @@ def _boxes(cents: DataFrame, cell: str, *inside: str) -> DataFrame:
     return boxes.groupBy(*inside).agg(F.collect_list(box).alias("_cells"))
 
 
-def _near(cells: Column) -> Column:
-    """The cells whose box is not farther from the point than all of another's is."""
-    x, y = F.col("_px"), F.col("_py")
+#: Squared distances from the point to the farthest and to the nearest point of a cell's box.
+_FAR = "pow(greatest(abs(_px - c.x0), abs(_px - c.x1)), 2) + pow(greatest(abs(_py - c.y0), abs(_py - c.y1)), 2)"
+_GAP = "pow(greatest(c.x0 - _px, _px - c.x1, 0.0D), 2) + pow(greatest(c.y0 - _py, _py - c.y1, 0.0D), 2)"
 
-    def far(c: Column) -> Column:
-        dx = F.greatest(F.abs(x - c["x0"]), F.abs(x - c["x1"]))
-        dy = F.greatest(F.abs(y - c["y0"]), F.abs(y - c["y1"]))
-        return dx * dx + dy * dy
 
-    def gap(c: Column) -> Column:
-        dx = F.greatest(c["x0"] - x, x - c["x1"], F.lit(0.0))
-        dy = F.greatest(c["y0"] - y, y - c["y1"], F.lit(0.0))
-        return dx * dx + dy * dy
-
-    # One array element binds the least reach, so it is found once. The margin is for rounding.
-    reach = F.array(F.array_min(F.transform(cells, far)) * (1 + 1e-9))
-    near = F.transform(reach, lambda r: F.filter(cells, lambda c: gap(c) <= r))
-    return F.transform(F.flatten(near), lambda c: c["cell"])
+def _near() -> Column:
+    """The ``_cells`` whose box is not farther from the point than all of another's is."""
+    # An array of one element binds the least reach, so it is found once. The margin is for rounding.
+    reach = f"array(array_min(transform(_cells, c -> {_FAR})) * (1 + 1e-9D))"
+    return F.expr(f"transform(flatten(transform({reach}, r -> filter(_cells, c -> {_GAP} <= r))), c -> c.cell)")
 
 
 def nearest_centroid(
@@ -80,9 +72,9 @@ def nearest_centroid(
         .dropna()
         .distinct()
         .withColumn("_cells", wide)
-        .select("_px", "_py", F.explode(_near(F.col("_cells"))).alias("_wide"))
+        .select("_px", "_py", F.explode(_near()).alias("_wide"))
         .join(_boxes(cents, "_small", "_wide"), "_wide")
-        .select("_px", "_py", "_wide", F.explode(_near(F.col("_cells"))).alias("_small"))
+        .select("_px", "_py", "_wide", F.explode(_near()).alias("_small"))
         .join(cents, ["_wide", "_small"])
         .groupBy("_px", "_py")
         .agg(
