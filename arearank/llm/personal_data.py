@@ -183,12 +183,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
+    def counted(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-            for k, name in enumerate(KINDS[:4])
-        ],
+        *[counted(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:4])],
         F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
         listed(F.concat("known", "found")).alias("spans"),
     )

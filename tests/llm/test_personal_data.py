@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 import re
 
-from arearank.llm.personal_data import find_personal_data, known_data
+from arearank.llm.personal_data import document_personal_data, find_personal_data, known_data
 
 
 def plain_data(text):
@@ -64,5 +64,18 @@ def test_labels_are_found_on_their_own_line(spark):
     assert found == {f"AB-99{k:03}-7" for k in range(50)} | {f"CD-55{k:03}" for k in range(12)}
 
 
+def test_each_kind_is_counted_on_its_own(spark, tmp_path):
+    rows = [
+        (1, "card 4111 1111 1111 1111", (0, 0, 1, 0)),
+        (2, "10.0.0.1, then 10.0.0.2 and +1 555 123 4567", (0, 2, 0, 1)),
+        (3, "ann@example.org bob@example.org +1 555 123 4567", (2, 0, 0, 1)),
+        (4, None, (0, 0, 0, 0)),
+    ]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert got == {k: counts for k, _, counts in rows}
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
