@@ -164,6 +164,14 @@ def _held(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
     return words, phrases if len(phrases) else words
 
 
+def with_numbers(chunks: DataFrame, named: DataFrame, kind: str) -> DataFrame:
+    """Chunks with all of their ``numbers``, of type ``kind``. These are as many as the different words
+    or pairs of all chunks, yet their files are tiny, so Spark would take them for a small table and
+    gather them in the driver to broadcast them; a merge join keeps them on the executors."""
+    numbers = named.groupBy("chunk").agg(F.collect_list("number").alias("numbers")).hint("merge")
+    return chunks.join(numbers, "chunk", "left").withColumn("numbers", F.coalesce("numbers", F.array().cast(kind)))
+
+
 def _name_phrases(chunks: DataFrame, size: int) -> DataFrame:
     """Chunks with the phrases of ``size`` words that their ``numbers`` name."""
 
@@ -233,9 +241,7 @@ def frequent_phrases(
     rows = chunks.select("chunk", "codes")
     kind = "array<struct<place:int,number:long>>"
     for size in range(1, most_words):
-        numbers = named.groupBy("chunk").agg(F.collect_list("number").alias("numbers"))
-        joined = rows.join(numbers, "chunk", "left").withColumn("numbers", F.coalesce("numbers", F.array().cast(kind)))
-        rows = _name_phrases(joined, size)
+        rows = _name_phrases(with_numbers(rows, named, kind), size)
         # Each pair is dealt out once, with one row for each chunk that has it.
         own = Window.partitionBy("lefts", "rights")
         frequent = _count_pairs(rows, size).withColumn("total", F.sum("times").over(own)).where(F.col("total") >= least_count)

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from arearank.llm import collocations
-from arearank.llm.collocations import count_pairs, find_collocations, find_pairs
+from arearank.llm.collocations import count_pairs, find_collocations, find_pairs, with_numbers
 
 
 def plain_collocations(rows, most_words, least, most):
@@ -82,5 +82,14 @@ def test_pairs_in_full_and_sparse_tiles():
     assert found.tolist() == [known.get(p, 0) for p in zip(left.tolist(), right.tolist())]
 
 
+def test_numbers_of_chunks_are_not_broadcast(spark, tmp_path):
+    # 300,000 numbers, in files of a few KB.
+    spark.range(300_000).selectExpr("id % 3 chunk", "struct(1 place, 2L number) number").write.parquet(f"{tmp_path}/named")
+    chunks = spark.createDataFrame([(0, [1]), (7, [1])], "chunk long, codes array<int>")
+    joined = with_numbers(chunks, spark.read.parquet(f"{tmp_path}/named"), "array<struct<place:int,number:long>>")
+    assert {r.chunk: len(r.numbers) for r in joined.collect()} == {0: 100_000, 7: 0}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark):
     assert find_collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
