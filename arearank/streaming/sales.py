@@ -1,13 +1,13 @@
 """Streaming sale intake and price summary with exactly-once table outputs.
 
-Sale lines arrive as Parquet files in a landing folder. Re-delivered lines are removed
-with streaming de-duplication on (source_file, line_no); its state remembers every line
-seen, so a copy arriving in a later micro-batch is still dropped, and no line is
-dropped for arriving late. On a large cluster that state should live in the RocksDB
-state store provider.
-
-The intake appends with Spark's file sink. The summary is replaced per micro-batch with
-``foreachBatch``. Each batch writes a fresh
+Sale lines arrive as Parquet files in a landing folder. A line is known by (source_file,
+line_no); a copy arriving in a later micro-batch is still dropped, and no line is dropped
+for arriving late.
+
+The intake appends with Spark's file sink and remembers lines in the stream's state, which on
+a large cluster should live in the RocksDB state store provider. The summary keeps its lines in
+a table instead and joins each micro-batch with it in ``foreachBatch``, so no executor has to
+hold all lines in memory; then it adds the new ones to the summary. Each batch writes a fresh
 attempt folder named by its batch id; a batch is visible only once its attempt carries
 Spark's ``_SUCCESS`` marker, and readers take one complete attempt per batch id. A batch
 replayed after a failure therefore produces a second, identical attempt rather than
@@ -19,9 +19,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arearank.operators.names import resolve_area_names
-from arearank.operators.sales import market_sales_rows, typed_sales
+from arearank.operators.sales import LINE_KEY, market_lines, typed_sales
 from arearank.operators.summaries import price_summary
 from arearank.sources.files import list_children, path_exists
 from arearank.sources.tables import SCHEMAS
@@ -38,8 +39,8 @@ def read_sale_arrivals(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def _batch_dir(folder: str, batch_id: int) -> str:
-    return f"{folder}/batch-{batch_id:012d}"
+def _batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
 
 
 def latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
@@ -53,18 +54,26 @@ def latest_batch(spark: SparkSession, folder: str, before: int | None = None) ->
     return None
 
 
-def write_attempt(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("errorifexists").parquet(f"{_batch_dir(folder, batch_id)}/attempt-{uuid.uuid1().hex}")
+def write_attempt(df: DataFrame, folder: str, batch_id: int) -> str:
+    path = f"{folder}/{_batch_name(batch_id)}/attempt-{uuid.uuid1().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
-# ----------------------------------------------------------------------------- price summary
+def keep_new_lines(lines: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Those of a batch's lines that no earlier batch had, each once. They are added to the table
+    under ``folder``, by which later batches know them."""
+    spark = lines.sparkSession
+    new = lines.dropDuplicates(LINE_KEY)
+    # Failed attempts of earlier batches count too: they hold no line that their batch lacks.
+    earlier = [f"{folder}/{name}/*" for name in list_children(spark, folder) if name < _batch_name(batch_id)]
+    if earlier:
+        seen = spark.read.schema(lines.select(*LINE_KEY).schema).parquet(*earlier)
+        new = new.join(seen, [new[k].eqNullSafe(seen[k]) for k in LINE_KEY], "left_anti")
+    return spark.read.schema(lines.schema).parquet(write_attempt(new, folder, batch_id))
 
 
-def price_summary_updates(arrivals: DataFrame, aliases: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Streaming aggregate of the recent price summary; in update mode each batch emits
-    the current values of the groups it changed."""
-    rows = resolve_area_names(market_sales_rows(arrivals), aliases, lookup).where("known")
-    return price_summary(rows, SUMMARY_KEYS)
+# ----------------------------------------------------------------------------- price summary
 
 
 def latest_summary(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
@@ -73,22 +82,26 @@ def latest_summary(spark: SparkSession, folder: str, before: int | None = None)
     return spark.read.parquet(found) if found else None
 
 
-def upsert_summary(folder: str):
-    """foreachBatch function replacing the changed groups in the summary table: each
-    batch writes a new version made of the previous version without those groups plus
-    their new values."""
+def add_summaries(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The price summary of the sales of two summaries."""
+    n = F.col("sale_count")
+    return one.unionByName(other).groupBy(*SUMMARY_KEYS).agg(
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        (F.sum(n * F.col("mean_price")) / F.sum(n)).alias("mean_price"),
+        F.sum(n).alias("sale_count"),
+    )
+
+
+def upsert_summary(folder: str, aliases: DataFrame, lookup: DataFrame):
+    """foreachBatch function that adds a batch's new lines to the summary table under ``folder``:
+    each batch writes a new version, in which their groups have new values."""
 
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = updates.persist()  # read twice; it would update the stream's state again
-        previous = latest_summary(spark, folder, before=batch_id)
-        if previous is None:
-            merged = updates
-        else:
-            kept = previous.join(updates.select(*SUMMARY_KEYS), SUMMARY_KEYS, "left_anti")
-            merged = kept.unionByName(updates)
-        write_attempt(merged, folder, batch_id)
-        updates.unpersist()
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        new = keep_new_lines(lines, f"{folder}/lines", batch_id)
+        updates = price_summary(resolve_area_names(new, aliases, lookup).where("known"), SUMMARY_KEYS)
+        previous = latest_summary(lines.sparkSession, folder, before=batch_id)
+        write_attempt(updates if previous is None else add_summaries(previous, updates), folder, batch_id)
 
     return apply
 
@@ -104,10 +117,9 @@ def run_price_summary(
 ) -> DataFrame:
     """Consume every file now in ``landing`` (resuming from ``checkpoint``), keep the
     summary table under ``output`` current, and return its latest version."""
-    updates = price_summary_updates(read_sale_arrivals(spark, landing, files_per_batch), aliases, lookup)
     query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(upsert_summary(output))
+        market_lines(read_sale_arrivals(spark, landing, files_per_batch))
+        .writeStream.foreachBatch(upsert_summary(output, aliases, lookup))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

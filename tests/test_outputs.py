@@ -18,7 +18,7 @@ from arearank.settings import HOME_TYPES, Weights
 from arearank.sources.tables import SCHEMAS, Tables, read_table
 from arearank.plans.housing_sql import PRICE_ALERTS_SQL
 from arearank.streaming.alerts import find_alerts, run_price_alerts
-from arearank.streaming.sales import run_price_summary, run_sales_quarantine
+from arearank.streaming.sales import keep_new_lines, run_price_summary, run_sales_quarantine
 from tests.helpers import assert_same_rows, compare_with_sql, data_dir
 
 
@@ -81,6 +81,24 @@ def test_streaming_summary_counts_each_line_once(spark, tmp_path):
     assert_same_rows(got.select(*cols).collect(), want.collect(), cols)
 
 
+def test_replayed_batch_has_the_same_new_lines(spark, tmp_path):
+    def new(rows, batch_id):
+        lines = spark.createDataFrame(rows, "source_file string, line_no long, price double")
+        return sorted((tuple(r) for r in keep_new_lines(lines, str(tmp_path / "lines"), batch_id).collect()), key=str)
+
+    assert new([("a", 1, 5.0), ("a", 1, 5.0), ("a", None, 6.0)], 0) == [("a", 1, 5.0), ("a", None, 6.0)]
+    for _ in range(2):
+        assert new([("a", 1, 5.0), ("a", 2, 5.0), ("b", 1, 7.0), ("a", None, 6.0)], 1) == [("a", 2, 5.0), ("b", 1, 7.0)]
+
+
+@pytest.mark.parametrize("run", [run_price_summary])
+def test_lines_seen_are_not_held_in_memory(spark, tmp_path, run):
+    t = Tables(spark, data_dir("sf0.001"))
+    t.property_sales.limit(100).write.parquet(str(tmp_path / "landing" / "a"))
+    run(spark, str(tmp_path / "landing" / "*"), t.area_alias, t.area_lookup, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert "commits" in os.listdir(tmp_path / "ckpt") and not os.path.exists(tmp_path / "ckpt" / "state")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_alerts_do_not_depend_on_the_batches(spark, tmp_path, scale):
     folder = data_dir(scale)
