@@ -91,7 +91,7 @@ def test_replayed_batch_has_the_same_new_lines(spark, tmp_path):
         assert new([("a", 1, 5.0), ("a", 2, 5.0), ("b", 1, 7.0), ("a", None, 6.0)], 1) == [("a", 2, 5.0), ("b", 1, 7.0)]
 
 
-@pytest.mark.parametrize("run", [run_price_summary])
+@pytest.mark.parametrize("run", [run_price_summary, run_price_alerts])
 def test_lines_seen_are_not_held_in_memory(spark, tmp_path, run):
     t = Tables(spark, data_dir("sf0.001"))
     t.property_sales.limit(100).write.parquet(str(tmp_path / "landing" / "a"))
