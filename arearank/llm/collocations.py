@@ -1,10 +1,14 @@
 """Phrases whose words stand together more often than their parts would by chance.
 
-Texts are dealt into chunks. Frequent words get numbers by frequency, the most frequent first,
-so that the pairs of neighbours in a chunk crowd into few tiles of a table of number by number.
-Full tiles are counted in place, one cell for each pair, and sparse ones as sorted lists. The
-counts of all chunks are added up by pair. Frequent pairs are numbered in turn and take the
-place of words, so the next round counts phrases of one word more.
+Texts are dealt into chunks, and each chunk counts its words. Slices of all words add up the counts
+of the chunks, give numbers to the frequent words, the most frequent first, and tell each chunk
+those of its own. So the pairs of neighbours in a chunk crowd into few tiles of a table of number by
+number. Full tiles are counted in place, one cell for each pair, and sparse ones as sorted lists.
+Pairs are added up and numbered like words. Frequent pairs then take the place of words, so the
+next round counts phrases of one word more.
+
+What chunks and slices exchange are compressed lists, one for each chunk and slice, not a row for
+each word or pair: most pairs stand in a chunk only once, so there are nearly as many as words.
 
 A phrase is at most as frequent as its parts, so no frequent phrase is missed.
 """
@@ -14,20 +18,23 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from arearank.operators.sequence import sequence_ids
 from arearank.sources.files import materialize
 
 MOST_WORDS = 5
 LEAST_COUNT = 100
 MOST_PHRASES = 2000
 UNKNOWN = "und"
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 24
+#: Words of all texts for each slice; a slice has at most as many counts to add up.
+SLICE_WORDS = 1 << 22
 #: Numbers along each side of a tile, and the share of its cells from which a tile is full.
 TILE = 1 << 10
 FULL = 1 / 8
@@ -38,6 +45,13 @@ _PLAIN = bytes(
 )
 
 
+#: What slices find: rows with a number for all, and rows with a chunk for that chunk.
+_ADDED = pa.schema({
+    "chunk": pa.int64(), "part": pa.binary(), "number": pa.int64(), "times": pa.int64(),
+    "word": pa.string(), "left": pa.int64(), "right": pa.int64(),
+})
+
+
 def text_words(text: str) -> list[bytes]:
     """Words in order; a line feed stands between pieces, and empty ones may stand anywhere."""
     return text.encode().translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
@@ -102,13 +116,30 @@ def shorten(words: np.ndarray, phrases: np.ndarray, size: int) -> tuple[np.ndarr
     return np.where(inside, words, 0)[keep], phrases[keep]
 
 
-def _list(values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
+def pack(columns: dict[str, np.ndarray | pa.Array]) -> bytes:
+    """Columns of equal length as one compressed value. Numpy columns hold no number below 0 and are
+    stored in as few bytes as they need."""
+    batch = pa.RecordBatch.from_pydict({
+        name: c.astype(np.min_scalar_type(c.max(initial=0))) if isinstance(c, np.ndarray) else c for name, c in columns.items()
+    })
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def unpack(value: pa.BinaryScalar) -> dict[str, np.ndarray | pa.Array]:
+    """The columns of a packed value, numbers as 64-bit integers."""
+    batch = pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+    return {
+        name: c if pa.types.is_string(c.type) else c.to_numpy().astype(np.int64)
+        for name, c in zip(batch.schema.names, batch.columns)
+    }
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of texts: their different words with language and count, and the whole as ``codes``,
-    places in that list from 1, with 0 between pieces."""
+    """Chunks of texts: ``sizes``, the number of words in each language, ``words``, the different ones
+    with language and count, and the whole as ``codes``, places in that list from 1, with 0 between pieces."""
 
     def chunk(rows: list[tuple[str, str]]) -> pa.RecordBatch:
         numbers: dict[str, defaultdict] = {}
@@ -122,16 +153,23 @@ def _chunks(docs: DataFrame) -> DataFrame:
             parts += [np.fromiter(map(own.__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
         codes = np.concatenate(parts)
         codes = codes[codes >= 0]
-        keys = sorted((k, lang, w.decode()) for lang, own in numbers.items() for w, k in own.items() if k > 0)
-        times = np.bincount(codes, minlength=len(keys) + 1)[1:]
+        times = np.bincount(codes, minlength=next(after))[1:]
+        names = [""] * len(times)
+        sizes = []
+        for lang, own in numbers.items():
+            places = [k - 1 for k in own.values() if k > 0]
+            sizes.append({"lang": lang, "n": int(times[places].sum())})
+            for word, k in own.items():
+                if k > 0:
+                    names[k - 1] = f"{lang}\t{word.decode()}"
+        made = {"word": pa.array(names, pa.string()), "times": times}
         return pa.RecordBatch.from_arrays(
             [
-                _list([lang for _, lang, _ in keys], pa.string()),
-                _list([word for *_, word in keys], pa.string()),
-                _list(times, pa.int64()),
-                _list(codes, pa.int32()),
+                pa.array([sizes], pa.list_(pa.struct({"lang": pa.string(), "n": pa.int64()}))),
+                pa.array([pack(made)], pa.binary()),
+                pa.array([pack({"codes": codes})], pa.binary()),
             ],
-            ["langs", "words", "times", "codes"],
+            ["sizes", "words", "codes"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,26 +184,111 @@ def _chunks(docs: DataFrame) -> DataFrame:
         if rows:
             yield chunk(rows)
 
-    made = docs.mapInArrow(run, "langs array<string>, words array<string>, times array<long>, codes array<int>")
+    made = docs.mapInArrow(run, "sizes array<struct<lang:string,n:long>>, words binary, codes binary")
     return made.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _chunk_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of chunk tables one by one: the id as a number, all else as Arrow arrays."""
-    for batch in batches:
-        for k in range(batch.num_rows):
-            row = {name: batch[name][k] for name in batch.schema.names}
-            yield {name: v.as_py() if name == "chunk" else v.values for name, v in row.items()}
+def deal(chunk: int, own: np.ndarray, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """The counts of a chunk, one row for each slice that has any; ``own`` names the slice of each count."""
+    order = np.argsort(own, kind="stable")
+    slices, starts = np.unique(own[order], return_index=True)
+    parts = [pack({name: c.take(at) for name, c in columns.items()}) for at in np.split(order, starts[1:])] if len(own) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array(slices, pa.int64()), pa.array([chunk] * len(slices), pa.int64()), pa.array(parts, pa.binary())],
+        ["slice", "chunk", "part"],
+    )
+
+
+_DEALT = "slice long, chunk long, part binary"
+
+
+def _deal_words(chunks: DataFrame, slices: int) -> DataFrame:
+    """How often each word stands in each chunk, dealt into slices of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, words in zip(batch["chunk"], batch["words"]):
+                held = unpack(words)
+                names = held["word"].to_pylist()
+                own = np.fromiter((crc32(name.encode()) % slices for name in names), np.int64, len(names))
+                yield deal(chunk.as_py(), own, held | {"place": np.arange(1, len(names) + 1)})
+
+    return chunks.select("chunk", "words").mapInArrow(run, _DEALT)
+
+
+def _deal_pairs(chunks: DataFrame, size: int, slices: int) -> DataFrame:
+    """How often each phrase of ``size`` words and the word after it stand in each chunk, dealt into
+    slices of pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, held in zip(batch["chunk"], batch["held"]):
+                words, phrases = _held(held)
+                at, after = extend(words, phrases, size)
+                lefts, rights, times = count_pairs(phrases[at], after)
+                mixed = lefts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + rights.astype(np.uint64)
+                mixed *= np.uint64(0xBF58476D1CE4E5B9)
+                own = (mixed >> np.uint64(32)).astype(np.int64) % slices
+                yield deal(chunk.as_py(), own, {"left": lefts, "right": rights, "times": times})
+
+    return chunks.mapInArrow(run, _DEALT)
 
 
-def _held(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
+def _held(value: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
     """Words and phrases of a chunk; words are phrases at first, and then stored once."""
-    words, phrases = chunk["words"].to_numpy(), chunk["phrases"].to_numpy()
-    return words, phrases if len(phrases) else words
+    held = unpack(value)
+    return held["words"], held.get("phrases", held["words"])
+
+
+def _joined(parts: list[dict], name: str) -> np.ndarray:
+    return np.concatenate([np.array([], np.int64), *(p[name] for p in parts)])
+
+
+def _add_up(dealt: DataFrame, slices: int, least_count: int) -> DataFrame:
+    """Words or pairs that occur at least ``least_count`` times in all chunks, with ``times`` and a
+    ``number`` from 1, lower for more frequent ones of a slice. And a row for each chunk and slice that
+    has some of them, with their places or pairs and numbers as ``part``."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        parts = [unpack(part) for part in rows["part"]]
+        words = "word" in parts[0]
+        if words:
+            names = pa.concat_arrays([p["word"] for p in parts]).dictionary_encode()
+            codes = names.indices.to_numpy()
+        else:
+            lefts, a = np.unique(_joined(parts, "left"), return_inverse=True)
+            rights, b = np.unique(_joined(parts, "right"), return_inverse=True)
+            codes = a * len(rights) + b
+        codes, ids = np.unique(codes, return_inverse=True)
+        totals = np.zeros(len(codes), np.int64)
+        np.add.at(totals, ids, _joined(parts, "times"))
+        often = np.flatnonzero(totals >= least_count)
+        often = often[np.argsort(-totals[often], kind="stable")]
+        number = np.zeros(len(codes), np.int64)
+        number[often] = np.arange(len(often)) * slices + rows["slice"][0].as_py() + 1
+        found = {"number": number[often], "times": totals[often]}
+        if words:
+            found["word"] = names.dictionary.take(codes[often])
+        else:
+            found |= {"left": lefts[codes[often] // len(rights)], "right": rights[codes[often] % len(rights)]}
+        told = {"chunk": [], "part": []}
+        start = 0
+        for chunk, part in zip(rows["chunk"], parts):
+            own = number[ids[start : start + len(part["times"])]]
+            start += len(own)
+            hit = np.flatnonzero(own)
+            if len(hit):
+                told["chunk"].append(chunk.as_py())
+                held = {k: part[k][hit] for k in ("place", "left", "right") if k in part}
+                told["part"].append(pack(held | {"number": own[hit]}))
+        tables = [pa.table(t).cast(pa.schema([f for f in _ADDED if f.name in t])) for t in (told, found)]
+        return pa.concat_tables([_ADDED.empty_table(), *tables], promote_options="default")
+
+    return materialize(dealt.groupBy("slice").applyInArrow(add, from_arrow_schema(_ADDED)))
 
 
 def with_numbers(chunks: DataFrame, named: DataFrame, kind: str) -> DataFrame:
-    """Chunks with all of their ``numbers``, of type ``kind``. These are as many as the different words
+    """Chunks with all of their ``numbers``, of type ``kind``. These may be as many as the different words
     or pairs of all chunks, yet their files are tiny, so Spark would take them for a small table and
     gather them in the driver to broadcast them; a merge join keeps them on the executors."""
     numbers = named.groupBy("chunk").agg(F.collect_list("number").alias("numbers")).hint("merge")
@@ -175,47 +298,25 @@ def with_numbers(chunks: DataFrame, named: DataFrame, kind: str) -> DataFrame:
 def _name_phrases(chunks: DataFrame, size: int) -> DataFrame:
     """Chunks with the phrases of ``size`` words that their ``numbers`` name."""
 
-    def name(chunk: dict) -> tuple[np.ndarray, np.ndarray]:
-        numbers = chunk["numbers"]
-        values = {f.name: numbers.field(f.name).to_numpy() for f in numbers.type}
+    def name(held: pa.BinaryScalar, numbers: list[dict]) -> dict[str, np.ndarray]:
         if size == 1:
-            codes = chunk["codes"].to_numpy()
+            codes = unpack(held)["codes"]
             named = np.zeros(int(codes.max(initial=0)) + 1, np.int64)
-            named[values["place"] + 1] = values["number"]
-            return shorten(named[codes], named[codes], size)[0], np.array([], np.int64)
-        words, old = _held(chunk)
+            named[_joined(numbers, "place")] = _joined(numbers, "number")
+            return {"words": shorten(named[codes], named[codes], size)[0]}
+        words, old = _held(held)
         at, after = extend(words, old, size - 1)
         phrases = np.zeros(len(words), np.int64)
-        phrases[at] = find_pairs(old[at], after, values["left"], values["right"], values["number"])
-        return shorten(words, phrases, size)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunk_arrays(batches):
-            made = [_list(x, pa.int64()) for x in name(chunk)]
-            yield pa.RecordBatch.from_arrays([pa.array([chunk["chunk"]], pa.int64()), *made], ["chunk", "words", "phrases"])
-
-    return materialize(chunks.mapInArrow(run, "chunk long, words array<long>, phrases array<long>"))
-
-
-def _count_pairs(chunks: DataFrame, size: int) -> DataFrame:
-    """How often each phrase of ``size`` words and the word after it stand in each chunk."""
+        phrases[at] = find_pairs(old[at], after, *(_joined(numbers, c) for c in ("left", "right", "number")))
+        return dict(zip(("words", "phrases"), shorten(words, phrases, size)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunk_arrays(batches):
-            words, phrases = _held(chunk)
-            at, after = extend(words, phrases, size)
-            counted = count_pairs(phrases[at], after)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counted[0]), chunk["chunk"])), *(pa.array(x, pa.int64()) for x in counted)],
-                ["chunk", "lefts", "rights", "times"],
-            )
-
-    return chunks.mapInArrow(run, "chunk long, lefts long, rights long, times long")
-
+        for batch in batches:
+            for chunk, held, numbers in zip(batch["chunk"], batch["held"], batch["numbers"]):
+                made = pack(name(held, [unpack(part) for part in numbers.values]))
+                yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()], pa.int64()), pa.array([made])], ["chunk", "held"])
 
-def _number(times: Column, row: Column) -> Column:
-    """A number of its own for each frequent pair, lower for one at least twice as frequent."""
-    return F.shiftleft(63 - F.floor(F.log2(times)), 57).bitwiseOR(row)
+    return materialize(chunks.select("chunk", "held", "numbers").mapInArrow(run, "chunk long, held binary"))
 
 
 def frequent_phrases(
@@ -226,39 +327,31 @@ def frequent_phrases(
     the first two and so on occur. And the number of all words, ``n``, for each language."""
     own = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     chunks = materialize(_chunks(own))
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("langs", "words", "times")).alias("place", "w"))
-    totals = materialize(
-        entries.groupBy(F.col("w.langs").alias("lang"), F.col("w.words").alias("phrase")).agg(F.sum("w.times").alias("times"))
+    sizes = chunks.select(F.inline("sizes")).groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0")
+    slices = (sizes.agg(F.sum("n")).first()[0] or 0) // SLICE_WORDS + 1
+    added = _add_up(_deal_words(chunks, slices), slices, least_count)
+    # Languages may hold tabs, words don't.
+    words = added.where("number is not null").select(
+        "number",
+        F.regexp_extract("word", r"(?s)^(.*)\t", 1).alias("lang"),
+        F.substring_index("word", "\t", -1).alias("phrase"),
+        "times",
+        F.array().cast("array<long>").alias("heads"),
     )
-    sizes = totals.groupBy("lang").agg(F.sum("times").alias("n"))
-    frequent = totals.where(F.col("times") >= least_count)
-    words = materialize(sequence_ids(frequent, [F.col("times").desc(), F.col("lang"), F.col("phrase")], "number", start=1))
-    level = words.select("number", "lang", "phrase", "times", F.array().cast("array<long>").alias("heads"))
+    level = words
     found = [level.withColumn("n_words", F.lit(1))]
-    named = entries.join(words, (F.col("w.langs") == words["lang"]) & (F.col("w.words") == words["phrase"])).select(
-        "chunk", F.struct("place", "number").alias("number")
-    )
-    rows = chunks.select("chunk", "codes")
-    kind = "array<struct<place:int,number:long>>"
+    rows = chunks.select("chunk", F.col("codes").alias("held"))
     for size in range(1, most_words):
-        rows = _name_phrases(with_numbers(rows, named, kind), size)
-        # Each pair is dealt out once, with one row for each chunk that has it.
-        own = Window.partitionBy("lefts", "rights")
-        frequent = _count_pairs(rows, size).withColumn("total", F.sum("times").over(own)).where(F.col("total") >= least_count)
-        pairs = materialize(
-            frequent.withColumn("row", F.monotonically_increasing_id()).select(
-                "chunk", "lefts", "rights", "total", _number(F.col("total"), F.min("row").over(own)).alias("number")
-            )
-        )
-        named = pairs.select(
-            "chunk", F.struct(F.col("lefts").alias("left"), F.col("rights").alias("right"), "number").alias("number")
+        named = added.where("chunk is not null").select("chunk", F.col("part").alias("number"))
+        rows = _name_phrases(with_numbers(rows, named, "array<binary>"), size)
+        added = _add_up(_deal_pairs(rows, size, slices), slices, least_count)
+        pairs = added.where("number is not null").select(
+            "number", F.col("left").alias("lefts"), F.col("right").alias("rights"), "times"
         )
-        kind = "array<struct<left:long,right:long,number:long>>"
-        ranked = pairs.select("number", "lefts", "rights", F.col("total").alias("times")).distinct()
         head = level.select(F.col("number").alias("lefts"), "lang", "phrase", F.array_append("heads", F.col("times")).alias("heads"))
         last = words.select(F.col("number").alias("rights"), F.col("phrase").alias("word"))
         level = materialize(
-            ranked.join(head, "lefts").join(last, "rights").select(
+            pairs.join(head, "lefts").join(last, "rights").select(
                 "number", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "times", "heads"
             )
         )

@@ -61,6 +61,27 @@ def test_phrases_match_plain_counting(spark):
     assert len(want) > 100 and {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_phrases_from_many_chunks_and_slices(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SLICE_WORDS", 500)
+    rows = [*random_texts(2), *((lang, "a\tb c") for lang in ["x\ty", "x", "\n"] for _ in range(9))]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = find_collocations(docs.repartition(7), most_words=4, least_count=7, most_phrases=40).collect()
+    want = plain_collocations(rows, 4, 7, 40)
+    assert len(want) > 100 and {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_counts_travel_as_a_few_small_lists():
+    rng = np.random.default_rng(5)
+    lefts, rights, times = count_pairs(rng.zipf(1.3, 500_000) % 30_000 + 1, rng.zipf(1.3, 500_000) % 30_000 + 1)
+    own = (lefts + rights) % 4
+    dealt = collocations.deal(9, own, {"left": lefts, "right": rights, "times": times})
+    assert dealt["slice"].to_pylist() == [0, 1, 2, 3] and set(dealt["chunk"].to_pylist()) == {9}
+    assert len(lefts) > 100_000 and sum(map(len, dealt["part"].to_pylist())) < 5 * len(lefts)
+    parts = [collocations.unpack(part) for part in dealt["part"]]
+    got = {pair for p in parts for pair in zip(*(p[c].tolist() for c in ("left", "right", "times")))}
+    assert got == set(zip(lefts.tolist(), rights.tolist(), times.tolist()))
+
+
 def test_scores_beyond_64_bits(spark):
     rows = spark.createDataFrame([(4 * 10**15, 10**17, 5 * 10**15, 10**16)], "times long, n long, l long, r long")
     score = rows.select(collocations.F.call_function(
